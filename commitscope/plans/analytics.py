@@ -368,6 +368,24 @@ def fork_shared_commits(commits: DataFrame) -> DataFrame:
 # --- per author --------------------------------------------------------------------
 
 
+GIT_COMMIT_MEASURES = (
+    "number_of_inserted_line",
+    "number_of_deleted_line",
+    "number_of_modified_line",
+    "churn",
+    "help_others",
+    "legacy_refactor",
+    "new_work",
+    "impact",
+    "cyclomatic_complexity",
+)
+
+
+def git_commit_measure_totals(commits: DataFrame) -> DataFrame:
+    """One row: commit rows (repeats included) and the sum of every stored measure."""
+    return commits.agg(F.count(F.lit(1)).alias("commit_rows"), *[F.sum(c).alias(c) for c in GIT_COMMIT_MEASURES])
+
+
 def author_first_last_commit(commits: DataFrame) -> DataFrame:
     """Per author id (NULL included): distinct commits, first and last commit, days between."""
     per_author = commits.groupBy("author_id").agg(
@@ -419,7 +437,7 @@ def author_longest_inactivity_gap(commits: DataFrame) -> DataFrame:
     return gaps.groupBy("author_id").agg(
         F.count(F.lit(1)).alias("commit_days"),
         F.max("gap").cast("int").alias("longest_gap_days"),
-        F.min_by(F.col("day"), F.struct(-F.col("gap"), F.col("day"))).alias("__end"),
+        F.min_by(F.col("day"), F.when(F.col("gap").isNotNull(), F.struct(-F.col("gap"), F.col("day")))).alias("__end"),
     ).select(
         "author_id",
         "commit_days",
@@ -594,3 +612,255 @@ def approx_heavy_hitter_authors(commits: DataFrame, share: float = 0.01) -> Data
     return per_author.where(F.col("author_id").isNotNull() & (F.col("est_rows") >= F.lit(share) * total)).select(
         "author_id", "est_rows"
     )
+
+
+# --- SQL statements of the same results, run by the tests in DuckDB ------------------------
+# Tables are views named as the sources.  Ratios use the exact integer form of
+# half-up rounding: (20000 * a + b) // (2 * b) / 10000.
+
+COMMIT_LOG_IN_DATE_RANGE_SQL = """
+SELECT * FROM commit_log WHERE date >= TIMESTAMP '2023-01-01' AND date < TIMESTAMP '2024-06-01'
+"""
+
+MESSAGES_MENTIONING_SQL = """
+SELECT id, msg FROM commit_log WHERE contains(lower(msg), 'fix')
+"""
+
+PULL_REQUESTS_WITH_STATUS_SQL = """
+SELECT id, repository_id, status FROM pull_request WHERE lower(status) = 'merged'
+"""
+
+ORPHAN_GIT_COMMITS_SQL = """
+SELECT id, repository_id, author_id, date FROM git_commit gc
+WHERE gc.repository_id IS NULL OR gc.repository_id NOT IN (SELECT id FROM repository)
+"""
+
+GIT_COMMITS_UNKNOWN_AUTHOR_SQL = """
+SELECT id, repository_id, author_id, author_id IS NOT NULL AS dangling FROM git_commit
+WHERE author_id IS NULL OR author_id NOT IN (SELECT id FROM git_author)
+"""
+
+IDLE_AUTHORS_SQL = """
+SELECT id, name FROM git_author
+WHERE id NOT IN (SELECT author_id FROM git_commit WHERE author_id IS NOT NULL)
+"""
+
+EMPTY_REPOSITORIES_SQL = """
+SELECT id, name FROM repository
+WHERE id NOT IN (SELECT repository_id FROM git_commit WHERE repository_id IS NOT NULL)
+"""
+
+DANGLING_PULL_COMMIT_LINKS_SQL = """
+SELECT * FROM (
+  SELECT pc.id, pc.pull_request_id, pc.log_commit_id,
+    pc.pull_request_id NOT IN (SELECT id FROM pull_request) AS missing_pull_request,
+    (pc.log_commit_id IS NULL OR pc.log_commit_id NOT IN (SELECT id FROM commit_log)) AS missing_commit
+  FROM pull_commit pc) t
+WHERE missing_pull_request OR missing_commit
+"""
+
+DUPLICATE_GIT_COMMIT_ROWS_SQL = """
+SELECT id, CAST(COUNT(*) AS BIGINT) AS copies,
+  COUNT(DISTINCT (repository_id, author_id, date, sha, number_of_inserted_line, number_of_deleted_line,
+    number_of_modified_line, churn, help_others, legacy_refactor, new_work, impact, cyclomatic_complexity)) = 1
+    AS identical
+FROM git_commit GROUP BY id HAVING COUNT(*) >= 2
+"""
+
+COMMITS_PER_REPOSITORY_SQL = """
+SELECT repository_id, CAST(COUNT(*) AS BIGINT) AS commit_rows, CAST(COUNT(DISTINCT id) AS BIGINT) AS distinct_commits,
+  CAST(COUNT(DISTINCT author_id) AS BIGINT) AS distinct_authors
+FROM git_commit GROUP BY repository_id
+"""
+
+ACTIVE_DAYS_PER_REPOSITORY_SQL = """
+SELECT repository_id, CAST(COUNT(*) AS BIGINT) AS commits, CAST(COUNT(DISTINCT CAST(date AS DATE)) AS BIGINT) AS active_days,
+  CAST(COUNT(DISTINCT author_id) AS BIGINT) AS distinct_authors
+FROM commit_log GROUP BY repository_id
+"""
+
+GIT_COMMIT_MEASURE_TOTALS_SQL = """
+SELECT CAST(COUNT(*) AS BIGINT) AS commit_rows,
+  CAST(SUM(number_of_inserted_line) AS BIGINT) AS number_of_inserted_line,
+  CAST(SUM(number_of_deleted_line) AS BIGINT) AS number_of_deleted_line,
+  CAST(SUM(number_of_modified_line) AS BIGINT) AS number_of_modified_line,
+  CAST(SUM(churn) AS BIGINT) AS churn, CAST(SUM(help_others) AS BIGINT) AS help_others,
+  CAST(SUM(legacy_refactor) AS BIGINT) AS legacy_refactor, CAST(SUM(new_work) AS BIGINT) AS new_work,
+  SUM(impact) AS impact, CAST(SUM(cyclomatic_complexity) AS BIGINT) AS cyclomatic_complexity
+FROM git_commit
+"""
+
+AUTHOR_FIRST_LAST_COMMIT_SQL = """
+SELECT author_id, CAST(COUNT(DISTINCT id) AS BIGINT) AS distinct_commits, MIN(date) AS first_commit, MAX(date) AS last_commit,
+  CAST(date_diff('day', CAST(MIN(date) AS DATE), CAST(MAX(date) AS DATE)) AS INTEGER) AS span_days
+FROM git_commit GROUP BY author_id
+"""
+
+REPOSITORY_MEMBER_COUNTS_SQL = """
+SELECT repository_id, CAST(COUNT(*) AS BIGINT) AS member_rows, CAST(COUNT(DISTINCT contributor_id) AS BIGINT)
+  AS distinct_contributors
+FROM repository_contributor GROUP BY repository_id
+"""
+
+REPOSITORY_PULL_REQUEST_COUNTS_SQL = """
+SELECT repository_id, CAST(COUNT(*) AS BIGINT) AS total_pull_requests,
+  CAST(COUNT(*) FILTER (WHERE lower(status) = 'merged') AS BIGINT) AS merged_pull_requests,
+  CAST(COUNT(*) FILTER (WHERE lower(status) = 'closed') AS BIGINT) AS closed_pull_requests
+FROM pull_request WHERE repository_id IS NOT NULL GROUP BY repository_id
+"""
+
+PULL_REQUEST_STATUS_BY_REPOSITORY_SQL = """
+WITH p AS (SELECT repository_id, lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) AS s
+           FROM pull_request WHERE repository_id IS NOT NULL),
+c AS (SELECT repository_id, COUNT(*) FILTER (WHERE s = 'merged') AS merged, COUNT(*) FILTER (WHERE s = 'closed') AS closed,
+        COUNT(*) FILTER (WHERE s = 'open') AS open,
+        COUNT(*) FILTER (WHERE s IS NULL OR s NOT IN ('merged', 'closed', 'open')) AS other
+      FROM p GROUP BY repository_id)
+SELECT repository_id, CAST(merged AS BIGINT) AS merged, CAST(closed AS BIGINT) AS closed, CAST(open AS BIGINT) AS open,
+  CAST(other AS BIGINT) AS other,
+  CASE WHEN merged + closed > 0 THEN ((20000 * merged + merged + closed) // (2 * (merged + closed))) / 10000.0 END
+    AS merge_rate
+FROM c
+"""
+
+MONTHLY_REPOSITORY_ACTIVITY_SQL = """
+WITH c AS (SELECT DISTINCT id, repository_id, author_id, date, number_of_inserted_line, number_of_deleted_line
+           FROM git_commit WHERE date IS NOT NULL)
+SELECT repository_id, CAST(date_trunc('month', date) AS DATE) AS month, CAST(COUNT(*) AS BIGINT) AS commits,
+  CAST(COUNT(DISTINCT author_id) AS BIGINT) AS authors, CAST(SUM(number_of_inserted_line) AS BIGINT) AS inserted,
+  CAST(SUM(number_of_deleted_line) AS BIGINT) AS deleted
+FROM c GROUP BY 1, 2
+"""
+
+CUMULATIVE_LINES_PER_REPOSITORY_SQL = """
+WITH c AS (SELECT DISTINCT id, repository_id, date, number_of_inserted_line FROM git_commit
+           WHERE repository_id IS NOT NULL AND date IS NOT NULL),
+d AS (SELECT repository_id, CAST(date AS DATE) AS day, COUNT(*) AS commits,
+        SUM(COALESCE(number_of_inserted_line, 0)) AS day_inserted FROM c GROUP BY 1, 2)
+SELECT repository_id, day, CAST(commits AS BIGINT) AS commits, CAST(day_inserted AS BIGINT) AS day_inserted,
+  CAST(SUM(day_inserted) OVER (PARTITION BY repository_id ORDER BY day) AS BIGINT) AS cumulative_inserted
+FROM d
+"""
+
+BUS_FACTOR_PER_REPOSITORY_SQL = """
+WITH c AS (SELECT DISTINCT id, repository_id, author_id FROM git_commit
+           WHERE repository_id IS NOT NULL AND author_id IS NOT NULL),
+a AS (SELECT repository_id, author_id, COUNT(*) AS n FROM c GROUP BY 1, 2),
+r AS (SELECT repository_id, n,
+        SUM(n) OVER (PARTITION BY repository_id ORDER BY n DESC, author_id ROWS UNBOUNDED PRECEDING) AS run,
+        ROW_NUMBER() OVER (PARTITION BY repository_id ORDER BY n DESC, author_id) AS b,
+        SUM(n) OVER (PARTITION BY repository_id) AS total, COUNT(*) OVER (PARTITION BY repository_id) AS authors
+      FROM a)
+SELECT repository_id, CAST(MAX(total) AS BIGINT) AS commits, CAST(MAX(authors) AS BIGINT) AS authors,
+  CAST(MIN(b) FILTER (WHERE 2 * run >= total) AS BIGINT) AS bus_factor
+FROM r GROUP BY repository_id
+"""
+
+TOP_CONTRIBUTORS_PER_REPOSITORY_SQL = """
+WITH c AS (SELECT DISTINCT id, repository_id, author_id FROM git_commit
+           WHERE repository_id IS NOT NULL AND author_id IS NOT NULL),
+a AS (SELECT repository_id, author_id, COUNT(*) AS n FROM c GROUP BY 1, 2),
+r AS (SELECT repository_id, author_id, n, SUM(n) OVER (PARTITION BY repository_id) AS total,
+        ROW_NUMBER() OVER (PARTITION BY repository_id ORDER BY n DESC, author_id) AS rk FROM a)
+SELECT repository_id, CAST(rk AS INTEGER) AS rank, author_id, CAST(n AS BIGINT) AS commits,
+  ((20000 * n + total) // (2 * total)) / 10000.0 AS share
+FROM r WHERE rk <= 3
+"""
+
+FORK_SHARED_COMMITS_SQL = """
+SELECT sha, CAST(COUNT(DISTINCT repository_id) AS BIGINT) AS repositories, CAST(COUNT(DISTINCT id) AS BIGINT) AS commit_ids,
+  MIN(repository_id) AS first_repository_id
+FROM git_commit GROUP BY sha HAVING COUNT(DISTINCT repository_id) >= 2
+"""
+
+NEW_CONTRIBUTORS_PER_MONTH_SQL = """
+WITH f AS (SELECT repository_id, author_id, MIN(date) AS first FROM git_commit
+           WHERE repository_id IS NOT NULL AND author_id IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2)
+SELECT repository_id, CAST(date_trunc('month', first) AS DATE) AS month, CAST(COUNT(*) AS BIGINT) AS new_authors
+FROM f GROUP BY 1, 2
+"""
+
+CONTRIBUTOR_RETENTION_COHORTS_SQL = """
+WITH a AS (SELECT DISTINCT author_id, CAST(date_trunc('month', date) AS DATE) AS month FROM git_commit
+           WHERE author_id IS NOT NULL AND date IS NOT NULL),
+c AS (SELECT author_id, MIN(month) AS cohort_month FROM a GROUP BY 1),
+s AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM c GROUP BY 1)
+SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, a.month) AS INTEGER) AS months_since,
+  CAST(COUNT(*) AS BIGINT) AS active_authors, CAST(ANY_VALUE(s.cohort_size) AS BIGINT) AS cohort_size
+FROM a JOIN c USING (author_id) JOIN s USING (cohort_month) GROUP BY 1, 2
+"""
+
+COMMIT_HOUR_WEEKDAY_PROFILE_SQL = """
+WITH c AS (SELECT DISTINCT id, date FROM git_commit WHERE date IS NOT NULL)
+SELECT CAST(isodow(date) AS INTEGER) AS weekday, CAST(hour(date) AS INTEGER) AS hour, CAST(COUNT(*) AS BIGINT) AS commits
+FROM c GROUP BY 1, 2
+"""
+
+COMMIT_TYPE_MONTHLY_MIX_SQL = """
+WITH t AS (SELECT CAST(date_trunc('month', date) AS DATE) AS month,
+             NULLIF(lower(regexp_replace(type, '^\\s+|\\s+$', '', 'g')), '') AS type_key
+           FROM commit_log WHERE date IS NOT NULL),
+g AS (SELECT month, type_key, COUNT(*) AS commits FROM t GROUP BY 1, 2)
+SELECT month, type_key, CAST(commits AS BIGINT) AS commits,
+  ((20000 * commits + SUM(commits) OVER (PARTITION BY month)) // (2 * SUM(commits) OVER (PARTITION BY month))) / 10000.0
+    AS share
+FROM g
+"""
+
+AUTHOR_LONGEST_INACTIVITY_GAP_SQL = """
+WITH d AS (SELECT DISTINCT author_id, CAST(date AS DATE) AS day FROM git_commit
+           WHERE author_id IS NOT NULL AND date IS NOT NULL),
+g AS (SELECT author_id, day, date_diff('day', LAG(day) OVER (PARTITION BY author_id ORDER BY day), day) AS gap FROM d),
+h AS (SELECT *, MAX(gap) OVER (PARTITION BY author_id) AS mg FROM g)
+SELECT author_id, CAST(COUNT(*) AS BIGINT) AS commit_days, CAST(MAX(gap) AS INTEGER) AS longest_gap_days,
+  MIN(day) FILTER (WHERE gap = mg) AS gap_end
+FROM h GROUP BY author_id
+"""
+
+CODING_SESSIONS_SQL = """
+WITH c AS (SELECT DISTINCT id, author_id, date, repository_id FROM git_commit
+           WHERE author_id IS NOT NULL AND date IS NOT NULL),
+f AS (SELECT *, CASE WHEN LAG(date) OVER w IS NULL OR date > LAG(date) OVER w + INTERVAL 2 HOUR THEN 1 ELSE 0 END AS nw
+      FROM c WINDOW w AS (PARTITION BY author_id ORDER BY date, id)),
+s AS (SELECT *, SUM(nw) OVER (PARTITION BY author_id ORDER BY date, id ROWS UNBOUNDED PRECEDING) AS sid FROM f)
+SELECT author_id, MIN(date) AS session_start, MAX(date) AS session_end, CAST(COUNT(*) AS BIGINT) AS commits,
+  CAST(COUNT(DISTINCT repository_id) AS BIGINT) AS repositories
+FROM s GROUP BY author_id, sid
+"""
+
+AUTHOR_CROSS_REPOSITORY_PROFILE_SQL = """
+WITH c AS (SELECT DISTINCT id, author_id, repository_id, date FROM git_commit WHERE author_id IS NOT NULL),
+k AS (SELECT c.*, r.id IS NOT NULL AS known FROM c LEFT JOIN repository r ON r.id = c.repository_id),
+p AS (SELECT author_id, COUNT(*) AS commits, COUNT(DISTINCT CASE WHEN known THEN repository_id END) AS repositories,
+        COUNT(*) FILTER (WHERE NOT known) AS orphan_commits, MIN(date) AS first_commit, MAX(date) AS last_commit
+      FROM k GROUP BY author_id)
+SELECT ga.id, ga.name, CAST(COALESCE(p.commits, 0) AS BIGINT) AS commits,
+  CAST(COALESCE(p.repositories, 0) AS BIGINT) AS repositories, CAST(COALESCE(p.orphan_commits, 0) AS BIGINT) AS orphan_commits,
+  p.first_commit, p.last_commit,
+  CAST(date_diff('day', CAST(p.first_commit AS DATE), CAST(p.last_commit AS DATE)) AS INTEGER) AS span_days
+FROM git_author ga LEFT JOIN p ON p.author_id = ga.id
+"""
+
+REPOSITORY_HEALTH_SUMMARY_SQL = """
+WITH c AS (SELECT DISTINCT id, repository_id, author_id, date, number_of_inserted_line, number_of_deleted_line,
+             number_of_modified_line, churn, cyclomatic_complexity FROM git_commit WHERE repository_id IS NOT NULL),
+pc AS (SELECT repository_id, COUNT(*) AS commits, COUNT(DISTINCT author_id) AS authors,
+         SUM(COALESCE(number_of_inserted_line, 0) + COALESCE(number_of_deleted_line, 0)
+             + COALESCE(number_of_modified_line, 0)) AS lines_changed,
+         COALESCE(SUM(churn), 0) AS churn, SUM(cyclomatic_complexity) AS complexity,
+         COUNT(DISTINCT CAST(date AS DATE)) AS active_days FROM c GROUP BY 1),
+m AS (SELECT repository_id, COUNT(DISTINCT contributor_id) AS members FROM repository_contributor GROUP BY 1),
+p AS (SELECT repository_id, COUNT(*) AS pull_requests,
+        COUNT(*) FILTER (WHERE lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) = 'merged') AS merged,
+        COUNT(*) FILTER (WHERE lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) = 'closed') AS closed
+      FROM pull_request GROUP BY 1)
+SELECT r.id, r.name, CAST(COALESCE(pc.commits, 0) AS BIGINT) AS commits, CAST(COALESCE(pc.authors, 0) AS BIGINT) AS authors,
+  CAST(COALESCE(pc.lines_changed, 0) AS BIGINT) AS lines_changed,
+  CASE WHEN pc.commits > 0 THEN ((20000 * pc.churn + pc.commits) // (2 * pc.commits)) / 10000.0 END AS churn_per_commit,
+  CAST(pc.complexity AS BIGINT) AS complexity, CAST(COALESCE(pc.active_days, 0) AS BIGINT) AS active_days,
+  CAST(COALESCE(m.members, 0) AS BIGINT) AS members, CAST(COALESCE(p.pull_requests, 0) AS BIGINT) AS pull_requests,
+  CASE WHEN p.merged + p.closed > 0
+       THEN ((20000 * p.merged + p.merged + p.closed) // (2 * (p.merged + p.closed))) / 10000.0 END AS merge_rate
+FROM repository r LEFT JOIN pc ON pc.repository_id = r.id LEFT JOIN m ON m.repository_id = r.id
+LEFT JOIN p ON p.repository_id = r.id
+"""

@@ -23,6 +23,10 @@ def shared_dir(spark: SparkSession) -> str:
     value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None
     )
+    if not value:
+        # A checkpoint folder set on the context (setCheckpointDir) names the shared folder too.
+        current = spark.sparkContext.getCheckpointDir()
+        value = current.rsplit("/", 1)[0] if current else None
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; name a folder that every executor can reach")
     return value.rstrip("/")
