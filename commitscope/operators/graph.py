@@ -4,17 +4,52 @@ Both algorithms work on edges between two kinds of node (authors and
 repositories, or commit hashes and repositories) and never build the
 one-kind projection, which would emit every pair of repositories sharing a
 node.  Each iteration is a join of the edge table with the current node
-values followed by an aggregate; the node values are checkpointed to the
-shared checkpoint folder every iteration, which cuts the lineage and lets a
-lost executor be recovered from the last iteration rather than from scratch.
+values followed by an aggregate.  The node values are written to a run
+folder under the shared folder every iteration and read back: that cuts the
+lineage, lets a lost executor be recovered from the last iteration rather
+than from scratch, and resets the optimizer's size estimate to the real file
+size (a checkpoint keeps the estimate of the plan it came from, which grows
+with every iterated join).  The run folder's older iterations are removed as
+the loop advances; nothing else is deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitscope.session import ensure_checkpoint_dir
+from commitscope.session import new_run_dir
+
+
+class _RunTables:
+    """Tables an iterative job writes into its own run folder, removed once superseded."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self.root = new_run_dir(spark, purpose)
+        self.count = 0
+        self.written: list[str] = []
+
+    def put(self, df: DataFrame, keep: int = 2) -> DataFrame:
+        self.count += 1
+        path = f"{self.root}/t{self.count:05d}"
+        df.write.mode("overwrite").parquet(path)
+        self.written.append(path)
+        while len(self.written) > keep:
+            self._remove(self.written.pop(0))
+        return self.spark.read.parquet(path)
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Write a table that stays for the whole run (edge lists)."""
+        self.count += 1
+        path = f"{self.root}/t{self.count:05d}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def _remove(self, path: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
 class NoConvergenceError(RuntimeError):
@@ -29,15 +64,14 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_iterations
     reachable through chains of shared left-hand nodes.  Labels only ever
     decrease; the loop stops when an iteration changes none.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().checkpoint(eager=True)
-    labels = e.select("r").distinct().select("r", F.col("r").alias("label")).checkpoint(eager=True)
+    tables = _RunTables(edges.sparkSession, "components")
+    e = tables.keep(edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct())
+    labels = tables.put(e.select("r").distinct().select("r", F.col("r").alias("label")))
     for _ in range(max_iterations):
         left_labels = e.join(labels, "r").groupBy("l").agg(F.min("label").alias("label"))
         fresh = e.join(left_labels, "l").groupBy("r").agg(F.min("label").alias("label"))
         compared = fresh.join(labels.withColumnRenamed("label", "old"), "r")
-        step = compared.select("r", "label", (F.col("label") < F.col("old")).alias("changed")).checkpoint(eager=True)
+        step = tables.put(compared.select("r", "label", (F.col("label") < F.col("old")).alias("changed")))
         labels = step.select("r", "label")
         if step.where("changed").limit(1).count() == 0:
             return labels.withColumnRenamed("r", right).withColumnRenamed("label", "component")
@@ -67,20 +101,19 @@ def bipartite_pagerank(
     ``(side, id, score)`` with ``side`` ``'left'`` or ``'right'``.
     """
     spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
+    tables = _RunTables(spark, "pagerank")
     e = edges.select(F.col(left).alias("l"), F.col(right).alias("r"), F.col(weight).cast("double").alias("w"))
     wl = e.groupBy("l").agg(F.sum("w").alias("wl"))
     wr = e.groupBy("r").agg(F.sum("w").alias("wr"))
-    norm = (
+    norm = tables.keep(
         e.join(wl, "l")
         .join(wr, "r")
         .select("l", "r", (F.col("w") / F.col("wl")).alias("from_l"), (F.col("w") / F.col("wr")).alias("from_r"))
-        .checkpoint(eager=True)
     )
-    nodes = (
-        wl.select(F.lit("left").alias("side"), F.col("l").alias("id"))
-        .unionByName(wr.select(F.lit("right").alias("side"), F.col("r").alias("id")))
-        .checkpoint(eager=True)
+    nodes = tables.keep(
+        wl.select(F.lit("left").alias("side"), F.col("l").alias("id")).unionByName(
+            wr.select(F.lit("right").alias("side"), F.col("r").alias("id"))
+        )
     )
     n = nodes.count()
     if n == 0:
@@ -102,10 +135,10 @@ def bipartite_pagerank(
         fresh = new_l.select(F.lit("left").alias("side"), F.col("l").alias("id"), "score").unionByName(
             new_r.select(F.lit("right").alias("side"), F.col("r").alias("id"), "score")
         )
-        step = (
-            fresh.join(ranks.withColumnRenamed("score", "old"), ["side", "id"])
-            .select("side", "id", "score", (F.abs(F.col("score") - F.col("old")) / F.col("score")).alias("delta"))
-            .checkpoint(eager=True)
+        step = tables.put(
+            fresh.join(ranks.withColumnRenamed("score", "old"), ["side", "id"]).select(
+                "side", "id", "score", (F.abs(F.col("score") - F.col("old")) / F.col("score")).alias("delta")
+            )
         )
         ranks = step.select("side", "id", "score")
         if (step.agg(F.max("delta")).first()[0] or 0.0) < tolerance:
