@@ -513,10 +513,16 @@ def code_instability(commits: DataFrame, repos: DataFrame) -> DataFrame:
     The divisor counts every commit row, including those with NULL churn, so
     this is not the mean churn.  NULL when the repository has no churn value.
     """
-    return instability_from_stats(repo_author_stats(commits), repos)
+    per_repo = (
+        keep_matching(commits, "repository_id", repos, "id")
+        .groupBy("repository_id")
+        .agg(F.sum("churn").alias("churn"), F.count(F.lit(1)).alias("n"))
+    )
+    return instability_from_stats(per_repo, repos)
 
 
 def instability_from_stats(stats: DataFrame, repos: DataFrame) -> DataFrame:
+    """:func:`code_instability` from pre-aggregated ``churn`` sums and ``n`` row counts."""
     known = keep_matching(stats, "repository_id", repos, "id")
     per_repo = known.groupBy("repository_id").agg(
         F.sum("churn").alias("sum_churn"), F.sum("n").alias("total_commits")
@@ -534,10 +540,16 @@ GROUP BY rp.id
 
 def repository_complexity(commits: DataFrame, repos: DataFrame) -> DataFrame:
     """Per known repository: summed cyclomatic complexity (NULL when it has no value)."""
-    return complexity_from_stats(repo_author_stats(commits), repos)
+    per_repo = (
+        keep_matching(commits, "repository_id", repos, "id")
+        .groupBy("repository_id")
+        .agg(F.sum("cyclomatic_complexity").alias("cyclomatic_complexity"))
+    )
+    return complexity_from_stats(per_repo, repos)
 
 
 def complexity_from_stats(stats: DataFrame, repos: DataFrame) -> DataFrame:
+    """:func:`repository_complexity` from pre-aggregated ``cyclomatic_complexity`` sums."""
     known = keep_matching(stats, "repository_id", repos, "id")
     return known.groupBy("repository_id").agg(F.sum("cyclomatic_complexity").alias("complexity_of_code"))
 
