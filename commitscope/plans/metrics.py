@@ -353,10 +353,19 @@ def contributor_scorecard(repos: DataFrame, commits: DataFrame, authors: DataFra
 
 def scorecard_from_stats(repos: DataFrame, stats: DataFrame, authors: DataFrame) -> DataFrame:
     """:func:`contributor_scorecard` from a :func:`repo_author_stats` result."""
+    # The repository table is joined as the inner side (Spark may broadcast it
+    # when its measured size allows), and repositories without commits are
+    # added back by an anti-join against the distinct repository ids of the
+    # aggregate.  A left join with the repositories preserved would force the
+    # aggregate, hot repositories included, through a sort-merge shuffle.
     with_authors = commits_with_authors(stats, authors)
-    joined = repos.join(with_authors, repos["id"] == with_authors["repository_id"], "left")
+    names = repos.select(F.col("id").alias("__rid"), F.col("name").alias("repo_name"))
+    matched = with_authors.join(names, with_authors["repository_id"] == names["__rid"], "inner")
+    present = stats.select(F.col("repository_id").alias("__rid")).where(F.col("__rid").isNotNull()).distinct()
+    empty = names.join(present, "__rid", "left_anti")
+    joined = matched.unionByName(empty, allowMissingColumns=True)
     grouped = joined.groupBy(
-        repos["name"].alias("repo_name"),
+        "repo_name",
         F.col("author_name").alias("contributor_name"),
         F.col("matched_author_id").alias("contributor_id"),
     ).agg(
