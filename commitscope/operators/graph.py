@@ -33,7 +33,7 @@ class _RunTables:
     def put(self, df: DataFrame, keep: int = 2) -> DataFrame:
         self.count += 1
         path = f"{self.root}/t{self.count:05d}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         self.written.append(path)
         while len(self.written) > keep:
             self._remove(self.written.pop(0))
@@ -43,7 +43,7 @@ class _RunTables:
         """Write a table that stays for the whole run (edge lists)."""
         self.count += 1
         path = f"{self.root}/t{self.count:05d}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
     def _remove(self, path: str) -> None:

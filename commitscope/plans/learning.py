@@ -1,9 +1,10 @@
 """Learned models with Spark ML: commit type from the message, and pull-request merge odds.
 
 Both models follow the same protocol: rows whose id is divisible by 5 are
-held out of training, the fitted pipeline is saved under ``model_dir``, and
-the held-out score (accuracy, or ROC AUC) is written next to it as a
-one-row metrics table.  Training and scoring are distributed Spark ML jobs;
+held out of training, the fitted pipeline is saved in a new version folder
+under ``model_dir`` (``v=000001/model`` ...), and the held-out score
+(accuracy, or ROC AUC) is written next to it as a one-row metrics table.  A
+version counts once its marker is written, after both parts.  Training and scoring are distributed Spark ML jobs;
 features are built with DataFrame aggregates.
 """
 
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitscope.functions.columns import normalised_key
+from commitscope.sources.sinks import current_path, mark_complete, next_version_path
 
 HOLDOUT_MODULUS = 5
 # Splits on white space and punctuation only, so CJK text and emoji stay tokens.
@@ -37,10 +39,11 @@ def is_held_out(id_col: str = "id"):
     return F.pmod(F.col(id_col), F.lit(HOLDOUT_MODULUS)) == 0
 
 
-def _write_metric(spark: SparkSession, path: str, metric: str, value: float, rows: int) -> None:
-    spark.createDataFrame([(metric, float(value), int(rows))], "metric string, value double, rows bigint").write.mode(
-        "overwrite"
-    ).parquet(path)
+def _write_metric(spark: SparkSession, version: str, metric: str, value: float, rows: int) -> None:
+    spark.createDataFrame([(metric, float(value), int(rows))], "metric string, value double, rows bigint").write.parquet(
+        f"{version}/metrics"
+    )
+    mark_complete(spark, version)
 
 
 # --- commit type from message -------------------------------------------------------------
@@ -66,25 +69,26 @@ def commit_type_classifier(spark: SparkSession, log: DataFrame, model_dir: str)
     """Learn the normalised commit type from the message; predict it for every row.
 
     Labels are the trimmed, lower-cased type (NULL or empty is unlabelled).
-    Rows with ``id % 5 == 0`` are held out.  Saves the model at
-    ``<model_dir>/model`` and the held-out accuracy at ``<model_dir>/metrics``.
+    Rows with ``id % 5 == 0`` are held out.  Saves the model and the
+    held-out accuracy in a new version folder under ``model_dir``.
     Returns ``id, predicted_type`` for every row, a NULL message included.
     """
     data = log.select("id", F.coalesce(F.col("msg"), F.lit("")).alias("text"), normalised_key("type").alias("label_text"))
     train = data.where(F.col("label_text").isNotNull() & ~is_held_out())
     model = commit_type_pipeline().fit(train)
-    model.write().overwrite().save(f"{model_dir}/model")
-    return score_commit_types(spark, model, data, model_dir)
+    version = next_version_path(spark, model_dir)
+    model.write().save(f"{version}/model")
+    return score_commit_types(spark, model, data, version)
 
 
-def score_commit_types(spark: SparkSession, model: PipelineModel, data: DataFrame, model_dir: str) -> DataFrame:
+def score_commit_types(spark: SparkSession, model: PipelineModel, data: DataFrame, version: str) -> DataFrame:
     indexer = model.stages[0]
     scoring = PipelineModel(model.stages[1:])
     scored = scoring.transform(data)
     named = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=indexer.labels).transform(scored)
     held = named.where(F.col("label_text").isNotNull() & is_held_out())
     acc = held.agg(F.avg((F.col("predicted_type") == F.col("label_text")).cast("double")), F.count(F.lit(1))).first()
-    _write_metric(spark, f"{model_dir}/metrics", "held_out_accuracy", acc[0] or 0.0, acc[1])
+    _write_metric(spark, version, "held_out_accuracy", acc[0] or 0.0, acc[1])
     return named.select("id", "predicted_type")
 
 
@@ -174,16 +178,22 @@ def pull_request_merge_model(
     data = feats.join(labels, "id")
     train = data.where(F.col("label").isNotNull() & ~is_held_out())
     model = merge_pipeline().fit(train)
-    model.write().overwrite().save(f"{model_dir}/model")
+    version = next_version_path(spark, model_dir)
+    model.write().save(f"{version}/model")
     scored = model.transform(data).withColumn("merge_probability", vector_to_array("probability")[1])
     held = scored.where(F.col("label").isNotNull() & is_held_out())
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC")
     n_held = held.count()
     auc = evaluator.evaluate(held) if n_held else 0.0
-    _write_metric(spark, f"{model_dir}/metrics", "held_out_roc_auc", auc, n_held)
+    _write_metric(spark, version, "held_out_roc_auc", auc, n_held)
     return scored.select("id", "merge_probability")
 
 
 def held_out_metric(spark: SparkSession, model_dir: str) -> DataFrame:
-    """The metrics table a training run wrote."""
-    return spark.read.parquet(f"{model_dir}/metrics")
+    """The metrics table of the latest complete training run under ``model_dir``."""
+    return spark.read.parquet(f"{current_path(spark, model_dir)}/metrics")
+
+
+def load_model(spark: SparkSession, model_dir: str) -> PipelineModel:
+    """The pipeline of the latest complete training run under ``model_dir``."""
+    return PipelineModel.load(f"{current_path(spark, model_dir)}/model")

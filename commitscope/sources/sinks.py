@@ -1,15 +1,19 @@
 """Sinks: report tables, replace-on-rerun writes and keyed merges.
 
-* :func:`write_report` saves a result as Parquet, CSV or JSON.
-* :func:`replace_table` overwrites a table folder; a rerun after a stop
-  replaces whatever a stopped run left behind.
-* :func:`merge_by_key` upserts rows into a keyed table.  Without a table
-  format that supports ``MERGE INTO`` on the classpath, the target is kept
-  as numbered versions ``<root>/v=000001`` ...; a merge reads the latest
-  complete version (one with Spark's ``_SUCCESS`` marker), writes the next
-  one, and readers always see the latest complete version.  A merge stopped
-  half-way leaves an unmarked folder that the rerun overwrites, so reruns and
-  restarts converge on the same target.
+Tables are kept as numbered versions ``<root>/v=000001``, ``v=000002`` ...;
+a version is complete once Spark has written its ``_SUCCESS`` marker, and
+readers always take the latest complete version (:func:`read_current`).
+
+* :func:`replace_table` publishes a new version: the table is replaced for
+  every reader at once, and a run stopped half-way leaves an unmarked folder
+  that no reader sees and the next run numbers past.
+* :func:`merge_by_key` upserts rows into a keyed table by reading the latest
+  version and publishing the next one; without a table format that supports
+  ``MERGE INTO`` on the classpath, this gives the same target on every rerun.
+* :func:`write_report` saves a result as Parquet, CSV or JSON at a path.
+
+Nothing here deletes data: earlier versions stay until an operator's
+retention policy removes them.
 """
 
 from __future__ import annotations
@@ -23,8 +27,11 @@ from pyspark.sql.types import StructType
 VERSION_PREFIX = "v="
 
 
-def write_report(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> str:
-    """Save ``df`` at ``path`` as ``parquet``, ``csv`` (with a header) or ``json``."""
+def write_report(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> str:
+    """Save ``df`` at ``path`` as ``parquet``, ``csv`` (with a header) or ``json``.
+
+    ``mode`` is Spark's save mode; by default an existing path is an error.
+    """
     writer = df.write.mode(mode).format(fmt)
     if fmt == "csv":
         writer = writer.option("header", "true")
@@ -32,10 +39,9 @@ def write_report(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ov
     return path
 
 
-def replace_table(df: DataFrame, path: str) -> str:
-    """Write ``df`` as the Parquet table at ``path``, replacing an earlier version."""
-    df.write.mode("overwrite").parquet(path)
-    return path
+def replace_table(df: DataFrame, root: str) -> str:
+    """Publish ``df`` as the new current version of the table at ``root``; return its folder."""
+    return publish_version(df.sparkSession, df, root)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -44,8 +50,8 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def complete_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers under ``root`` whose write finished."""
+def _versions(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
+    """``(number, complete)`` of every version folder under ``root``."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
@@ -53,16 +59,52 @@ def complete_versions(spark: SparkSession, root: str) -> list[int]:
     jvm = spark.sparkContext._jvm
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[len(VERSION_PREFIX) :]))
+        if status.isDirectory() and name.startswith(VERSION_PREFIX) and name[len(VERSION_PREFIX) :].isdigit():
+            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            out.append((int(name[len(VERSION_PREFIX) :]), done))
     return sorted(out)
 
 
+def complete_versions(spark: SparkSession, root: str) -> list[int]:
+    """Version numbers under ``root`` whose write finished."""
+    return [n for n, done in _versions(spark, root) if done]
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Write the ``_SUCCESS`` marker of a version assembled from several writes."""
+    fs, p = _fs(spark, f"{folder.rstrip('/')}/_SUCCESS")
+    fs.create(p, True).close()
+
+
 def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/{VERSION_PREFIX}{version:06d}"
 
 
+def current_path(spark: SparkSession, root: str) -> str | None:
+    """Folder of the latest complete version of the table at ``root``, if any."""
+    versions = complete_versions(spark, root)
+    return version_path(root, versions[-1]) if versions else None
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame:
+    """The latest complete version of the table at ``root``."""
+    path = current_path(spark, root)
+    if path is None:
+        raise FileNotFoundError(f"no complete version of the table at {root}")
+    return spark.read.parquet(path)
+
+
+def next_version_path(spark: SparkSession, root: str) -> str:
+    """Folder for the next version of the table at ``root``.
+
+    The number follows every existing version folder, complete or not, so a
+    folder left unfinished by a stopped run is never written into (and
+    never read).
+    """
+    versions = _versions(spark, root)
+    return version_path(root, (versions[-1][0] if versions else 0) + 1)
+
+
 def read_latest(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """The latest complete version of a versioned table; empty when there is none."""
     versions = complete_versions(spark, root)
@@ -73,9 +115,8 @@ def read_latest(spark: SparkSession, root: str, schema: StructType) -> DataFrame
 
 def publish_version(spark: SparkSession, df: DataFrame, root: str) -> str:
     """Write ``df`` as the next version of the table at ``root`` and return its path."""
-    versions = complete_versions(spark, root)
-    path = version_path(root, (versions[-1] if versions else 0) + 1)
-    df.write.mode("overwrite").parquet(path)
+    path = next_version_path(spark, root)
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
@@ -108,8 +149,3 @@ def merge_by_key(
 def upsert_batch(spark: SparkSession, batch: DataFrame, root: str, keys: Sequence[str]) -> None:
     """Merge one micro-batch of keyed result rows (streaming sinks call this)."""
     merge_by_key(spark, batch, root, keys, batch.schema)
-
-
-def count_table(spark: SparkSession, path: str) -> int:
-    """Row count of a written Parquet table (read from file footers)."""
-    return spark.read.parquet(path).count()

@@ -13,6 +13,7 @@ from commitscope import runs
 from commitscope.plans import jobs, metrics
 from commitscope.schemas import COMMIT_LOG, DUMP_COLUMN_ORDER
 from commitscope.sources import dump
+from commitscope.sources.sinks import read_current
 from tests.compare import same_rows
 
 # Made-up dump lines covering escapes, commas and parentheses inside strings,
@@ -181,7 +182,7 @@ def test_ingest_report_adds_up(spark, sf001, scratch):
     first = sorted(map(tuple, jobs.dump_commit_log_ingest(spark, lines, f"{scratch}/ingest").collect()))
     again = sorted(map(tuple, jobs.dump_commit_log_ingest(spark, lines, f"{scratch}/ingest").collect()))
     assert first == again
-    rows = spark.read.parquet(f"{scratch}/ingest/commit_log_dump_rows")
+    rows = read_current(spark, f"{scratch}/ingest/commit_log_dump_rows")
     assert rows.count() == dump.parse_dump_rows(lines).count()
     for _, insert_lines, tuples, loaded, quarantined in first:
         assert loaded + quarantined == tuples and insert_lines > 0

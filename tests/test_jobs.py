@@ -10,6 +10,7 @@ from commitscope import runs
 from commitscope.plans import charts, jobs, learning, metrics
 from commitscope.schemas import COMMIT_LOG, GIT_COMMIT, MissingColumnsError
 from commitscope.sources import jdbc
+from commitscope.sources.sinks import read_current
 from commitscope.sources.tables import table_location
 from tests.compare import duckdb_rows, same_rows
 
@@ -58,7 +59,7 @@ def test_snapshot_load_counts(spark, sf001, scratch):
         )
         r = out[n]
         assert (r.rows_read, r.rows_written, r.null_ids, r.repeated_rows) == (total, total, nulls, total - distinct)
-        assert spark.read.parquet(f"{scratch}/snap/snapshot/{n}").count() == total
+        assert read_current(spark, f"{scratch}/snap/snapshot/{n}").count() == total
 
 
 def test_snapshot_load_names_a_missing_column(spark, sf001, scratch):
@@ -77,7 +78,7 @@ def test_dashboard_refresh_writes_eleven_tables(spark, sf001, scratch):
     for name in ("contributor_scorecard", "contributor_tenure", "contributor_activity", "code_instability", "commit_series", "tenure_series"):
         expected = getattr(runs, name)(spark, sf001)
         assert manifest[name] == expected.count()
-        ok, why = same_rows(rows(spark.read.parquet(f"{out}/{name}")), rows(expected))
+        ok, why = same_rows(rows(read_current(spark, f"{out}/{name}")), rows(expected))
         assert ok, (name, why)
     again = {r.report: r.row_count for r in jobs.dashboard_refresh(spark, *args, out).collect()}
     assert again == manifest
@@ -90,14 +91,14 @@ def test_reports_write_their_chart_tables(spark, sf001, scratch):
     quality = jobs.repository_quality_report(spark, log, members, out)
     ok, why = same_rows(rows(quality), rows(metrics.repository_quality(log, members)))
     assert ok, why
-    ok, why = same_rows(rows(spark.read.parquet(f"{out}/quality_series")), rows(charts.quality_series(quality)))
+    ok, why = same_rows(rows(read_current(spark, f"{out}/quality_series")), rows(charts.quality_series(quality)))
     assert ok, why
     top = jobs.top_authors_report(spark, log, out)
-    assert rows(spark.read.parquet(f"{out}/top_authors").orderBy("total_commits")) == rows(top.orderBy("total_commits"))
+    assert rows(read_current(spark, f"{out}/top_authors").orderBy("total_commits")) == rows(top.orderBy("total_commits"))
     prs = jobs.contributor_pull_request_report(
         spark, members, runs._t(spark, sf001, "pull_commit"), runs._t(spark, sf001, "pull_request"), out
     )
-    assert spark.read.parquet(f"{out}/pull_request_series").count() == 2 * prs.count()
+    assert read_current(spark, f"{out}/pull_request_series").count() == 2 * prs.count()
 
 
 @pytest.mark.parametrize("lower,upper,ranges", [(1, 2_000_000, 8), (500, 600, 3), (0, 10, 1), (-5, 10**12, 16)])
