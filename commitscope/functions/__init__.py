@@ -8,6 +8,7 @@ from commitscope.functions.columns import (
     commit_day,
     commit_month,
     days_between,
+    extract_matches,
     in_half_open_range,
     iso_weekday,
     lines_changed,
@@ -16,7 +17,9 @@ from commitscope.functions.columns import (
     non_empty,
     normalised_key,
     parse_commit_date,
+    ratio,
     ratio_half_up,
+    ratio_or_zero,
     row_label,
     status_is,
     trim_space,
@@ -32,6 +35,7 @@ __all__ = [
     "commit_day",
     "commit_month",
     "days_between",
+    "extract_matches",
     "in_half_open_range",
     "iso_weekday",
     "lines_changed",
@@ -40,7 +44,9 @@ __all__ = [
     "non_empty",
     "normalised_key",
     "parse_commit_date",
+    "ratio",
     "ratio_half_up",
+    "ratio_or_zero",
     "row_label",
     "status_is",
     "trim_space",

@@ -106,6 +106,16 @@ def ratio_half_up(num: ColumnOrName, den: ColumnOrName, scale: int = 4, zero: fl
     return F.when(n.isNull() | d.isNull(), F.lit(None).cast("double")).when(d == 0, zero_value).otherwise(value)
 
 
+def ratio(num: ColumnOrName, den: ColumnOrName, scale: int = 4) -> Column:
+    """Division rounded half up to ``scale`` decimals; NULL for a zero or NULL divisor."""
+    return ratio_half_up(num, den, scale)
+
+
+def ratio_or_zero(num: ColumnOrName, den: ColumnOrName, scale: int = 4) -> Column:
+    """As :func:`ratio`, but 0 when the divisor is 0 (NULL stays NULL)."""
+    return ratio_half_up(num, den, scale, zero=0.0)
+
+
 def mean_half_up(col: ColumnOrName, scale: int = 4) -> Column:
     """Aggregate: mean of the non-NULL values rounded half up; NULL if none."""
     c = _col(col)
@@ -145,6 +155,11 @@ def iso_weekday(col: ColumnOrName) -> Column:
     return F.weekday(_col(col)) + F.lit(1)
 
 
+def extract_matches(col: ColumnOrName, pattern: str, group: int = 0) -> Column:
+    """All non-overlapping matches of a Java regular expression (or one group of each), as an array."""
+    return F.regexp_extract_all(_col(col), F.lit(pattern), group)
+
+
 # --- labels -----------------------------------------------------------------
 
 

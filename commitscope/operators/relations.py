@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from commitscope.functions.columns import in_half_open_range, message_contains, non_empty, status_is
+from commitscope.functions.columns import in_half_open_range, mean_half_up, message_contains, non_empty, status_is
 
 ColumnOrName = Column | str
 
@@ -189,6 +189,16 @@ def grand_totals(df: DataFrame, cols: Mapping[str, str]) -> DataFrame:
     return df.agg(*[F.sum(c).alias(n) for n, c in cols.items()])
 
 
+def average_measures(df: DataFrame, keys: Sequence[ColumnOrName], cols: Mapping[str, str], scale: int = 4) -> DataFrame:
+    """Mean of the non-NULL values per group, rounded half up: ``{output: column}``."""
+    return df.groupBy(*[_col(k) for k in keys]).agg(*[mean_half_up(c, scale).alias(n) for n, c in cols.items()])
+
+
+def distinct_repositories(df: DataFrame, col: str = "repo_name") -> DataFrame:
+    """The distinct repository names of a result, NULL included."""
+    return df.select(col).distinct()
+
+
 def first_last_seen(df: DataFrame, keys: Sequence[ColumnOrName], col: str) -> DataFrame:
     """Earliest and latest value of ``col`` per group."""
     return df.groupBy(*[_col(k) for k in keys]).agg(F.min(col).alias("first_seen"), F.max(col).alias("last_seen"))
@@ -271,6 +281,17 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
 # --- unions ------------------------------------------------------------------
 
 
-def append_total_row(df: DataFrame, total: DataFrame) -> DataFrame:
-    """Detail rows followed by a labelled total row (a UNION ALL by name)."""
-    return df.unionByName(total, allowMissingColumns=True)
+def append_total_row(df: DataFrame, label_col: str, label: str, value_col: str, **fixed) -> DataFrame:
+    """Detail rows followed by one labelled grand total of ``value_col`` (a UNION ALL).
+
+    The total is 0 on empty input, unlike a rollup, which gives no total row
+    there.  ``fixed`` sets other columns of the total row; the rest are NULL.
+    """
+    total = df.agg(F.coalesce(F.sum(value_col), F.lit(0)).cast(df.schema[value_col].dataType).alias(value_col))
+    total = total.withColumn(label_col, F.lit(label))
+    for name, value in fixed.items():
+        total = total.withColumn(name, F.lit(value))
+    for field in df.schema.fields:
+        if field.name not in total.columns:
+            total = total.withColumn(field.name, F.lit(None).cast(field.dataType))
+    return df.unionByName(total.select(*df.columns))

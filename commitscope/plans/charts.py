@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commitscope.functions.columns import MISSING_LABEL, as_label, row_label, two_decimals
-from commitscope.operators.relations import global_row_number
+from commitscope.operators.relations import append_total_row, global_row_number
 
 # Number of distinct colours the commit chart cycles through.
 PALETTE_SIZE = 5
@@ -67,6 +67,11 @@ def repository_series_rank(scorecard: DataFrame, palette: int = PALETTE_SIZE) ->
     )
 
 
+def rank_repository_series(scorecard: DataFrame, palette: int = PALETTE_SIZE) -> DataFrame:
+    """Series index and palette slot per repository name of a scorecard (see :func:`repository_series_rank`)."""
+    return repository_series_rank(scorecard, palette)
+
+
 def distinct_repository_names(repos: DataFrame) -> DataFrame:
     """Distinct repository names (compared exactly; NULL is one) and how many ids carry each."""
     return repos.groupBy(F.col("name").alias("repo_name")).agg(F.count(F.lit(1)).alias("repository_ids"))
@@ -91,8 +96,13 @@ def commit_series(scorecard: DataFrame, palette: int = PALETTE_SIZE) -> DataFram
     )
 
 
-def tenure_series(tenure: DataFrame, total: DataFrame) -> DataFrame:
-    """Days between first and last commit per tenure row, plus one total bar."""
+def tenure_series(tenure: DataFrame, total: DataFrame | None = None) -> DataFrame:
+    """Days between first and last commit per tenure row, plus one total bar.
+
+    The total bar sums the bars (0 when there are none); ``total``, the
+    result of :func:`commitscope.plans.metrics.total_tenure_days`, may be
+    given instead so that the bar reuses an already computed total.
+    """
     bars = tenure.select(
         F.lit(TENURE_SERIES).alias("series"),
         "repo_id",
@@ -100,6 +110,8 @@ def tenure_series(tenure: DataFrame, total: DataFrame) -> DataFrame:
         F.col("author_name").alias("x"),
         F.col("total_days_spent_contributor").cast("bigint").alias("y"),
     )
+    if total is None:
+        return append_total_row(bars, "series", TENURE_TOTAL, "y", x=TENURE_TOTAL)
     total_bar = total.select(
         F.lit(TENURE_TOTAL).alias("series"),
         F.lit(None).cast("bigint").alias("repo_id"),

@@ -355,7 +355,7 @@ def dump_commit_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dump_commit_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dump.parse_dump_rows(_dump_lines(spark, source_dir), "commit_log")
+    return dump.scan_dump_rows(_dump_lines(spark, source_dir), "commit_log")
 
 
 def dump_log_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -135,7 +135,7 @@ def test_rows_written_as_dump_lines_parse_back_unchanged(spark, sf001):
         *[f.name for f in COMMIT_LOG.fields if f.name != "date"], "date_trunc('second', date) AS date"
     ).select(*[f.name for f in COMMIT_LOG.fields])
     text = dump.to_dump_lines(log).selectExpr("'rt.sql' AS dump_file", "CAST(0 AS BIGINT) AS line_no", "text")
-    back = dump.parse_dump_rows(text).select(*[f.name for f in COMMIT_LOG.fields])
+    back = dump.scan_dump_rows(text).select(*[f.name for f in COMMIT_LOG.fields])
     ok, why = same_rows([tuple(r) for r in back.collect()], [tuple(r) for r in log.collect()])
     assert ok, why
 
@@ -146,7 +146,7 @@ def test_any_message_survives_a_round_trip(spark, messages):
     rows = [(i, None, None, None, "t", m, None, None, None) for i, m in enumerate(messages)]
     df = spark.createDataFrame(rows, COMMIT_LOG)
     text = dump.to_dump_lines(df).selectExpr("'h.sql' AS dump_file", "CAST(1 AS BIGINT) AS line_no", "text")
-    back = sorted((r.id, r.msg) for r in dump.parse_dump_rows(text).collect())
+    back = sorted((r.id, r.msg) for r in dump.scan_dump_rows(text).collect())
     assert back == sorted((i, m) for i, m in enumerate(messages))
 
 
@@ -183,7 +183,7 @@ def test_ingest_report_adds_up(spark, sf001, scratch):
     again = sorted(map(tuple, jobs.dump_commit_log_ingest(spark, lines, f"{scratch}/ingest").collect()))
     assert first == again
     rows = read_current(spark, f"{scratch}/ingest/commit_log_dump_rows")
-    assert rows.count() == dump.parse_dump_rows(lines).count()
+    assert rows.count() == dump.scan_dump_rows(lines).count()
     for _, insert_lines, tuples, loaded, quarantined in first:
         assert loaded + quarantined == tuples and insert_lines > 0
 
