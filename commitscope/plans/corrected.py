@@ -1,4 +1,4 @@
-"""Corrected versions of the four metrics whose original joins change their numbers.
+"""Corrected versions of the four metrics whose defining joins change their numbers.
 
 * :func:`author_line_totals_corrected` counts idle authors as 0 and repeated
   commit rows once.
@@ -107,8 +107,8 @@ def repository_quality_corrected(
     log: DataFrame, members: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END
 ) -> DataFrame:
     """:func:`repository_quality` without multiplying line totals by the member count."""
-    q = repository_quality(log, members.select("repository_id").distinct(), start, end)
-    return q
+    # With one membership row per repository the multiplier is 1.
+    return repository_quality(log, members.select("repository_id").distinct(), start, end)
 
 
 REPOSITORY_QUALITY_CORRECTED_SQL = """

@@ -1,16 +1,16 @@
 """The dashboard and report metrics over commits, authors, repositories and pull requests.
 
 Each metric is a lazy ``DataFrame -> DataFrame`` function.  They return the
-numbers the original report queries define, including the places where those
-queries join in a way that multiplies counts (see the docstrings of
+numbers the report definitions give, including the places where those
+definitions join in a way that multiplies counts (see the docstrings of
 :func:`author_line_totals`, :func:`contributor_pull_requests`,
 :func:`repository_quality` and :func:`contributor_activity`).  The
 ``plans.corrected`` module has the versions without those effects.
 
 Scale notes
 -----------
-The original queries join the commit table to repositories, authors, members
-and pull requests and only then aggregate, which fans rows out (a commit is
+Written literally, the report definitions join the commit table to
+repositories, authors, members and pull requests and only then aggregate, which fans rows out (a commit is
 repeated once per pull request of its repository).  Here the commit table is
 aggregated first, per ``(repository_id, author_id)`` (:func:`repo_author_stats`),
 with partial aggregation before the shuffle; the joins then run on one row per
@@ -228,8 +228,8 @@ def repository_quality(
 ) -> DataFrame:
     """Per repository with members: commits, line totals, ratio and active days in ``[start, end)``.
 
-    As the original report joins every in-range commit to every membership
-    row of its repository, the three line totals (and churn) are multiplied
+    As the report is defined, every in-range commit is joined to every
+    membership row of its repository, so the three line totals (and churn) are multiplied
     by the repository's number of membership rows ``m``.  The commit count,
     the ratio (computed from unmultiplied sums) and the active days are not.
     Repositories without members are absent.  ``commit_log`` ids are unique,
@@ -284,7 +284,7 @@ GROUP BY rc.repository_id
 def author_line_totals(authors: DataFrame, commits: DataFrame) -> DataFrame:
     """Commits and inserted/deleted lines for every author, idle ones included.
 
-    As in the original report, rows are counted after a left join, so an
+    By the report's definition, rows are counted after a left join, so an
     author without commits shows ``total_commits = 1`` with NULL sums.
     Repeated commit rows count each time; commits of NULL or unknown authors
     appear nowhere.
@@ -314,9 +314,9 @@ GROUP BY ga.id, ga.name
 
 
 def contributor_pull_requests(members: DataFrame, links: DataFrame, prs: DataFrame) -> DataFrame:
-    """Per contributor id: distinct pull requests and linked commits, as the original report matches them.
+    """Per contributor id: distinct pull requests and linked commits, as the report defines the match.
 
-    The original query joins a *contributor* id to the *commit* id of the
+    The report joins a *contributor* id to the *commit* id of the
     pull-request bridge, so matches are numeric coincidences.  Each link
     counts once per membership row of the contributor; the distinct
     pull-request count is not multiplied.  Dangling pull-request ids do not
@@ -343,7 +343,7 @@ GROUP BY rc.contributor_id
 def contributor_scorecard(repos: DataFrame, commits: DataFrame, authors: DataFrame) -> DataFrame:
     """Per repository name and author: commits, lines changed and six effort totals.
 
-    Grouping follows the original dashboard: by repository *name*, so
+    Grouping follows the dashboard's definition: by repository *name*, so
     namesakes merge, and by the *matched* author row, so NULL and dangling
     author ids share one group.  An empty repository gives one row with 0
     commits and NULL sums.  Commits of unknown repositories are absent.
@@ -453,7 +453,7 @@ FROM ({CONTRIBUTOR_TENURE_SQL}) t
 def contributor_activity(repos: DataFrame, commits: DataFrame, authors: DataFrame, prs: DataFrame) -> DataFrame:
     """Per repository and matched author: commit measures and pull-request counts.
 
-    The original dashboard joins each commit to every pull request of its
+    The dashboard's definition joins each commit to every pull request of its
     repository.  With ``c`` commit rows of the author in a repository with
     ``p`` pull requests (``pm`` merged, ``pc`` closed), commit counts and sums
     are multiplied by ``max(p, 1)`` and the pull-request counts are ``c*p``,

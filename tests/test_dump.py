@@ -1,4 +1,4 @@
-"""SQL dump text: the original monthly scan, full tuple parsing, round trips and reconciliation."""
+"""SQL dump text: the monthly report's scan, full tuple parsing, round trips and reconciliation."""
 
 from __future__ import annotations
 
@@ -47,13 +47,13 @@ def test_scan_takes_one_date_only_pair_per_line(lines):
     ]
 
 
-def test_scan_matches_the_original_expression(spark, sf001):
-    """The Spark scan equals Python's ``re`` with the original lazy pattern, line by line."""
-    original = re.compile(r"INSERT INTO `commit_log`.*?\((\d+),.*?,.*?,.*?,.*?,'(\d{4}-\d{2}-\d{2})'")
+def test_scan_matches_the_lazy_expression(spark, sf001):
+    """The Spark scan equals Python's ``re`` with the monthly report's lazy pattern, line by line."""
+    lazy = re.compile(r"INSERT INTO `commit_log`.*?\((\d+),.*?,.*?,.*?,.*?,'(\d{4}-\d{2}-\d{2})'")
     source = runs._dump_lines(spark, sf001)
     expected = []
     for r in source.collect():
-        m = original.search(r.text)
+        m = lazy.search(r.text)
         if m and m.group(1).isascii():
             try:
                 day = dt.date.fromisoformat(m.group(2))
