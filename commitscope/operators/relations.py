@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from commitscope.functions.columns import in_half_open_range, mean_half_up, message_contains, non_empty, status_is
+from commitscope.session import ensure_checkpoint_dir
 
 ColumnOrName = Column | str
 
@@ -28,6 +29,19 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    Used where one intermediate result (an aggregate, much smaller than the
+    commit table) feeds two branches of a plan: without it each branch
+    would recompute the intermediate, scans and shuffles included.  The
+    checkpoint also cuts the lineage, so a lost executor is recovered from
+    it.  Runs one job when called.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 # --- projections and filters -------------------------------------------------
 
 
@@ -242,9 +256,9 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
     """Number rows 1..n in ``order`` without moving them into one partition.
 
     The rows are range partitioned and sorted, each partition numbers its
-    rows locally, and a prefix sum over the per-partition counts (one row per
-    partition, so its size is bounded by the partition count) shifts the
-    local numbers into global ones.  ``order`` must be a total order for the
+    rows locally (the numbered rows are materialized once), and a prefix sum
+    over the per-partition counts (one row per partition, so its size is
+    bounded by the partition count) shifts the local numbers into global ones.  ``order`` must be a total order for the
     numbering to be deterministic.
     """
     sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -265,7 +279,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
             seen += n
             yield out
 
-    local = sorted_df.mapInPandas(number, out_schema)
+    local = materialize(sorted_df.mapInPandas(number, out_schema))
     counts = local.groupBy("__pid").agg(F.max("__local").alias("__n"))
     offsets = counts.select(
         "__pid",

@@ -31,7 +31,7 @@ from commitscope.functions.columns import (
     ratio_half_up,
     status_is,
 )
-from commitscope.operators.relations import distinct_commits, drop_matching, flag_matching
+from commitscope.operators.relations import distinct_commits, drop_matching, flag_matching, materialize
 from commitscope.plans.metrics import DEFAULT_END, DEFAULT_START
 
 # --- filters ---------------------------------------------------------------------
@@ -339,7 +339,7 @@ def top_contributors_per_repository(commits: DataFrame, n: int = 3) -> DataFrame
     limit before the window's shuffle, so a repository with many authors
     ships only ``n`` candidates from each partition.
     """
-    per_author = _author_repo_counts(commits)
+    per_author = materialize(_author_repo_counts(commits))
     w_rank = Window.partitionBy("repository_id").orderBy(F.col("commits").desc(), F.col("author_id").asc())
     ranked = per_author.withColumn("rank", F.row_number().over(w_rank)).where(F.col("rank") <= n)
     totals = per_author.groupBy("repository_id").agg(F.sum("commits").alias("__total"))
@@ -466,12 +466,12 @@ def coding_sessions(commits: DataFrame, gap_hours: int = 2) -> DataFrame:
     local = starts.withColumn(
         "local_no", F.sum("__new").over(w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    sessions = local.groupBy("author_id", "day", "local_no").agg(
+    sessions = materialize(local.groupBy("author_id", "day", "local_no").agg(
         F.min("date").alias("first"),
         F.max("date").alias("last"),
         F.count(F.lit(1)).alias("commits"),
         F.collect_set("repository_id").alias("repos"),
-    )
+    ))
     per_day = sessions.groupBy("author_id", "day").agg(
         F.max("local_no").alias("k"),
         F.min("first").alias("day_first"),
@@ -511,7 +511,7 @@ def new_contributors_per_month(commits: DataFrame) -> DataFrame:
 
 def contributor_retention_cohorts(commits: DataFrame) -> DataFrame:
     """Monthly cohorts of authors by first commit month, and how many are active in each later month."""
-    active = (
+    active = materialize(
         commits.where(F.col("author_id").isNotNull() & F.col("date").isNotNull())
         .select("author_id", commit_month("date").alias("month"))
         .distinct()
@@ -602,12 +602,12 @@ def approx_heavy_hitter_authors(commits: DataFrame, share: float = 0.01) -> Data
     """Authors with at least ``share`` of all commit rows, in one scan.
 
     The per-author counts are combined map-side, so the scan ships at most
-    one row per author per partition.  The total row count is a scalar
-    subquery over the same aggregate, whose exchange Spark reuses, so the
-    table is read once.  The counts are exact, which meets any approximation
+    one row per author per partition; they are materialized once, and the
+    total row count is a scalar subquery over them, so the table is read
+    once.  The counts are exact, which meets any approximation
     bound.
     """
-    per_author = commits.groupBy("author_id").agg(F.count(F.lit(1)).alias("est_rows"))
+    per_author = materialize(commits.groupBy("author_id").agg(F.count(F.lit(1)).alias("est_rows")))
     total = per_author.agg(F.sum("est_rows")).scalar()
     return per_author.where(F.col("author_id").isNotNull() & (F.col("est_rows") >= F.lit(share) * total)).select(
         "author_id", "est_rows"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commitscope.functions.columns import MISSING_LABEL, as_label, row_label, two_decimals
-from commitscope.operators.relations import append_total_row, global_row_number
+from commitscope.operators.relations import append_total_row, global_row_number, materialize
 
 # Number of distinct colours the commit chart cycles through.
 PALETTE_SIZE = 5
@@ -83,6 +83,7 @@ def commit_series(scorecard: DataFrame, palette: int = PALETTE_SIZE) -> DataFram
     ``x`` is the contributor name, ``y`` the commits, and the eight detail
     values of the hover text are columns of their own.
     """
+    scorecard = materialize(scorecard)
     rank = repository_series_rank(scorecard, palette).select("repo_name", "series_index", "color_slot")
     joined = scorecard.join(rank, scorecard["repo_name"].eqNullSafe(rank["repo_name"]), "inner").drop(rank["repo_name"])
     return joined.select(
@@ -103,6 +104,8 @@ def tenure_series(tenure: DataFrame, total: DataFrame | None = None) -> DataFram
     result of :func:`commitscope.plans.metrics.total_tenure_days`, may be
     given instead so that the bar reuses an already computed total.
     """
+    if total is None:
+        tenure = materialize(tenure)
     bars = tenure.select(
         F.lit(TENURE_SERIES).alias("series"),
         "repo_id",

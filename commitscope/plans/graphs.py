@@ -38,13 +38,18 @@ def fork_families(commits: DataFrame) -> DataFrame:
     """Repositories connected, directly or through a chain, by sharing a commit hash.
 
     Only hashes present in two or more repositories can link anything, so
-    the edge table keeps just those before the iteration starts.  Returns
+    the edge table keeps just those before the iteration starts; it is built
+    in one aggregation (the repositories of a hash are few: its forks).  Returns
     the repositories linked to at least one other, with the smallest
     repository id of the family and its size.
     """
-    pairs = commits.where(F.col("repository_id").isNotNull()).select("sha", "repository_id").distinct()
-    shared = pairs.groupBy("sha").agg(F.count(F.lit(1)).alias("__repos")).where(F.col("__repos") >= 2).select("sha")
-    edges = pairs.join(shared, "sha", "left_semi")
+    per_sha = (
+        commits.where(F.col("repository_id").isNotNull())
+        .groupBy("sha")
+        .agg(F.collect_set("repository_id").alias("__repos"))
+        .where(F.size("__repos") >= 2)
+    )
+    edges = per_sha.select("sha", F.explode("__repos").alias("repository_id"))
     labels = bipartite_components(edges, "sha", "repository_id").withColumnRenamed("component", "family_id")
     return _with_component_size(labels, "repository_id", "family_id", "family_size")
 

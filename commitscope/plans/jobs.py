@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from commitscope.plans import charts, metrics
+from commitscope.operators.relations import materialize
 from commitscope.schemas import COMMIT_LOG, GIT_COMMIT, SOURCE_TABLES, conform
 from commitscope.session import ensure_checkpoint_dir
 from commitscope.sources import dump
@@ -190,7 +191,7 @@ def dump_commit_log_ingest(spark: SparkSession, lines: DataFrame, out_root: str,
     earlier versions.  Returns per dump file: INSERT lines, tuples, rows
     loaded and rows quarantined.
     """
-    tuples = dump.parse_dump_tuples(lines, table)
+    tuples = materialize(dump.parse_dump_tuples(lines, table))
     rows = _write(spark, dump.typed_dump_rows(tuples), out_root, f"{table}_dump_rows")
     bad = _write(spark, dump.malformed_dump_tuples(tuples), out_root, f"{table}_dump_quarantine")
     prefix = dump.insert_prefix(table)

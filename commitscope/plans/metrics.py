@@ -41,6 +41,7 @@ from commitscope.functions.columns import (
 from commitscope.operators.relations import (
     commits_with_authors,
     keep_matching,
+    materialize,
     members_to_pull_requests,
     with_member_counts,
     with_pull_request_counts,
@@ -348,11 +349,15 @@ def contributor_scorecard(repos: DataFrame, commits: DataFrame, authors: DataFra
     author ids share one group.  An empty repository gives one row with 0
     commits and NULL sums.  Commits of unknown repositories are absent.
     """
-    return scorecard_from_stats(repos, repo_author_stats(commits), authors)
+    return scorecard_from_stats(repos, materialize(repo_author_stats(commits)), authors)
 
 
 def scorecard_from_stats(repos: DataFrame, stats: DataFrame, authors: DataFrame) -> DataFrame:
-    """:func:`contributor_scorecard` from a :func:`repo_author_stats` result."""
+    """:func:`contributor_scorecard` from a :func:`repo_author_stats` result.
+
+    ``stats`` is read twice (matched rows, and the ids of non-empty
+    repositories), so it should be materialized.
+    """
     # The repository table is joined as the inner side (Spark may broadcast it
     # when its measured size allows), and repositories without commits are
     # added back by an anti-join against the distinct repository ids of the
