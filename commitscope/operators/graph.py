@@ -84,8 +84,9 @@ def bipartite_pagerank(
     right: str,
     weight: str,
     damping: float = 0.85,
-    tolerance: float = 1e-7,
-    max_iterations: int = 1000,
+    tolerance: float = 1e-6,
+    sweeps_per_round: int = 3,
+    max_rounds: int = 500,
 ) -> DataFrame:
     """Weighted PageRank on an undirected bipartite graph.
 
@@ -96,9 +97,11 @@ def bipartite_pagerank(
     Updates alternate between the two kinds (right-hand nodes from the
     current left-hand scores, then left-hand nodes from the new right-hand
     ones).  The fixed point is the same as for simultaneous updates, but the
-    error shrinks by ``d**2`` per iteration instead of ``d``.  Stops when the
-    largest relative change of any score is below ``tolerance``.  Returns
-    ``(side, id, score)`` with ``side`` ``'left'`` or ``'right'``.
+    error shrinks by ``d**2`` per sweep instead of ``d``.  Each round chains
+    ``sweeps_per_round`` sweeps in one plan and then writes the scores, so
+    lineage stays short without a write per sweep.  Stops when the largest
+    relative change of any score over a round is below ``tolerance``.
+    Returns ``(side, id, score)`` with ``side`` ``'left'`` or ``'right'``.
     """
     spark = edges.sparkSession
     tables = _RunTables(spark, "pagerank")
@@ -118,21 +121,17 @@ def bipartite_pagerank(
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "side string, id bigint, score double")
-    base = (1.0 - damping) / n
+    base = F.lit((1.0 - damping) / n)
+    d = F.lit(damping)
     ranks = nodes.select("side", "id", F.lit(1.0 / n).alias("score"))
-    for _ in range(max_iterations):
+    for _ in range(max_rounds):
         rank_l = ranks.where(F.col("side") == "left").select(F.col("id").alias("l"), "score")
-        new_r = (
-            norm.join(rank_l, "l")
-            .groupBy("r")
-            .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("score") * F.col("from_l"))).alias("score"))
-        )
-        new_l = (
-            norm.join(new_r, "r")
-            .groupBy("l")
-            .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("score") * F.col("from_r"))).alias("score"))
-        )
-        fresh = new_l.select(F.lit("left").alias("side"), F.col("l").alias("id"), "score").unionByName(
+        for _ in range(sweeps_per_round):
+            new_r = norm.join(rank_l, "l").groupBy("r").agg((base + d * F.sum(F.col("score") * F.col("from_l"))).alias("score"))
+            rank_l = (
+                norm.join(new_r, "r").groupBy("l").agg((base + d * F.sum(F.col("score") * F.col("from_r"))).alias("score"))
+            )
+        fresh = rank_l.select(F.lit("left").alias("side"), F.col("l").alias("id"), "score").unionByName(
             new_r.select(F.lit("right").alias("side"), F.col("r").alias("id"), "score")
         )
         step = tables.put(
@@ -143,4 +142,4 @@ def bipartite_pagerank(
         ranks = step.select("side", "id", "score")
         if (step.agg(F.max("delta")).first()[0] or 0.0) < tolerance:
             return ranks
-    raise NoConvergenceError(f"PageRank did not converge in {max_iterations} iterations")
+    raise NoConvergenceError(f"PageRank did not converge in {max_rounds} rounds")

@@ -81,9 +81,14 @@ def commit_series(scorecard: DataFrame, palette: int = PALETTE_SIZE) -> DataFram
     """One bar per scorecard row, grouped into one series per repository name.
 
     ``x`` is the contributor name, ``y`` the commits, and the eight detail
-    values of the hover text are columns of their own.
+    values of the hover text are columns of their own.  The scorecard feeds
+    both the ranking and the bars, so it is materialized once first.
     """
-    scorecard = materialize(scorecard)
+    return commit_series_from_table(materialize(scorecard), palette)
+
+
+def commit_series_from_table(scorecard: DataFrame, palette: int = PALETTE_SIZE) -> DataFrame:
+    """:func:`commit_series` from a scorecard that is already stored (cheap to read twice)."""
     rank = repository_series_rank(scorecard, palette).select("repo_name", "series_index", "color_slot")
     joined = scorecard.join(rank, scorecard["repo_name"].eqNullSafe(rank["repo_name"]), "inner").drop(rank["repo_name"])
     return joined.select(

@@ -1,8 +1,9 @@
 """Jobs that compute results and write them as tables.
 
 Every job takes the folder to write into (``out_root``) and writes one
-sub-folder per table.  Tables are replaced, never appended, so a rerun after
-a stop at any point leaves the output of one clean run.  Jobs return the
+sub-folder per table.  Tables are replaced, never appended: each run
+publishes a new version of each table (see :mod:`commitscope.sources.sinks`),
+so a rerun after a stop at any point leaves the output of one clean run.  Jobs return the
 written rows read back, so callers see exactly what was stored.
 """
 
@@ -112,7 +113,7 @@ def dashboard_refresh(
     activity = put("contributor_activity", metrics.activity_from_stats(repos_s, stats, authors_s, prs_s))
     instability = put("code_instability", metrics.instability_from_stats(stats, repos_s))
     complexity = put("repository_complexity", metrics.complexity_from_stats(stats, repos_s))
-    put("commit_series", charts.commit_series(scorecard))
+    put("commit_series", charts.commit_series_from_table(scorecard))
     put("tenure_series", charts.tenure_series(tenure, total))
     put("activity_series", charts.activity_series(activity))
     put("instability_series", charts.instability_series(instability))
