@@ -355,14 +355,21 @@ def top_contributors_per_repository(commits: DataFrame, n: int = 3) -> DataFrame
 def fork_shared_commits(commits: DataFrame) -> DataFrame:
     """Commit hashes present in two or more repositories, a sign of forks.
 
+    One aggregation per hash collects its repositories and commit ids; both
+    sets are bounded by the forks of one commit, and a single shuffle
+    replaces the row expansion that two exact distinct counts would need.
     ``commit_ids`` counts the distinct ids of all rows with the hash.
     """
     per_sha = commits.groupBy("sha").agg(
-        F.count_distinct("repository_id").alias("repositories"),
-        F.count_distinct("id").alias("commit_ids"),
-        F.min("repository_id").alias("first_repository_id"),
+        F.collect_set("repository_id").alias("__repos"),
+        F.collect_set("id").alias("__ids"),
+    )
+    return per_sha.where(F.size("__repos") >= 2).select(
+        "sha",
+        F.size("__repos").cast("bigint").alias("repositories"),
+        F.size("__ids").cast("bigint").alias("commit_ids"),
+        F.array_min("__repos").alias("first_repository_id"),
     )
-    return per_sha.where(F.col("repositories") >= 2).select("sha", "repositories", "commit_ids", "first_repository_id")
 
 
 # --- per author --------------------------------------------------------------------
