@@ -456,29 +456,37 @@ def author_longest_inactivity_gap(commits: DataFrame) -> DataFrame:
 def coding_sessions(commits: DataFrame, gap_hours: int = 2) -> DataFrame:
     """Per author: working sessions, runs of commits with no gap over ``gap_hours``.
 
-    Sessions are found per (author, day) with a lag window, then stitched
+    Commits sharing an author and an instant are first collapsed into one
+    row (with their count and repositories) by a map-side-combined
+    aggregate, so even a bot that stamps millions of commits with one time
+    becomes one row.  Sessions are then found per (author, day) with a lag
+    window over at most one row per distinct time of that day, and stitched
     across midnight on a table with one row per (author, day): a day's first
     local session continues the previous day's last one when the gap is
     short enough, and a forward fill finds where each chain began.  No task
-    ever orders all commits of one author, so a bot committing every minute
-    for years splits into as many tasks as it has days.
+    ever orders all commits of one author.
     """
     gap = F.expr(f"INTERVAL {int(gap_hours)} HOURS")
     c = distinct_commits(
         commits.where(F.col("author_id").isNotNull() & F.col("date").isNotNull()), "author_id", "date", "repository_id"
+    )
+    instants = c.groupBy("author_id", "date").agg(
+        F.count(F.lit(1)).alias("n"), F.collect_set("repository_id").alias("repos")
     ).withColumn("day", commit_day("date"))
-    w_local = Window.partitionBy("author_id", "day").orderBy("date", "id")
+    w_local = Window.partitionBy("author_id", "day").orderBy("date")
     prev = F.lag("date").over(w_local)
-    starts = c.withColumn("__new", F.when(prev.isNull() | (F.col("date") > prev + gap), 1).otherwise(0))
+    starts = instants.withColumn("__new", F.when(prev.isNull() | (F.col("date") > prev + gap), 1).otherwise(0))
     local = starts.withColumn(
         "local_no", F.sum("__new").over(w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    sessions = materialize(local.groupBy("author_id", "day", "local_no").agg(
-        F.min("date").alias("first"),
-        F.max("date").alias("last"),
-        F.count(F.lit(1)).alias("commits"),
-        F.collect_set("repository_id").alias("repos"),
-    ))
+    sessions = materialize(
+        local.groupBy("author_id", "day", "local_no").agg(
+            F.min("date").alias("first"),
+            F.max("date").alias("last"),
+            F.sum("n").alias("commits"),
+            F.array_distinct(F.flatten(F.collect_list("repos"))).alias("repos"),
+        )
+    )
     per_day = sessions.groupBy("author_id", "day").agg(
         F.max("local_no").alias("k"),
         F.min("first").alias("day_first"),

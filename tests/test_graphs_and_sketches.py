@@ -169,3 +169,16 @@ def test_coding_sessions_chain_across_many_days(spark):
 def test_graph_edges_never_pair_repositories(spark, sf001):
     plan = graphs.repository_collaboration_components(runs._t(spark, sf001, "git_commit"))._jdf.queryExecution().toString()
     assert "CartesianProduct" not in plan
+
+
+def test_coding_sessions_with_many_commits_at_one_instant(spark):
+    # Made-up commits: a bot stamps 500 commits with one unset-clock time, then works normally.
+    t0 = dt.datetime(1970, 1, 1)
+    rows = [(i, i % 3, 9, t0) for i in range(500)]
+    rows += [(1000, 1, 9, dt.datetime(1970, 1, 1, 1, 59, 59)), (1001, 4, 9, dt.datetime(2023, 1, 1, 12, 0))]
+    commits = spark.createDataFrame(rows, "id bigint, repository_id bigint, author_id bigint, date timestamp_ntz")
+    got = sorted(tuple(r) for r in analytics.coding_sessions(commits).collect())
+    assert got == [
+        (9, t0, dt.datetime(1970, 1, 1, 1, 59, 59), 501, 3),
+        (9, dt.datetime(2023, 1, 1, 12, 0), dt.datetime(2023, 1, 1, 12, 0), 1, 1),
+    ]
