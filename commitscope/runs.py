@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitscope.plans import analytics, charts, corrected, graphs, jobs, learning, metrics
-from commitscope.session import table_dir
+from commitscope.session import new_run_dir, table_dir
 from commitscope.sources import dump, jdbc
 from commitscope.sources.tables import read_table, table_location
 
@@ -431,11 +431,13 @@ def source_snapshot_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def git_commit_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    return jobs.git_commit_merge(spark, _t(spark, source_dir, "git_commit"), f"{table_dir(spark)}/git_commit_merged")
+    """Merge ``git_commit`` into a new, empty target of this run, and return the target."""
+    return jobs.git_commit_merge(spark, _t(spark, source_dir, "git_commit"), new_run_dir(spark, "git_commit_merge"))
 
 
 def commit_log_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    return jobs.commit_log_merge(spark, _t(spark, source_dir, "commit_log"), f"{table_dir(spark)}/commit_log_merged")
+    """Merge ``commit_log`` into a new, empty target of this run, and return the target."""
+    return jobs.commit_log_merge(spark, _t(spark, source_dir, "commit_log"), new_run_dir(spark, "commit_log_merge"))
 
 
 # --- learned models -----------------------------------------------------------------------------------
