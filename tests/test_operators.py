@@ -142,3 +142,15 @@ def test_replace_table_publishes_versions(spark, small, scratch):
     replace_table(small, root)
     replace_table(small.limit(1), root)
     assert read_current(spark, root).count() == 1
+
+
+def test_command_line_runs_a_query(spark, sf001, scratch):
+    from commitscope.__main__ import main, query_names
+
+    assert "contributor_scorecard" in query_names() and "commit_series" in query_names()
+    out = f"{scratch}/cli-instability"
+    assert main(["code_instability", sf001, out, "--format", "csv"]) == 0
+    back = spark.read.option("header", "true").csv(out)
+    from commitscope import runs
+
+    assert back.count() == runs.code_instability(spark, sf001).count()
