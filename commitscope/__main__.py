@@ -1,7 +1,8 @@
 """Run one named query and write its result as a report.
 
-    spark-submit -m commitscope QUERY SOURCE_DIR OUTPUT [--format parquet|csv|json] [--mode MODE]
+    python -m commitscope QUERY SOURCE_DIR OUTPUT [--format parquet|csv|json] [--mode MODE]
     python -m commitscope --list
+    spark-submit --py-files commitscope.zip commitscope/__main__.py QUERY SOURCE_DIR OUTPUT
 
 ``SOURCE_DIR`` holds one Parquet dataset per source table; ``OUTPUT`` is
 where the report is written (an existing path is an error unless ``--mode``
