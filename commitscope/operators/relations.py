@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from commitscope.functions.columns import in_half_open_range, mean_half_up, message_contains, non_empty, status_is
-from commitscope.session import ensure_checkpoint_dir
+from commitscope.session import new_run_dir
 
 ColumnOrName = Column | str
 
@@ -29,17 +29,22 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+def materialize(df: DataFrame, purpose: str = "materialize") -> DataFrame:
+    """Compute ``df`` once into a table in the shared folder and read it from there.
 
     Used where one intermediate result (an aggregate, much smaller than the
     commit table) feeds two branches of a plan: without it each branch
     would recompute the intermediate, scans and shuffles included.  The
-    checkpoint also cuts the lineage, so a lost executor is recovered from
-    it.  Runs one job when called.
+    table is written once (an RDD checkpoint would compute its input twice,
+    once to count and once to write), cuts the lineage so a lost executor is
+    recovered from it, and gives the optimizer the real size.  The table
+    stays in a run folder under ``spark.checkpoint.dir``.  Runs one job when
+    called.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_dir(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 # --- projections and filters -------------------------------------------------

@@ -18,7 +18,6 @@ from pyspark.sql.types import StructType
 from commitscope.plans import charts, metrics
 from commitscope.operators.relations import materialize
 from commitscope.schemas import COMMIT_LOG, GIT_COMMIT, SOURCE_TABLES, conform
-from commitscope.session import ensure_checkpoint_dir
 from commitscope.sources import dump
 from commitscope.sources.sinks import merge_by_key, replace_table
 
@@ -90,16 +89,15 @@ def dashboard_refresh(
     """Compute and write the eleven dashboard tables from one reading of the sources.
 
     The commit table is scanned once: its per-(repository, author) aggregate
-    and the three small tables are checkpointed, and every report is derived
-    from those checkpoints, so all eleven tables describe the same state
-    even if the sources change meanwhile.  Chart tables are built from the
+    and the three small tables are written once to the shared folder, and
+    every report is derived from those copies, so all eleven tables describe
+    the same state even if the sources change meanwhile.  Chart tables are built from the
     written report tables.  Returns ``report, row_count``, one row per table.
     """
-    ensure_checkpoint_dir(spark)
-    stats = metrics.repo_author_stats(commits).checkpoint(eager=True)
-    repos_s = repos.checkpoint(eager=True)
-    authors_s = authors.checkpoint(eager=True)
-    prs_s = prs.select("id", "repository_id", "status").checkpoint(eager=True)
+    stats = materialize(metrics.repo_author_stats(commits), "dashboard-commit-stats")
+    repos_s = materialize(repos, "dashboard-repository")
+    authors_s = materialize(authors, "dashboard-git-author")
+    prs_s = materialize(prs.select("id", "repository_id", "status"), "dashboard-pull-request")
 
     written: dict[str, DataFrame] = {}
 
