@@ -4,7 +4,8 @@ The library reads repositories, authors, commits, pull requests and SQL dump
 text, and computes contributor scorecards, tenure, pull-request activity, code
 churn, instability, complexity and commit trends as lazy DataFrame
 transformations.  Every metric takes DataFrames and returns a DataFrame; no
-function collects data to the driver.
+function collects table data to the driver (iterative jobs read back only
+one number per round).
 
 Layout:
 
