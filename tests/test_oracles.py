@@ -11,12 +11,13 @@ import pytest
 
 from commitscope import runs
 from commitscope.plans import analytics, charts, corrected, metrics
+from commitscope.sources import dump
 from tests.compare import duckdb_rows, same_rows
 
 
 def _statements() -> list[tuple[str, str]]:
     out = []
-    for module in (metrics, corrected, analytics, charts):
+    for module in (metrics, corrected, analytics, charts, dump):
         for attr in dir(module):
             if attr.endswith("_SQL") and isinstance(getattr(module, attr), str):
                 out.append((attr[: -len("_SQL")].lower(), getattr(module, attr)))
