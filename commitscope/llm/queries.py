@@ -1,26 +1,99 @@
 """The operators of this package applied to the tables of a source folder.
 
-Every function takes the session and a folder with one Parquet table per name,
-works on all rows and whole texts, and returns one row per input row unless it says otherwise.
+Every function takes the session and a folder with one Parquet table per name, and
+works on all rows and whole texts.  Tokenizer files come from the folder in ``TOKENIZER_DIR``.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from commitscope.llm.exact_dedup import duplicate_groups
+from commitscope.llm.mixing import mix_plan
 from commitscope.llm.near_dedup import near_duplicates
+from commitscope.llm.packing import packed_pieces
+from commitscope.llm.sharding import balanced_shards
+from commitscope.llm.token_counts import token_counts
+from commitscope.llm.token_files import read_token_files, write_token_files
+from commitscope.llm.toxicity import fit_severity, label_grades, severity
+from commitscope.llm.vectors import similar_vectors
+from commitscope.llm.warc import archive_records, read_archives, write_archives
 
 
-def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of each document a weighted mix of the sources takes."""
+    plan = mix_plan(read_source(spark, source_dir, "documents"))
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "repeats", "quality")
+
+
+def document_token_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all documents as entropy-coded token files and describe what reading them gives."""
+    documents = read_source(spark, source_dir, "documents")
+    found = read_token_files(write_token_files(documents, tokenizer_file("byte_bpe_50k.json"), end_id=2))
+    n_tokens = (F.octet_length("ids") / 4).cast("bigint")
+    return found.select(F.col("id").alias("doc_id"), "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
 def exact_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which copy of each text stays, and how many copies it has."""
-    return duplicate_groups(_table(spark, source_dir, "documents"))
+    return duplicate_groups(read_source(spark, source_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tokens of each document, and whether they exceed 4,096."""
+    return token_counts(read_source(spark, source_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all pages as WARC archives and describe the records that reading them gives."""
+    records = archive_records(read_source(spark, source_dir, "pages"), "page_id", "url", "html")
+    return (
+        read_archives(*write_archives(records))
+        .where("last")
+        .select(
+            F.col("record_id").alias("page_id"),
+            "payload_bytes",
+            F.lower(F.hex("digest")).alias("payload_digest"),
+            "record_type",
+            "refers_to",
+        )
+    )
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A shard and a place in it for each document, with near-equal bytes per shard."""
+    return balanced_shards(read_source(spark, source_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected severity of each document, learned from the labelled ones."""
+    documents = read_source(spark, source_dir, "documents")
+    model = fit_severity(documents, label_grades(read_source(spark, source_dir, "labels")))
+    return severity(documents, model)
+
+
+def similar_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links and components of embeddings with a cosine of at least 0.95."""
+    return similar_vectors(read_source(spark, source_dir, "embeddings"))
+
+
+def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    pieces = packed_pieces(read_source(spark, source_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
-    return near_duplicates(_table(spark, source_dir, "documents"))
+    return near_duplicates(read_source(spark, source_dir, "documents"))
