@@ -10,8 +10,9 @@ from functools import reduce
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commitscope.llm.storage import keep
@@ -185,30 +186,33 @@ class _Hits(dict):
         return hits
 
 
-def severity(
-    documents: DataFrame, model: SeverityModel, id_col: str = "doc_id", text_col: str = "text", toxic_from: float = 0.5
-) -> DataFrame:
-    """``<id>, severity, toxic`` for every row: the expected grade, and whether it reaches ``toxic_from``.
+def severity_of(model: SeverityModel, text_col: str = "text") -> Column:
+    """The expected grade of a text, as a column.
 
-    A feature counts by the root of the number of distinct words that have it.
-    Reads whole texts in one pass without a shuffle.  A null text counts as empty and gets the
-    severity of a text without any known feature.
+    A feature counts by the root of the number of distinct words that have it.  Whole texts
+    are read; a null one counts as empty and gets the severity of a text without any known feature.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.pandas_udf("double")
+    def expected(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         hits = _Hits(model.weights)
-        for batch in batches:
+        for texts in batches:
             margins = []
-            for text in batch.column("text"):
-                words = set(_LETTERS.findall((text.as_py() or "").lower()))
+            for text in texts:
+                words = set(_LETTERS.findall((text or "").lower()))
                 found = Counter(chain.from_iterable(map(hits.__getitem__, words)))
                 margins.append(sum(model.weights[f] * n**0.5 for f, n in sorted(found.items())))
-            graded = model.expected(np.array(margins, float))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(graded, pa.float64())], names=["id", "severity"])
+            yield pd.Series(model.expected(np.array(margins, float)))
 
-    rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    graded = rows.mapInArrow(run, "id bigint, severity double")
-    return graded.select(F.col("id").alias(id_col), "severity", (F.col("severity") >= toxic_from).alias("toxic"))
+    return expected(F.coalesce(F.col(text_col), F.lit("")))
+
+
+def severity(
+    documents: DataFrame, model: SeverityModel, id_col: str = "doc_id", text_col: str = "text", toxic_from: float = 0.5
+) -> DataFrame:
+    """``<id>, severity, toxic`` for every row, in one pass without a shuffle."""
+    graded = documents.select(id_col, severity_of(model, text_col).alias("severity"))
+    return graded.withColumn("toxic", F.col("severity") >= toxic_from)
 
 
 def label_grades(labels: DataFrame) -> DataFrame:
