@@ -72,32 +72,45 @@ def fit_severity(
     ]
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sample = keep(
-        rows.join(reduce(DataFrame.union, parts), "id").mapInArrow(
-            _extract, "id bigint, grade int, features array<string>"
+        rows.join(reduce(DataFrame.union, parts), "id").select("grade", "text").mapInArrow(
+            _extract, "grade int, features array<string>"
         ),
         "severity-sample",
     )
     sizes = {row["grade"]: row["count"] for row in sample.groupBy("grade").count().collect()}
     if len(sizes) < 2:
         return SeverityModel({}, [500.0] * max(sizes, default=0))
-    found = sample.select("id", "grade", F.explode("features").alias("feature")).groupBy("id", "grade", "feature").count()
-    telling = _telling(found, sizes)
-    hits = found.join(telling, "feature").select("id", "grade", "feature", "count").toPandas()
-    documents_ = sample.select("id", "grade").distinct().toPandas().sort_values("id", ignore_index=True)
-    grade_weights = documents_["grade"].map({g: counts[g] / n for g, n in sizes.items()}).to_numpy(float)
-    names = sorted(set(hits["feature"]))
-    hits = hits.sort_values(["id", "feature"])
+    telling = _telling(sample.select("grade", F.explode(F.array_distinct("features")).alias("feature")), sizes)
+    names = sorted(row["feature"] for row in telling.collect())
+    rows, columns, values, sampled = [], [], [], []
+    for i, row in enumerate(sample.mapInArrow(_index(names), "grade int, columns array<int>, n array<int>").collect()):
+        sampled.append(row["grade"])
+        rows.append(np.full(len(row["columns"]), i))
+        columns.append(np.array(row["columns"], int))
+        values.append(np.sqrt(np.array(row["n"], float)))
     weights, cuts = fit_ordinal(
-        documents_["grade"].to_numpy(),
-        grade_weights,
-        np.searchsorted(documents_["id"], hits["id"]),
-        np.searchsorted(names, hits["feature"]) if names else np.empty(0, int),
-        np.sqrt(hits["count"].to_numpy(float)),
+        np.array(sampled),
+        np.array([counts[grade] / sizes[grade] for grade in sampled]),
+        *(np.concatenate(parts) for parts in (rows, columns, values)),
         len(names),
     )
     return SeverityModel(dict(zip(names, weights.tolist(), strict=True)), cuts.tolist())
 
 
+def _index(names: list[str]):
+    """Sampled documents as column numbers of ``names`` and how many of their words have each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = {name: i for i, name in enumerate(names)}
+        for batch in batches:
+            found = [Counter(number[f] for f in features if f in number) for features in batch.column("features").to_pylist()]
+            lists = [[sorted(c) for c in found], [[c[i] for i in sorted(c)] for c in found]]
+            arrays = [pa.array(part, pa.list_(pa.int32())) for part in lists]
+            yield pa.RecordBatch.from_arrays([batch.column("grade"), *arrays], names=["grade", "columns", "n"])
+
+    return run
+
+
 def _telling(found: DataFrame, sizes: dict[int, int]) -> DataFrame:
     """Features whose share of documents differs most between grade 0 and the grades above, in standard errors."""
     clean = max(1, sizes.get(0, 0))
@@ -167,8 +180,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = set(_LETTERS.findall((text.as_py() or "").lower()))
             found.append(sorted(feature for word in words for feature in word_features(word)))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("grade"), pa.array(found, pa.list_(pa.string()))],
-            names=["id", "grade", "features"],
+            [batch.column("grade"), pa.array(found, pa.list_(pa.string()))], names=["grade", "features"]
         )
 
 
