@@ -9,10 +9,18 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
+from commitscope.llm.worker_cache import held
+
 # White space as Unicode defines it: Python's \s also has four separators, \x1c to \x1f.
 _WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 _GROUP_CHARACTERS = 1_000_000
 _LONGEST_CACHED = 64
+_SHORT_WORD = 8
+
+
+def worker_encoder(path: str) -> Encoder:
+    """This worker's encoder for a tokenizer file."""
+    return held(("encoder", path), lambda: Encoder(path))
 
 
 class Encoder:
@@ -20,11 +28,11 @@ class Encoder:
 
     A byte-level tokenizer never joins a character to white space after it, so a text's
     ids are those of its words, each with the white space before it; words repeat, and
-    the library sees each once.  Any other tokenizer gets whole texts.  The cache
-    is emptied at ``limit`` words.
+    the library sees each once.  Any other tokenizer gets whole texts.  At ``limit``
+    words the cache keeps the short ones, which are the most frequent, unless they fill half of it.
     """
 
-    def __init__(self, path: str, limit: int = 600_000):
+    def __init__(self, path: str, limit: int = 900_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
@@ -61,7 +69,8 @@ class Encoder:
     def _group(self, texts: list[str]) -> Iterator[bytes]:
         words = [_WORD.findall(text) for text in texts]
         if len(self.known) > self.limit:
-            self.known.clear()
+            short = {word: ids for word, ids in self.known.items() if len(word) <= _SHORT_WORD}
+            self.known = short if 2 * len(short) < self.limit else {}
         new = set().union(*words).difference(self.known)
         # A letter and the comma or full stop after it are always separate.
         ended = {word for word in new if word[-1] in ",." and word[-2:-1].isalpha()}

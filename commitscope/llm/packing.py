@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitscope.llm.encoding import Encoder
+from commitscope.llm.encoding import worker_encoder
 
 TIERS = (256, 512, 1024, 2048)
 STEP_TOKENS = 65_536
@@ -143,7 +143,7 @@ def packed_pieces(
     longest = tiers[-1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_path)
+        encoder = worker_encoder(tokenizer_path)
         end = int(end_id).to_bytes(4, "little")
         pool = Pool(tiers)
         ready: list[tuple[int, list[Piece]]] = []

@@ -11,6 +11,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from commitscope.llm.worker_cache import held
+
 SPACE = "▁"
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _LONGEST_CACHED = 64
@@ -89,7 +91,7 @@ def token_counts(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = PieceCounts(model_path)
+        counts = held(("pieces", model_path), lambda: PieceCounts(model_path))
         for batch in batches:
             tokens = [counts.of_text(text.as_py() or "") for text in batch.column("text")]
             columns = [batch.column("id"), batch.column("n_bytes"), pa.array(tokens, pa.int64())]

@@ -20,12 +20,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from commitscope.llm.encoding import Encoder
+from commitscope.llm.encoding import worker_encoder
 from commitscope.llm.range_coder import Coder, frequency_table
 from commitscope.llm.storage import keep, new_file_folder, open_folder
 
 BLOCK_TOKENS = 1 << 20
 MOST_LANES = 4096
+BLOCKS_PER_TASK = 4
 _HEADER = struct.Struct("<4sIIIIII")
 _MAGIC = b"rtk1"
 DIRECTORY = "part int, file string, place bigint, bytes bigint, documents bigint, tokens bigint, tokens_before bigint"
@@ -72,7 +73,8 @@ def read_token_files(files: TokenFiles) -> DataFrame:
     blocks = files.directory.join(parts, "part").select(
         "file", "place", "bytes", (F.col("tokens_before") + F.col("part_start")).alias("start")
     )
-    return blocks.repartition("file", "place").mapInArrow(
+    tasks = max(1, files.directory.count() // BLOCKS_PER_TASK)
+    return blocks.repartition(tasks, "file", "place").mapInArrow(
         _read_blocks(files.folder, files.frequencies), "id bigint, start bigint, ids binary"
     )
 
@@ -81,7 +83,7 @@ def _token_rows(tokenizer_path: str, end_id: int):
     """Ids of each text as 16-bit integers where all fit, which a leading byte tells."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_path)
+        encoder = worker_encoder(tokenizer_path)
         end = int(end_id).to_bytes(4, "little")
         for batch in batches:
             texts = [text or "" for text in batch.column("text").to_pylist()]

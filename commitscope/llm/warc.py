@@ -81,7 +81,7 @@ def read_archives(folder: str, segments: DataFrame) -> DataFrame:
     reading; the last one is checked against the record's header and ``payload_bytes`` is then the
     payload's length.  A revisit has one chunk without data and the length and digest its headers state.
     """
-    return segments.repartition("file", "place").mapInArrow(_read(folder), CHUNKS)
+    return segments.repartition(max(1, segments.count()), "file", "place").mapInArrow(_read(folder), CHUNKS)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
