@@ -14,12 +14,14 @@ from commitscope.llm.components import smallest_reachable
 from commitscope.llm.setsketch import may_reach, multipliers, sketch
 from commitscope.llm.storage import keep
 from commitscope.llm.words import WordHashes, folded_words, shingle_hashes
+from commitscope.llm.worker_cache import held
 
 SHINGLE_WORDS = 5
-BAND_ROWS = 4
-BANDS = 25
+BAND_ROWS = 6
+BANDS = 40
 BLOCK_DOCUMENTS = 512
 BLOCK_SHINGLES = 400_000
+FILTER_SLOTS = 1 << 20
 
 
 def near_duplicates(
@@ -42,12 +44,14 @@ def near_duplicates(
     2. Classes that agree on a whole band of registers are candidates.  The
        smallest id of a band is its host, and every class visits its hosts once, however
        many bands they share.
-    3. All visitors of a host are compared with each other: by joint likelihood of
-       their registers, then on full shingle sets.  A host with many visitors is
-       split into blocks, and each pair of blocks is a task's work of bounded size.
-    4. Links are joined into components.
-
-    At the threshold the default bands miss one pair in 25,000, fewer above it.
+    3. All visitors of a host are compared with each other by the joint likelihood of their
+       registers.  A host with many visitors is split into blocks, and each pair of blocks is
+       one task key of bounded size.
+    4. Only documents with a likely partner move with their texts, to the same task keys, and are
+       compared on full shingle sets.
+    5. Links are joined into components.
+
+    At the threshold the default bands miss one pair in 10,000, fewer above it.
     Ids are expected to be unique: rows that repeat an id with another text share its component.
     A null id or a text without words is linked with nothing; its ``component_id`` is its own id.
     """
@@ -94,9 +98,9 @@ def _verified_links(
     banded = classes.select("rep", F.explode(bands_of).alias("band"))
     hosts = banded.groupBy("band").agg(F.min("rep").alias("host"), F.max("rep").alias("last")).where("host < last")
     visits = keep(banded.join(hosts.select("band", "host"), "band").select("host", "rep").distinct(), "near-visits")
-    sizes = classes.select("rep", "n_shingles")
+    drawn = visits.join(classes.select("rep", "n_shingles", "registers"), "rep")
     load = (
-        visits.join(sizes, "rep")
+        visits.join(classes.select("rep", "n_shingles"), "rep")
         .groupBy("host")
         .agg(
             F.ceil(
@@ -104,26 +108,37 @@ def _verified_links(
             ).alias("blocks")
         )
     )
-    block = F.pmod(F.xxhash64("rep", "host"), F.col("blocks"))
     dealt = (
-        visits.join(load, "host")
-        .withColumn("block", block)
+        drawn.join(load, "host")
+        .withColumn("block", F.pmod(F.xxhash64("rep", "host"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
         .where("other != block or blocks = 1")
-        .select("rep", F.xxhash64("host", F.least("block", "other"), F.greatest("block", "other")).alias("task"))
+        .select(
+            F.xxhash64("host", F.least("block", "other"), F.greatest("block", "other")).alias("task"),
+            "rep", "n_shingles", "registers",
+        )
+    )
+    likely = keep(
+        dealt.repartition("task")
+        .sortWithinPartitions("task", "rep")
+        .mapInArrow(_likely(similarity), "task bigint, rep bigint"),
+        "near-likely",
     )
-    texts = rows.join(dealt, rows["id"] == dealt["rep"]).select("task", "id", "text")
+    # Most texts have no likely partner.  A set of at most FILTER_SLOTS hash slots keeps them out of the shuffle.
+    slots = likely.select(F.pmod(F.xxhash64("rep"), F.lit(FILTER_SLOTS)).alias("slot")).distinct()
+    wanted = rows.join(F.broadcast(slots), F.pmod(F.xxhash64("id"), F.lit(FILTER_SLOTS)) == F.col("slot"), "left_semi")
+    texts = wanted.join(likely, wanted["id"] == likely["rep"]).select("task", "id", "text")
     return (
         texts.repartition("task")
         .sortWithinPartitions("task", "id")
-        .mapInArrow(_links(shingle_words, band_rows * bands, similarity), "a bigint, b bigint")
+        .mapInArrow(_links(shingle_words, similarity), "a bigint, b bigint")
     )
 
 
 def _sketches(shingle_words: int, registers: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         odd, add = multipliers(registers)
-        hashes = WordHashes()
+        hashes = held(("words",), WordHashes)
         for batch in batches:
             sizes, digests, sketched = [], [], []
             for text in batch.column("text"):
@@ -139,60 +154,92 @@ def _sketches(shingle_words: int, registers: int):
     return run
 
 
-def _links(shingle_words: int, registers: int, similarity: float):
-    """Verified links within each task key; its rows arrive together and are bounded."""
+def _by_task(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """The rows of each task key without it; they arrive together, and are bounded."""
+    task, rows = None, []
+    for batch in batches:
+        for key, *row in zip(*batch.columns, strict=True):
+            if key.as_py() != task:
+                yield rows
+                task, rows = key.as_py(), []
+            rows.append((task, *(value.as_py() for value in row)))
+    yield rows
 
+
+def _long_batch(columns: list, names: list[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
+
+
+def _likely(similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        odd, add = multipliers(registers)
-        hashes = WordHashes()
-        task, ids, sets = None, [], []
+        tasks, reps = [], []
+        for rows in _by_task(batches):
+            if len(rows) > 1:
+                sizes = np.array([size for _, _, size, _ in rows])
+                sketches = np.stack([np.frombuffer(registers, np.uint8) for *_, registers in rows])
+                for i in np.flatnonzero(with_partner(sizes, sketches, similarity)):
+                    tasks.append(rows[i][0])
+                    reps.append(rows[i][1])
+            if len(tasks) > 10_000:
+                yield _long_batch([tasks, reps], ["task", "rep"])
+                tasks, reps = [], []
+        yield _long_batch([tasks, reps], ["task", "rep"])
 
-        def links() -> pa.RecordBatch:
-            pairs = link_sets(sets, [sketch(s, odd, add) for s in sets], similarity) if len(sets) > 1 else []
-            ends = [[ids[i] for i, _ in pairs], [ids[j] for _, j in pairs]]
-            return pa.RecordBatch.from_arrays([pa.array(e, pa.int64()) for e in ends], names=["a", "b"])
+    return run
 
-        for batch in batches:
-            for key, id_, text in zip(*(batch.column(c) for c in ("task", "id", "text")), strict=True):
-                if key.as_py() != task:
-                    yield links()
-                    task, ids, sets = key.as_py(), [], []
-                found = shingle_hashes(folded_words(text.as_py()), shingle_words, hashes)
-                if len(found):
-                    ids.append(id_.as_py())
-                    sets.append(found)
-        yield links()
+
+def with_partner(sizes: np.ndarray, sketches: np.ndarray, similarity: float) -> np.ndarray:
+    """Which sets may reach ``similarity`` with another one, judged by their sizes and registers."""
+    found = np.zeros((len(sizes), len(sizes)), bool)
+    least = (similarity - 6 * (similarity * (1 - similarity) / sketches.shape[1]) ** 0.5) * sketches.shape[1]
+    for i in range(1, len(sizes)):
+        near = np.minimum(sizes[:i], sizes[i]) >= similarity * np.maximum(sizes[:i], sizes[i]) - 1e-9
+        others = np.flatnonzero(near)
+        others = others[np.count_nonzero(sketches[others] == sketches[i], axis=1) >= least]
+        if len(others):
+            mine = np.broadcast_to(sketches[i], (len(others), sketches.shape[1]))
+            likely = may_reach(sketches[others], mine, sizes[others], np.full(len(others), sizes[i]), similarity)
+            found[i, others[likely]] = True
+    return found.any(axis=0) | found.any(axis=1)
+
+
+def _links(shingle_words: int, similarity: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = held(("words",), WordHashes)
+        for rows in _by_task(batches):
+            ids = [id_ for _, id_, _ in rows]
+            sets = [shingle_hashes(folded_words(text), shingle_words, hashes) for *_, text in rows]
+            pairs = link_sets(sets, similarity)
+            yield _long_batch([[ids[i] for i, _ in pairs], [ids[j] for _, j in pairs]], ["a", "b"])
 
     return run
 
 
-def link_sets(sets: list[np.ndarray], sketches: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
+def link_sets(sets: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
     """Links that join the sets exactly as all pairs of at least ``similarity`` would.
 
-    A pair is skipped once links already join its two sets.
+    A pair is skipped once links already join its two sets; empty sets have no links.
     """
     sizes = np.array([len(s) for s in sets])
-    drawn = np.stack(sketches)
-    starts = np.r_[0, np.cumsum(sizes)[:-1]]
+    if len(sets) < 2 or not sizes.any():
+        return []
+    ends = np.cumsum(sizes)
+    owner = np.repeat(np.arange(len(sets)), sizes)
     values, codes = np.unique(np.concatenate(sets), return_inverse=True)
-    present = np.zeros(len(values), np.int64)
+    present = np.zeros(len(values), bool)
     group = np.arange(len(sets))
-    links = []
+    percent, links = round(100 * similarity), []
     for i in range(1, len(sets)):
-        open_ = np.flatnonzero(group[:i] != group[i])
-        near = np.minimum(sizes[open_], sizes[i]) >= similarity * np.maximum(sizes[open_], sizes[i]) - 1e-9
-        open_ = open_[near]
-        if len(open_):
-            mine = np.broadcast_to(drawn[i], (len(open_), drawn.shape[1]))
-            open_ = open_[may_reach(drawn[open_], mine, sizes[open_], np.full(len(open_), sizes[i]), similarity)]
-        if not len(open_):
+        open_ = (group[:i] != group[i]) & (sizes[:i] > 0)
+        open_ &= 100 * np.minimum(sizes[:i], sizes[i]) >= percent * np.maximum(sizes[:i], sizes[i])
+        if not open_.any():
             continue
-        own = codes[starts[i] : starts[i] + sizes[i]]
-        present[own] = 1
-        end = starts[i]
-        shared = np.add.reduceat(present[codes[:end]], starts[:i])[open_]
-        present[own] = 0
-        for j in open_[100 * shared >= round(100 * similarity) * (sizes[open_] + sizes[i] - shared)]:
+        start = ends[i] - sizes[i]
+        own = codes[start : ends[i]]
+        present[own] = True
+        shared = np.bincount(owner[:start][present[codes[:start]]], minlength=i)
+        present[own] = False
+        for j in np.flatnonzero(open_ & (100 * shared >= percent * (sizes[:i] + sizes[i] - shared))):
             if group[j] != group[i]:
                 links.append((int(j), i))
                 group[group == group[i]] = group[j]

@@ -13,22 +13,23 @@ import numpy as np
 BASE = 1.15
 RATE = 20.0
 TOP = 255
-_TILE = 1024
+_TILE = 512
 
 
 def multipliers(registers: int, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
-    draws = np.random.default_rng(seed).integers(0, 2**63, (2, registers), dtype=np.uint64)
-    return draws[0] * np.uint64(2) + np.uint64(1), draws[1] * np.uint64(2)
+    draws = np.random.default_rng(seed).integers(0, 2**32, (2, registers), dtype=np.uint32)
+    return draws[0] | np.uint32(1), draws[1]
 
 
 def sketch(elements: np.ndarray, odd: np.ndarray, add: np.ndarray) -> np.ndarray:
     """Registers (uint8) of a non-empty set of well-mixed 64-bit hashes."""
-    least = np.full(len(odd), np.iinfo(np.uint64).max, np.uint64)
-    for start in range(0, len(elements), _TILE):
-        tile = odd[:, None] * elements[None, start : start + _TILE]
+    least = np.full(len(odd), np.iinfo(np.uint32).max, np.uint32)
+    high = (elements >> np.uint64(32)).astype(np.uint32)
+    for start in range(0, len(high), _TILE):
+        tile = odd[:, None] * high[None, start : start + _TILE]
         tile += add[:, None]
         np.minimum(least, tile.min(axis=1), out=least)
-    uniform = (least.astype(np.float64) + 1.0) / 2.0**64
+    uniform = (least.astype(np.float64) + 0.5) / 2.0**32
     minimum = -np.log1p(-np.minimum(uniform, 1 - 2.0**-53)) / RATE
     return np.clip(np.floor(1 - np.log(minimum) / np.log(BASE)), 0, TOP).astype(np.uint8)
 
@@ -47,8 +48,8 @@ def may_reach(
     ``similarity`` with the best one anywhere; a pair goes only when it is worse
     by more than ``nats`` (over five standard errors), or when the set sizes rule it out.
     """
-    up = (left > right).sum(axis=1)[:, None]
-    down = (left < right).sum(axis=1)[:, None]
+    up = np.count_nonzero(left > right, axis=1)[:, None]
+    down = np.count_nonzero(left < right, axis=1)[:, None]
     same = left.shape[1] - up - down
     total = (left_size + right_size).astype(np.float64)
     u, v = left_size / total, right_size / total

@@ -62,18 +62,22 @@ def archive_records(pages: DataFrame, id_col: str, uri_col: str, payload_col: st
     )
 
 
-def write_archives(records: DataFrame) -> tuple[str, DataFrame]:
+def write_archives(
+    records: DataFrame, chunk_bytes: int = CHUNK_BYTES, segment_bytes: int = SEGMENT_BYTES
+) -> tuple[str, DataFrame]:
     """Write WARC 1.1 files, one gzip member per record, and return their folder and segment table.
 
-    Payloads move as chunks of at most 1 MB, so a writer never holds a
+    Payloads move as chunks of at most ``chunk_bytes``, so a writer never holds a
     whole record.  Each task writes one file under a name of its own attempt; only files of
-    finished tasks appear in the segment table, whose rows can be read independently.
+    finished tasks appear in the segment table, whose rows cover at least ``segment_bytes``
+    each and can be read independently.
     """
     folder = new_file_folder(records.sparkSession, "warc")
-    return folder, keep(records.mapInArrow(_chunks, CHUNKS).mapInArrow(_write(folder), SEGMENTS), "warc-segments")
+    written = records.mapInArrow(_chunks(chunk_bytes), CHUNKS).mapInArrow(_write(folder, segment_bytes), SEGMENTS)
+    return folder, keep(written, "warc-segments")
 
 
-def read_archives(folder: str, segments: DataFrame) -> DataFrame:
+def read_archives(folder: str, segments: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The chunk table of written archives.
 
     Columns: ``record_id, chunk, last, record_type, refers_to, uri, payload_bytes, digest, data``.
@@ -81,7 +85,7 @@ def read_archives(folder: str, segments: DataFrame) -> DataFrame:
     reading; the last one is checked against the record's header and ``payload_bytes`` is then the
     payload's length.  A revisit has one chunk without data and the length and digest its headers state.
     """
-    return segments.repartition(max(1, segments.count()), "file", "place").mapInArrow(_read(folder), CHUNKS)
+    return segments.repartition(max(1, segments.count()), "file", "place").mapInArrow(_read(folder, chunk_bytes), CHUNKS)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -102,10 +106,10 @@ def _grouped(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
     yield _batch(group)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chunks(chunk_bytes: int):
     """Chunk rows of records; each carries the whole payload's length and digest, which headers need first."""
 
-    def rows() -> Iterator[tuple]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for id_, uri, payload, length, digest, refers_to in zip(*batch.columns, strict=True):
                 about = (uri.as_py(), length.as_py(), digest.as_py())
@@ -113,12 +117,12 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     yield (id_.as_py(), 0, True, "revisit", refers_to.as_py(), *about, None)
                     continue
                 view = memoryview(payload.as_buffer())
-                starts = range(0, max(1, len(view)), CHUNK_BYTES)
+                starts = range(0, max(1, len(view)), chunk_bytes)
                 for k, start in enumerate(starts):
-                    data = bytes(view[start : start + CHUNK_BYTES])
+                    data = bytes(view[start : start + chunk_bytes])
                     yield (id_.as_py(), k, k == len(starts) - 1, "response", None, *about, data)
 
-    return _grouped(rows())
+    return lambda batches: _grouped(rows(batches))
 
 
 def _urn(record_id: int | None) -> str:
@@ -149,7 +153,7 @@ def record_head(record_type: str, record_id: int | None, refers_to: int | None,
     return "\r\n".join([*lines, "", ""]).encode() + http
 
 
-def _write(folder: str):
+def _write(folder: str, segment_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, path = open_folder(folder)
         name = f"part-{uuid.uuid4().hex}.warc.gz"
@@ -167,7 +171,7 @@ def _write(folder: str):
                     if last.as_py():
                         out.write(member.compress(b"\r\n\r\n") + member.flush())
                         records += 1
-                        if out.tell() - start >= SEGMENT_BYTES:
+                        if out.tell() - start >= segment_bytes:
                             segments.append((name, start, out.tell() - start, records))
                             start, records = out.tell(), 0
             if records:
@@ -183,20 +187,20 @@ def _write(folder: str):
 class _Members:
     """Reads the gzip members of a file segment as bounded pieces of plain bytes."""
 
-    def __init__(self, source, length: int):
+    def __init__(self, source, length: int, chunk_bytes: int):
         self.source, self.left, self.raw, self.plain = source, length, b"", b""
-        self.member = zlib.decompressobj(wbits=31)
+        self.member, self.chunk_bytes = zlib.decompressobj(wbits=31), chunk_bytes
 
     def more(self) -> bool:
         """Decompress some more; false at the end of the current member."""
         if self.member.eof:
             return False
         if not self.raw:
-            self.raw = self.source.read(min(self.left, CHUNK_BYTES))
+            self.raw = self.source.read(min(self.left, self.chunk_bytes))
             self.left -= len(self.raw)
             if not self.raw:
                 raise ValueError("a WARC record is cut off")
-        self.plain += self.member.decompress(self.raw, CHUNK_BYTES)
+        self.plain += self.member.decompress(self.raw, self.chunk_bytes)
         self.raw = self.member.unused_data if self.member.eof else self.member.unconsumed_tail
         return True
 
@@ -223,14 +227,14 @@ def _fields(head: bytes) -> dict[str, str]:
     return dict(line.split(": ", 1) for line in head.decode("utf-8").split("\r\n")[1:] if ": " in line)
 
 
-def _read(folder: str):
+def _read(folder: str, chunk_bytes: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         file_system, path = open_folder(folder)
         for batch in batches:
             for segment in batch.to_pylist():
                 with file_system.open_input_file(f"{path}/{segment['file']}") as source:
                     source.seek(segment["place"])
-                    members = _Members(source, segment["bytes"])
+                    members = _Members(source, segment["bytes"], chunk_bytes)
                     for _ in range(segment["records"]):
                         yield from _record(members)
                         members.next()
@@ -250,7 +254,7 @@ def _record(members: _Members) -> Iterator[tuple]:
     else:
         digest, chunk, length = hashlib.sha1(), 0, 0
         while chunk == 0 or left:
-            data = members.take(min(left, CHUNK_BYTES))
+            data = members.take(min(left, members.chunk_bytes))
             if left and not data:
                 raise ValueError(f"the payload of record {id_} is cut off")
             digest.update(data)
