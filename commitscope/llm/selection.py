@@ -11,6 +11,8 @@ from commitscope.llm.near_dedup import near_duplicates
 from commitscope.llm.storage import keep
 from commitscope.llm.toxicity import SeverityModel, severity_of
 
+SLOTS = 1 << 20
+
 
 def clean_documents(documents: DataFrame, model: SeverityModel, text_col: str = "text", toxic_from: float = 0.5) -> DataFrame:
     """Rows whose expected severity is below ``toxic_from``; texts without known features stay."""
@@ -44,5 +46,14 @@ def mixed_documents(
 
 
 def _without(documents: DataFrame, decisions: DataFrame, id_col: str) -> DataFrame:
+    """Rows whose id is not among those dropped.
+
+    Most rows are settled where they are read: their ids fall outside the at most ``SLOTS`` hash
+    slots of the dropped ids.  Only the others are shuffled with their texts for the exact look-up.
+    """
     dropped = decisions.where("not kept").select(id_col).distinct()
-    return documents.join(dropped, id_col, "left_anti").select(*documents.columns)
+    slot = F.pmod(F.xxhash64(F.col(id_col)), F.lit(SLOTS))
+    slots = F.broadcast(dropped.select(slot.alias("_slot")).distinct())
+    settled = documents.join(slots, slot == F.col("_slot"), "left_anti")
+    doubtful = documents.join(slots, slot == F.col("_slot"), "left_semi")
+    return settled.union(doubtful.join(dropped, id_col, "left_anti").select(*documents.columns))
