@@ -1,8 +1,11 @@
 """Sinks: report tables, replace-on-rerun writes and keyed merges.
 
-Tables are kept as numbered versions ``<root>/v=000001``, ``v=000002`` ...;
-a version is complete once Spark has written its ``_SUCCESS`` marker, and
-readers always take the latest complete version (:func:`read_current`).
+Tables are kept as numbered versions ``<root>/_versions/v=000001``, ``v=000002`` ...;
+a version is complete once Spark has written its ``_SUCCESS`` marker.  The
+session's catalog gives the current version the table's name (the last part of
+``root``), so ``spark.table(name)`` shows one run's rows; sessions without a
+lasting catalog use :func:`read_current`.  Spark skips folders that start with
+an underscore, so reading ``root`` itself fails instead of mixing versions.
 
 * :func:`replace_table` publishes a new version: the table is replaced for
   every reader at once, and a run stopped half-way leaves an unmarked folder
@@ -18,12 +21,14 @@ retention policy removes them.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+VERSION_FOLDER = "_versions"
 VERSION_PREFIX = "v="
 
 
@@ -52,7 +57,7 @@ def _fs(spark: SparkSession, path: str):
 
 def _versions(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
     """``(number, complete)`` of every version folder under ``root``."""
-    fs, p = _fs(spark, root)
+    fs, p = _fs(spark, f"{root.rstrip('/')}/{VERSION_FOLDER}")
     if not fs.exists(p):
         return []
     out = []
@@ -77,7 +82,7 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
 
 
 def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/{VERSION_PREFIX}{version:06d}"
+    return f"{root.rstrip('/')}/{VERSION_FOLDER}/{VERSION_PREFIX}{version:06d}"
 
 
 def current_path(spark: SparkSession, root: str) -> str | None:
@@ -117,9 +122,32 @@ def publish_version(spark: SparkSession, df: DataFrame, root: str) -> str:
     """Write ``df`` as the next version of the table at ``root`` and return its path."""
     path = next_version_path(spark, root)
     df.write.mode("errorifexists").parquet(path)
+    name_current(spark, root, path)
     return path
 
 
+def name_current(spark: SparkSession, root: str, path: str) -> None:
+    """Let the catalog's table named like ``root`` show the version at ``path``.
+
+    A table or view of that name that does not show a version of ``root`` is left as it is.
+    The catalog entry is external, so replacing it touches no data.  A folder name that is no
+    valid table name gets no entry.
+    """
+    name = root.rstrip("/").rsplit("/", 1)[-1]
+    if not re.fullmatch(r"[A-Za-z0-9_]+", name):
+        return
+    if spark.catalog.tableExists(name):
+        about = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        if f"{root.rstrip('/').split(':', 1)[-1].lstrip('/')}/{VERSION_FOLDER}/" not in (about.get("Location") or ""):
+            return
+        if spark.table(name).schema == spark.read.parquet(path).schema:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+            return
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
+
+
 def merge_by_key(
     spark: SparkSession, incoming: DataFrame, root: str, keys: Sequence[str], schema: StructType | None = None
 ) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -47,22 +46,69 @@ def test_scan_takes_one_date_only_pair_per_line(lines):
     ]
 
 
-def test_scan_matches_the_lazy_expression(spark, sf001):
-    """The Spark scan equals Python's ``re`` with the monthly report's lazy pattern, line by line."""
-    lazy = re.compile(r"INSERT INTO `commit_log`.*?\((\d+),.*?,.*?,.*?,.*?,'(\d{4}-\d{2}-\d{2})'")
+def _first_date_only_pair(text: str) -> tuple[str, str] | None:
+    """The scan by its rule: the first number that opens a tuple and has a comma after it is the id; the first
+    date-only literal that at least four more commas precede is the date."""
+    digits = "0123456789"
+    start = text.find("INSERT INTO `commit_log`")
+    at = text.find("(", start) if start >= 0 else -1
+    while at >= 0:
+        end = at + 1
+        while end < len(text) and text[end] in digits:
+            end += 1
+        if end > at + 1 and text[end : end + 1] == ",":
+            break
+        at = text.find("(", at + 1)
+    if at < 0:
+        return None
+    comma = end
+    for _ in range(4):
+        comma = text.find(",", comma + 1)
+        if comma < 0:
+            return None
+    while comma >= 0:
+        literal = text[comma + 1 : comma + 13]
+        shape = "".join("0" if c in digits else c for c in literal)
+        if shape == "'0000-00-00'":
+            return text[at + 1 : end], literal[1:-1]
+        comma = text.find(",", comma + 1)
+    return None
+
+
+def test_scan_follows_its_rule_line_by_line(spark, sf001):
     source = runs._dump_lines(spark, sf001)
     expected = []
     for r in source.collect():
-        m = lazy.search(r.text)
-        if m and m.group(1).isascii():
+        if found := _first_date_only_pair(r.text):
             try:
-                day = dt.date.fromisoformat(m.group(2))
+                day = dt.date.fromisoformat(found[1])
             except ValueError:
                 day = None
-            expected.append((r.dump_file, r.line_no, m.group(1), day))
-    got = [tuple(r) for r in dump.scan_dump_commit_dates(source).collect()]
-    ok, why = same_rows(got, expected)
-    assert ok, why
+            expected.append((r.dump_file, r.line_no, found[0], day))
+    ok, why = same_rows([tuple(r) for r in dump.scan_dump_commit_dates(source).collect()], expected)
+    assert ok and expected, why
+
+
+def test_odd_tuples_are_quarantined_not_lost(spark):
+    """Made-up lines with an empty field, a cut-off tuple, bare parentheses and a fraction of a second."""
+    texts = [
+        "(1,10,,1,'bug','a','2023-01-05',1,2,3);",
+        "(2,10,1,'bug','a','2023-01-05 01:02:03.25',1,2,3),(3,10,1,'bug','cut",
+        "(4,10,1,'bug',f(x),'2023-01-05',1,2,3);",
+        "(5,10,1,'bug','','2023-01-05',1,2,);",
+    ]
+    rows = [("f", i, dump.insert_prefix("commit_log") + " " + t) for i, t in enumerate(texts, 1)]
+    tuples = dump.parse_dump_tuples(spark.createDataFrame(rows, "dump_file string, line_no bigint, text string"))
+    good = {r.id: r for r in dump.typed_dump_rows(tuples).collect()}
+    assert set(good) == {2, 5} and good[2].date == dt.datetime(2023, 1, 5, 1, 2, 3, 250_000)
+    assert good[5].msg == "" and good[5].number_of_modified_line is None
+    bad = sorted((r.line_no, r.tuple_text, r.reason) for r in dump.malformed_dump_tuples(tuples).collect())
+    assert bad == [
+        (1, "1,10,,1,'bug','a','2023-01-05',1,2,3", "expected 9 fields, found 10"),
+        (2, "(3,10,1,'bug','cut", "not a complete tuple"),
+        (3, "(4,10,1,'bug',f,'2023-01-05',1,2,3)", "not a complete tuple"),
+        (3, "x", "expected 9 fields, found 1"),
+    ]
 
 
 def test_parse_reads_every_well_formed_tuple(lines):
@@ -115,7 +161,7 @@ def _python_tuples(body: str) -> list[list[str]]:
             else:
                 cur += ch
                 i += 1
-        out.append([f for f in fields if f != ""] if not (len(fields) == 1 and fields[0] == "") else [])
+        out.append(fields)
     return out
 
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from commitscope import runs
 from commitscope.plans import charts, jobs, learning, metrics
 from commitscope.schemas import COMMIT_LOG, GIT_COMMIT, MissingColumnsError
 from commitscope.sources import jdbc
-from commitscope.sources.sinks import read_current
+from commitscope.sources.sinks import read_current, replace_table
 from commitscope.sources.tables import table_location
 from tests.compare import duckdb_rows, same_rows
 
@@ -142,3 +143,15 @@ def test_merge_model_quality(spark, sf001, scratch):
     assert scores.where("merge_probability < 0 OR merge_probability > 1 OR merge_probability IS NULL").count() == 0
     metric = learning.held_out_metric(spark, f"{scratch}/models/merge").first()
     assert metric.metric == "held_out_roc_auc" and metric.value >= 0.75
+
+
+def test_a_rerun_replaces_the_named_table(spark, scratch):
+    root = f"{scratch}/tables/rerun_report"
+    for n in (3, 2):
+        replace_table(spark.range(n), root)
+        assert spark.table("rerun_report").columns == ["id"] and spark.table("rerun_report").count() == n
+        assert read_current(spark, root).count() == n
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(root)
+    replace_table(spark.range(4).selectExpr("id", "id AS other"), root)
+    assert spark.table("rerun_report").columns == ["id", "other"]
