@@ -197,13 +197,15 @@ def dump_commit_log_ingest(spark: SparkSession, lines: DataFrame, out_root: str,
     per_file = lines.groupBy("dump_file").agg(F.count_if(F.col("text").startswith(prefix)).alias("insert_lines"))
     loaded = rows.groupBy("dump_file").agg(F.count(F.lit(1)).alias("rows_loaded"))
     quarantined = bad.groupBy("dump_file").agg(F.count(F.lit(1)).alias("rows_quarantined"))
-    out = per_file.join(loaded, "dump_file", "left").join(quarantined, "dump_file", "left").fillna(
-        0, subset=["rows_loaded", "rows_quarantined"]
-    )
+    counted = tuples.groupBy("dump_file").agg(F.count(F.lit(1)).alias("tuples"))
+    out = per_file
+    for part in (counted, loaded, quarantined):
+        out = out.join(part, "dump_file", "left")
+    out = out.fillna(0, subset=["tuples", "rows_loaded", "rows_quarantined"])
     return out.select(
         "dump_file",
         "insert_lines",
-        (F.col("rows_loaded") + F.col("rows_quarantined")).alias("tuples"),
+        "tuples",
         "rows_loaded",
         "rows_quarantined",
     )

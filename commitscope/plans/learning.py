@@ -2,7 +2,7 @@
 
 Both models follow the same protocol: rows whose id is divisible by 5 are
 held out of training, the fitted pipeline is saved in a new version folder
-under ``model_dir`` (``v=000001/model`` ...), and the held-out score
+under ``model_dir`` (``_versions/v=000001/model`` ...), and the held-out score
 (accuracy, or ROC AUC) is written next to it as a one-row metrics table.  A
 version counts once its marker is written, after both parts.  Training and scoring are distributed Spark ML jobs;
 features are built with DataFrame aggregates.

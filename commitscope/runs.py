@@ -182,6 +182,14 @@ def repository_scorecard_slice(spark: SparkSession, source_dir: str, name: str =
     return metrics.contributor_scorecard(repos, commits, _t(spark, source_dir, "git_author"))
 
 
+def repository_scorecard_slice_by_id(spark: SparkSession, source_dir: str, repository_id: int = 1) -> DataFrame:
+    """Scorecard rows of one repository id, apart from other repositories of the same name."""
+    repos = _t(spark, source_dir, "repository").where(F.col("id") == repository_id)
+    commits = _t(spark, source_dir, "git_commit").where(F.col("repository_id") == repository_id)
+    scorecard = metrics.contributor_scorecard(repos, commits, _t(spark, source_dir, "git_author"))
+    return scorecard.select(F.lit(repository_id).cast("bigint").alias("repository_id"), "*")
+
+
 # --- filters and data quality ----------------------------------------------------------------
 
 
