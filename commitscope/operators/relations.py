@@ -95,9 +95,13 @@ def keep_matching(df: DataFrame, key: str, other: DataFrame, other_key: str) ->
 
 
 def drop_matching(df: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFrame:
-    """Rows of ``df`` whose ``key`` is NULL or equals no ``other_key``."""
+    """Rows of ``df`` whose ``key`` is NULL or equals no ``other_key``.
+
+    Rows with a NULL key pass around the join, which would send them all to one task.
+    """
     keys = known_keys(other, other_key, "__key")
-    return df.join(keys, df[key] == keys["__key"], "left_anti")
+    keyed = df.where(F.col(key).isNotNull())
+    return keyed.join(keys, keyed[key] == keys["__key"], "left_anti").unionByName(df.where(F.col(key).isNull()))
 
 
 def flag_matching(df: DataFrame, key: str, other: DataFrame, other_key: str, flag: str) -> DataFrame:

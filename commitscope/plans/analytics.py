@@ -352,24 +352,30 @@ def top_contributors_per_repository(commits: DataFrame, n: int = 3) -> DataFrame
     )
 
 
+def hashes_in_several_repositories(commits: DataFrame) -> DataFrame:
+    """Commit hashes found in two or more repositories, with the smallest repository id.
+
+    The smallest and largest repository of a hash differ exactly when it has several, so the
+    search keeps two numbers a hash however many repositories hold it.
+    """
+    per_sha = (
+        commits.where(F.col("repository_id").isNotNull())
+        .groupBy("sha")
+        .agg(F.min("repository_id").alias("first_repository_id"), F.max("repository_id").alias("__last"))
+    )
+    return per_sha.where(F.col("first_repository_id") < F.col("__last")).drop("__last")
+
+
 def fork_shared_commits(commits: DataFrame) -> DataFrame:
     """Commit hashes present in two or more repositories, a sign of forks.
 
-    One aggregation per hash collects its repositories and commit ids; both
-    sets are bounded by the forks of one commit, and a single shuffle
-    replaces the row expansion that two exact distinct counts would need.
-    ``commit_ids`` counts the distinct ids of all rows with the hash.
+    Repositories and commit ids are counted exactly, and only for the hashes found in several
+    repositories.  ``commit_ids`` counts the distinct ids of all rows with the hash.
     """
-    per_sha = commits.groupBy("sha").agg(
-        F.collect_set("repository_id").alias("__repos"),
-        F.collect_set("id").alias("__ids"),
-    )
-    return per_sha.where(F.size("__repos") >= 2).select(
-        "sha",
-        F.size("__repos").cast("bigint").alias("repositories"),
-        F.size("__ids").cast("bigint").alias("commit_ids"),
-        F.array_min("__repos").alias("first_repository_id"),
-    )
+    shared = commits.select("sha", "repository_id", "id").join(hashes_in_several_repositories(commits), "sha")
+    return shared.groupBy("sha", "first_repository_id").agg(
+        F.count_distinct("repository_id").alias("repositories"), F.count_distinct("id").alias("commit_ids")
+    ).select("sha", "repositories", "commit_ids", "first_repository_id")
 
 
 # --- per author --------------------------------------------------------------------
@@ -406,13 +412,16 @@ def author_first_last_commit(commits: DataFrame) -> DataFrame:
 def author_cross_repository_profile(authors: DataFrame, commits: DataFrame, repos: DataFrame) -> DataFrame:
     """Per author row: commits, known repositories, orphan commits, first and last commit."""
     c = distinct_commits(commits.where(F.col("author_id").isNotNull()), "author_id", "repository_id", "date")
-    flagged = flag_matching(c, "repository_id", repos, "id", "__known")
+    per_pair = c.groupBy("author_id", "repository_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("date").alias("first"), F.max("date").alias("last")
+    )
+    flagged = flag_matching(per_pair, "repository_id", repos, "id", "__known")
     per_author = flagged.groupBy("author_id").agg(
-        F.count(F.lit(1)).alias("commits"),
-        F.count_distinct(F.when(F.col("__known"), F.col("repository_id"))).alias("repositories"),
-        F.count_if(~F.col("__known")).alias("orphan_commits"),
-        F.min("date").alias("first_commit"),
-        F.max("date").alias("last_commit"),
+        F.sum("n").alias("commits"),
+        F.count_if("__known").alias("repositories"),
+        F.sum(F.when(~F.col("__known"), F.col("n"))).alias("orphan_commits"),
+        F.min("first").alias("first_commit"),
+        F.max("last").alias("last_commit"),
     )
     joined = authors.join(per_author, authors["id"] == per_author["author_id"], "left")
     return joined.select(
@@ -456,42 +465,40 @@ def author_longest_inactivity_gap(commits: DataFrame) -> DataFrame:
 def coding_sessions(commits: DataFrame, gap_hours: int = 2) -> DataFrame:
     """Per author: working sessions, runs of commits with no gap over ``gap_hours``.
 
-    Commits sharing an author and an instant are first collapsed into one
-    row (with their count and repositories) by a map-side-combined
-    aggregate, so even a bot that stamps millions of commits with one time
-    becomes one row.  Sessions are then found per (author, day) with a lag
-    window over at most one row per distinct time of that day, and stitched
-    across midnight on a table with one row per (author, day): a day's first
-    local session continues the previous day's last one when the gap is
-    short enough, and a forward fill finds where each chain began.  No task
-    ever orders all commits of one author.
+    Commits sharing an author, an instant and a repository are first collapsed into one row by a
+    map-side-combined aggregate, so a bot that stamps millions of commits with one time becomes
+    one row a repository.  Sessions are then found per (author, day) with a lag window, and
+    stitched across midnight on a table with one row per (author, day): a day's first local
+    session continues the previous day's last one when the gap is short enough, and a forward
+    fill finds where each chain began.  No task orders all commits of one author, and
+    repositories stay rows until they are counted, however long a session lasts.
     """
     gap = F.expr(f"INTERVAL {int(gap_hours)} HOURS")
     c = distinct_commits(
         commits.where(F.col("author_id").isNotNull() & F.col("date").isNotNull()), "author_id", "date", "repository_id"
     )
-    instants = c.groupBy("author_id", "date").agg(
-        F.count(F.lit(1)).alias("n"), F.collect_set("repository_id").alias("repos")
-    ).withColumn("day", commit_day("date"))
+    instants = (
+        c.groupBy("author_id", "date", "repository_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("day", commit_day("date"))
+    )
     w_local = Window.partitionBy("author_id", "day").orderBy("date")
+    so_far = w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev = F.lag("date").over(w_local)
-    starts = instants.withColumn("__new", F.when(prev.isNull() | (F.col("date") > prev + gap), 1).otherwise(0))
-    local = starts.withColumn(
-        "local_no", F.sum("__new").over(w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    starts = instants.withColumn("__start", F.when(prev.isNull() | (F.col("date") > prev + gap), F.col("date")))
+    local = starts.select(
+        "*", F.count("__start").over(so_far).alias("local_no"), F.max("__start").over(so_far).alias("first")
     )
     sessions = materialize(
-        local.groupBy("author_id", "day", "local_no").agg(
-            F.min("date").alias("first"),
-            F.max("date").alias("last"),
-            F.sum("n").alias("commits"),
-            F.array_distinct(F.flatten(F.collect_list("repos"))).alias("repos"),
+        local.groupBy("author_id", "day", "local_no", "first", "repository_id").agg(
+            F.max("date").alias("last"), F.sum("n").alias("commits")
         )
     )
     per_day = sessions.groupBy("author_id", "day").agg(
         F.max("local_no").alias("k"),
         F.min("first").alias("day_first"),
         F.max("last").alias("day_last"),
-        F.max_by("first", "local_no").alias("last_session_first"),
+        F.max("first").alias("last_session_first"),
     )
     w_day = Window.partitionBy("author_id").orderBy("day")
     prev_last = F.lag("day_last").over(w_day)
@@ -508,8 +515,8 @@ def coding_sessions(commits: DataFrame, gap_hours: int = 2) -> DataFrame:
     return keyed.groupBy("author_id", "session_start").agg(
         F.max("last").alias("session_end"),
         F.sum("commits").alias("commits"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("repos")))).cast("bigint").alias("repositories"),
-    ).select("author_id", "session_start", "session_end", "commits", "repositories")
+        F.count_distinct("repository_id").alias("repositories"),
+    )
 
 
 def new_contributors_per_month(commits: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from commitscope.operators.graph import bipartite_components, bipartite_pagerank
 from commitscope.operators.relations import distinct_commits
+from commitscope.plans.analytics import hashes_in_several_repositories
 
 
 def _with_component_size(labels: DataFrame, node: str, label: str, size: str) -> DataFrame:
@@ -38,18 +39,12 @@ def fork_families(commits: DataFrame) -> DataFrame:
     """Repositories connected, directly or through a chain, by sharing a commit hash.
 
     Only hashes present in two or more repositories can link anything, so
-    the edge table keeps just those before the iteration starts; it is built
-    in one aggregation (the repositories of a hash are few: its forks).  Returns
+    the edge table keeps just those before the iteration starts.  Returns
     the repositories linked to at least one other, with the smallest
     repository id of the family and its size.
     """
-    per_sha = (
-        commits.where(F.col("repository_id").isNotNull())
-        .groupBy("sha")
-        .agg(F.collect_set("repository_id").alias("__repos"))
-        .where(F.size("__repos") >= 2)
-    )
-    edges = per_sha.select("sha", F.explode("__repos").alias("repository_id"))
+    pairs = commits.where(F.col("repository_id").isNotNull()).select("sha", "repository_id")
+    edges = pairs.join(hashes_in_several_repositories(commits), "sha", "left_semi").distinct()
     labels = bipartite_components(edges, "sha", "repository_id").withColumnRenamed("component", "family_id")
     return _with_component_size(labels, "repository_id", "family_id", "family_size")
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from commitscope import runs
+from commitscope.plans import analytics
 from tests.compare import duckdb_rows, same_rows
 
 FOLDERS = ["sf0.01", "odd"]
@@ -78,3 +79,17 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, data_root, name):
 
     ok, why = same_rows(run("UTC"), run("Pacific/Chatham"))
     assert ok, why
+
+
+def test_a_session_of_months_counts_every_repository(spark):
+    """One author commits every hour for 100 days, each time to a repository of its own."""
+    hours = 2400
+    commits = spark.range(hours).select(
+        "id",
+        F.lit(7).cast("bigint").alias("author_id"),
+        F.col("id").alias("repository_id"),
+        F.expr("TIMESTAMP_NTZ '2023-01-01 00:30:00' + make_interval(0, 0, 0, 0, CAST(id AS INT))").alias("date"),
+    )
+    (session,) = analytics.coding_sessions(commits).collect()
+    assert (session.commits, session.repositories) == (hours, hours)
+    assert (session.session_end - session.session_start).total_seconds() == (hours - 1) * 3600
