@@ -13,6 +13,8 @@ an underscore, so reading ``root`` itself fails instead of mixing versions.
 * :func:`merge_by_key` upserts rows into a keyed table by reading the latest
   version and publishing the next one; without a table format that supports
   ``MERGE INTO`` on the classpath, this gives the same target on every rerun.
+* :func:`append_changes` adds the changed keys of a streaming batch and :func:`read_changes` shows
+  the latest row of each key.
 * :func:`write_report` saves a result as Parquet, CSV or JSON at a path.
 
 Nothing here deletes data: earlier versions stay until an operator's
@@ -26,10 +28,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 VERSION_FOLDER = "_versions"
 VERSION_PREFIX = "v="
+BATCH_COLUMN = "__batch_id"
 
 
 def write_report(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> str:
@@ -174,6 +177,20 @@ def merge_by_key(
     return spark.read.schema(schema).parquet(path)
 
 
-def upsert_batch(spark: SparkSession, batch: DataFrame, root: str, keys: Sequence[str]) -> None:
-    """Merge one micro-batch of keyed result rows (streaming sinks call this)."""
-    merge_by_key(spark, batch, root, keys, batch.schema)
+def append_changes(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Add the changed rows of one micro-batch to the change table at ``root``.
+
+    Only changed keys are written.  A batch that is replayed after a stop adds the same rows
+    again, which :func:`read_changes` reads as one.
+    """
+    batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(root)
+
+
+def read_changes(spark: SparkSession, root: str, keys: Sequence[str], schema: StructType) -> DataFrame:
+    """The latest row per key of a change table; empty before the first batch."""
+    fs, path = _fs(spark, root)
+    if not fs.exists(path):
+        return spark.createDataFrame([], schema)
+    changes = spark.read.schema(StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])).parquet(root)
+    latest = [F.max_by(c, BATCH_COLUMN).alias(c) for c in schema.fieldNames() if c not in keys]
+    return changes.groupBy(*keys).agg(*latest).select(*schema.fieldNames())
