@@ -1,12 +1,13 @@
 """Run one named query and write its result as a report.
 
     python -m commitscope QUERY SOURCE_DIR OUTPUT [--format parquet|csv|json] [--mode MODE]
+    python -m commitscope top_authors SOURCE_DIR OUTPUT --set n=25
     python -m commitscope --list
     spark-submit --py-files commitscope.zip commitscope/__main__.py QUERY SOURCE_DIR OUTPUT
 
 ``SOURCE_DIR`` holds one Parquet dataset per source table; ``OUTPUT`` is
 where the report is written (an existing path is an error unless ``--mode``
-says otherwise).
+says otherwise).  ``--set NAME=VALUE`` passes a parameter of the query and may repeat.
 """
 
 from __future__ import annotations
@@ -31,6 +32,18 @@ def query_names() -> list[str]:
     return sorted(out)
 
 
+def query_parameters(query: str, settings: list[str]) -> dict[str, object]:
+    """``NAME=VALUE`` texts as arguments of ``query``, in the types of its defaults."""
+    known = {n: p.default for n, p in inspect.signature(getattr(runs, query)).parameters.items() if p.default is not p.empty}
+    out = {}
+    for setting in settings:
+        name, _, value = setting.partition("=")
+        if name not in known:
+            raise ValueError(f"{query} has no parameter {name!r}; it takes {sorted(known) or 'none'}")
+        out[name] = type(known[name])(value)
+    return out
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="commitscope", description="Run a named commitscope query.")
     parser.add_argument("query", nargs="?")
@@ -38,6 +51,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", nargs="?")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite", "append", "ignore"])
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query")
     parser.add_argument("--list", action="store_true", help="print the query names and exit")
     args = parser.parse_args(argv)
     names = query_names()
@@ -48,10 +62,14 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("QUERY, SOURCE_DIR and OUTPUT are required")
     if args.query not in names:
         parser.error(f"unknown query {args.query!r}; use --list")
+    try:
+        parameters = query_parameters(args.query, args.set)
+    except ValueError as error:
+        parser.error(str(error))
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"commitscope-{args.query}").getOrCreate()
-    df = getattr(runs, args.query)(spark, args.source_dir)
+    df = getattr(runs, args.query)(spark, args.source_dir, **parameters)
     write_report(df, args.output, args.format, args.mode)
     return 0
 

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from commitscope.plans import charts, metrics
+from commitscope.plans import charts, metrics, rollups
 from commitscope.operators.relations import materialize
 from commitscope.schemas import COMMIT_LOG, GIT_COMMIT, SOURCE_TABLES, conform
 from commitscope.sources import dump
-from commitscope.sources.sinks import merge_by_key, replace_table
+from commitscope.sources.sinks import merge_by_key, read_current, replace_table
 
 
 def _write(spark: SparkSession, df: DataFrame, out_root: str, name: str) -> DataFrame:
@@ -209,3 +209,31 @@ def dump_commit_log_ingest(spark: SparkSession, lines: DataFrame, out_root: str,
         "rows_loaded",
         "rows_quarantined",
     )
+
+
+def commit_history_backfill(
+    spark: SparkSession, lines: DataFrame, log: DataFrame, out_root: str, table: str = "commit_log"
+) -> DataFrame:
+    """Complete ``log`` with the commits that only the dump still holds, and write ``<table>_history``.
+
+    Rows of ``log`` stay as they are (``source`` is ``log``).  Ids found only in the dump take the
+    values of their last tuple (``source`` is ``dump``).  The dump's typed and quarantined tuples are
+    written as :func:`dump_commit_log_ingest` writes them.
+    """
+    dump_commit_log_ingest(spark, lines, out_root, table)
+    loaded = read_current(spark, f"{out_root.rstrip('/')}/{table}_dump_rows")
+    missing = loaded.join(log.select("id"), "id", "left_anti")
+    columns = COMMIT_LOG.fieldNames()
+    history = log.select(*columns, F.lit("log").alias("source")).unionByName(
+        dump.latest_dump_rows(missing).select(*columns, F.lit("dump").alias("source"))
+    )
+    return _write(spark, history, out_root, f"{table}_history")
+
+
+# --- people ---------------------------------------------------------------------------------------
+
+
+def contributor_identity_merge(spark: SparkSession, authors: DataFrame, commits: DataFrame, out_root: str) -> DataFrame:
+    """Write ``author_persons``, the person of every author id, and return each person's totals."""
+    persons = _write(spark, rollups.author_persons(authors), out_root, "author_persons")
+    return rollups.contributor_identity_merge(persons, commits)

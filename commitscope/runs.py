@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitscope.plans import analytics, charts, corrected, graphs, jobs, learning, metrics
+from commitscope.operators.relations import materialize
+from commitscope.plans import analytics, charts, corrected, graphs, jobs, learning, metrics, rollups
 from commitscope.session import new_run_dir, table_dir
 from commitscope.sources import dump, jdbc
 from commitscope.sources.tables import read_table, table_location
@@ -29,8 +30,8 @@ def commits_by_author(spark: SparkSession, source_dir: str) -> DataFrame:
     return metrics.commits_by_author(_t(spark, source_dir, "commit_log"))
 
 
-def top_authors(spark: SparkSession, source_dir: str) -> DataFrame:
-    return metrics.top_authors(_t(spark, source_dir, "commit_log"), 10)
+def top_authors(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    return metrics.top_authors(_t(spark, source_dir, "commit_log"), n)
 
 
 def line_change_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -45,8 +46,10 @@ def author_line_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return metrics.author_line_totals(_t(spark, source_dir, "git_author"), _t(spark, source_dir, "git_commit"))
 
 
-def daily_fix_feature_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return metrics.daily_fix_feature_trend(_t(spark, source_dir, "commit_log"))
+def daily_fix_feature_trend(
+    spark: SparkSession, source_dir: str, start: str = metrics.DEFAULT_START, end: str = metrics.DEFAULT_END
+) -> DataFrame:
+    return metrics.daily_fix_feature_trend(_t(spark, source_dir, "commit_log"), start, end)
 
 
 def contributor_pull_requests(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -57,8 +60,11 @@ def contributor_pull_requests(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
-def repository_quality(spark: SparkSession, source_dir: str) -> DataFrame:
-    return metrics.repository_quality(_t(spark, source_dir, "commit_log"), _t(spark, source_dir, "repository_contributor"))
+def repository_quality(
+    spark: SparkSession, source_dir: str, start: str = metrics.DEFAULT_START, end: str = metrics.DEFAULT_END
+) -> DataFrame:
+    members = _t(spark, source_dir, "repository_contributor")
+    return metrics.repository_quality(_t(spark, source_dir, "commit_log"), members, start, end)
 
 
 def monthly_commits(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -165,8 +171,8 @@ def pull_request_series(spark: SparkSession, source_dir: str) -> DataFrame:
     return charts.pull_request_series(contributor_pull_requests(spark, source_dir))
 
 
-def top_unstable_repositories(spark: SparkSession, source_dir: str) -> DataFrame:
-    return charts.top_unstable_repositories(code_instability(spark, source_dir), 10)
+def top_unstable_repositories(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    return charts.top_unstable_repositories(code_instability(spark, source_dir), k)
 
 
 def distinct_repository_names(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -193,16 +199,18 @@ def repository_scorecard_slice_by_id(spark: SparkSession, source_dir: str, repos
 # --- filters and data quality ----------------------------------------------------------------
 
 
-def commit_log_in_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.commit_log_in_date_range(_t(spark, source_dir, "commit_log"))
+def commit_log_in_date_range(
+    spark: SparkSession, source_dir: str, start: str = metrics.DEFAULT_START, end: str = metrics.DEFAULT_END
+) -> DataFrame:
+    return analytics.commit_log_in_date_range(_t(spark, source_dir, "commit_log"), start, end)
 
 
-def messages_mentioning(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.messages_mentioning(_t(spark, source_dir, "commit_log"), "fix")
+def messages_mentioning(spark: SparkSession, source_dir: str, word: str = "fix") -> DataFrame:
+    return analytics.messages_mentioning(_t(spark, source_dir, "commit_log"), word)
 
 
-def pull_requests_with_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.pull_requests_with_status(_t(spark, source_dir, "pull_request"), "merged")
+def pull_requests_with_status(spark: SparkSession, source_dir: str, status: str = "merged") -> DataFrame:
+    return analytics.pull_requests_with_status(_t(spark, source_dir, "pull_request"), status)
 
 
 def orphan_git_commits(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -289,8 +297,8 @@ def bus_factor_per_repository(spark: SparkSession, source_dir: str) -> DataFrame
     return analytics.bus_factor_per_repository(_t(spark, source_dir, "git_commit"))
 
 
-def top_contributors_per_repository(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.top_contributors_per_repository(_t(spark, source_dir, "git_commit"), 3)
+def top_contributors_per_repository(spark: SparkSession, source_dir: str, n: int = 3) -> DataFrame:
+    return analytics.top_contributors_per_repository(_t(spark, source_dir, "git_commit"), n)
 
 
 def fork_shared_commits(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -321,6 +329,16 @@ def coding_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.coding_sessions(_t(spark, source_dir, "git_commit"))
 
 
+def commit_activity_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rollups.commit_activity_cube(_t(spark, source_dir, "git_commit"))
+
+
+def contributor_identity_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.contributor_identity_merge(
+        spark, _t(spark, source_dir, "git_author"), _t(spark, source_dir, "git_commit"), table_dir(spark)
+    )
+
+
 # --- sketches -------------------------------------------------------------------------------------
 
 
@@ -358,16 +376,16 @@ def _dump_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return _t(spark, source_dir, "dump_line").select("dump_file", "line_no", "text")
 
 
-def dump_commit_dates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dump.scan_dump_commit_dates(_dump_lines(spark, source_dir), "commit_log")
+def dump_commit_dates(spark: SparkSession, source_dir: str, table: str = "commit_log") -> DataFrame:
+    return dump.scan_dump_commit_dates(_dump_lines(spark, source_dir), table)
 
 
-def dump_commit_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dump.scan_dump_rows(_dump_lines(spark, source_dir), "commit_log")
+def dump_commit_rows(spark: SparkSession, source_dir: str, table: str = "commit_log") -> DataFrame:
+    return dump.scan_dump_rows(_dump_lines(spark, source_dir), table)
 
 
 def dump_log_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dump.dump_log_reconciliation(dump_commit_rows(spark, source_dir), _t(spark, source_dir, "commit_log"))
+    return dump.dump_log_reconciliation(materialize(dump_commit_rows(spark, source_dir)), _t(spark, source_dir, "commit_log"))
 
 
 def dump_monthly_commit_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -378,6 +396,12 @@ def dump_commit_log_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.dump_commit_log_ingest(spark, _dump_lines(spark, source_dir), table_dir(spark))
 
 
+def commit_history_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.commit_history_backfill(
+        spark, _dump_lines(spark, source_dir), _t(spark, source_dir, "commit_log"), table_dir(spark)
+    )
+
+
 # --- sources and written reports ------------------------------------------------------------------
 
 
@@ -401,13 +425,20 @@ def ad_hoc_sql_report(spark: SparkSession, source_dir: str, sql: str = AD_HOC_DE
     return jdbc.run_sql(spark, {n: _t(spark, source_dir, n) for n in names}, sql)
 
 
-def top_authors_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return jobs.top_authors_report(spark, _t(spark, source_dir, "commit_log"), table_dir(spark), 10)
+def top_authors_report(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    return jobs.top_authors_report(spark, _t(spark, source_dir, "commit_log"), table_dir(spark), n)
 
 
-def repository_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def repository_quality_report(
+    spark: SparkSession, source_dir: str, start: str = metrics.DEFAULT_START, end: str = metrics.DEFAULT_END
+) -> DataFrame:
     return jobs.repository_quality_report(
-        spark, _t(spark, source_dir, "commit_log"), _t(spark, source_dir, "repository_contributor"), table_dir(spark)
+        spark,
+        _t(spark, source_dir, "commit_log"),
+        _t(spark, source_dir, "repository_contributor"),
+        table_dir(spark),
+        start,
+        end,
     )
 
 

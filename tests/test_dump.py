@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -245,3 +246,22 @@ def test_monthly_report_counts_scanned_pairs(spark, sf001, scratch):
 
 def test_dump_columns_follow_the_declared_order():
     assert DUMP_COLUMN_ORDER[:3] == ("id", "author_id", "repository_id")
+
+
+def test_a_split_dump_file_keeps_its_line_numbers(spark, scratch):
+    """A file cut into many blocks, with empty lines and carriage returns (text made up for the test)."""
+    folder = pathlib.Path(scratch) / "split-dumps"
+    folder.mkdir()
+    texts = {name: [f"{name} {i} " + "x" * (i % 90) if i % 7 else "" for i in range(n)] for name, n in (("a", 3000), ("b", 40))}
+    (folder / "a.sql").write_bytes("\r\n".join(texts["a"]).encode())
+    (folder / "b.sql").write_bytes(("\n".join(texts["b"]) + "\n").encode())
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "4096")
+    try:
+        lines = dump.read_dump_files(spark, str(folder))
+        got = {(r.dump_file[-5], r.line_no): r.text for r in lines.collect()}
+        assert spark.read.text(str(folder)).rdd.getNumPartitions() > 10
+    finally:
+        spark.conf.set(key, before)
+    assert got == {(name, i + 1): text for name, lines in texts.items() for i, text in enumerate(lines)}

@@ -155,3 +155,22 @@ def test_a_rerun_replaces_the_named_table(spark, scratch):
         spark.read.parquet(root)
     replace_table(spark.range(4).selectExpr("id", "id AS other"), root)
     assert spark.table("rerun_report").columns == ["id", "other"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_backfill_keeps_the_log_and_adds_dump_only_commits(spark, data_root, folder):
+    source = f"{data_root}/{folder}"
+    log = runs._t(spark, source, "commit_log")
+    for _ in range(2):
+        history = runs.commit_history_backfill(spark, source)
+        kept = history.where("source = 'log'").drop("source").select(*log.columns)
+        ok, why = same_rows(rows(kept), rows(log))
+        assert ok, why
+        last = {}
+        for r in sorted(runs.dump_commit_rows(spark, source).collect(), key=lambda r: (r.dump_file, r.line_no, r.tuple_no)):
+            last[r.id] = tuple(r[c] for c in log.columns)
+        known = {r.id for r in log.select("id").collect()} | {None}
+        ok, why = same_rows(
+            rows(history.where("source = 'dump'").select(*log.columns)), [v for k, v in last.items() if k not in known]
+        )
+        assert ok, why
