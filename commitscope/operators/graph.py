@@ -56,26 +56,31 @@ class NoConvergenceError(RuntimeError):
     """An iterative algorithm did not converge in its iteration budget."""
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_iterations: int = 10_000) -> DataFrame:
+def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Connected components of a bipartite graph, labelled on the right-hand nodes.
 
     ``edges`` has columns ``left`` and ``right`` (non-NULL).  Returns
     ``(right, component)`` where ``component`` is the smallest right-hand id
-    reachable through chains of shared left-hand nodes.  Labels only ever
-    decrease; the loop stops when an iteration changes none.
+    reachable through chains of shared left-hand nodes.  Each iteration first
+    replaces every label by that label's own label, which doubles the distance a
+    label has travelled, and then takes the smallest label among neighbours.
+    Labels only ever decrease, so the loop ends; it stops when an iteration changes none.
     """
     tables = _RunTables(edges.sparkSession, "components")
     e = tables.keep(edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct())
     labels = tables.put(e.select("r").distinct().select("r", F.col("r").alias("label")))
-    for _ in range(max_iterations):
-        left_labels = e.join(labels, "r").groupBy("l").agg(F.min("label").alias("label"))
+    while True:
+        above = labels.where("label < r").select(F.col("r").alias("via"), F.col("label").alias("above"))
+        nearer = labels.join(above, F.col("label") == F.col("via"), "left").select(
+            "r", F.coalesce("above", "label").alias("label")
+        )
+        left_labels = e.join(nearer, "r").groupBy("l").agg(F.min("label").alias("label"))
         fresh = e.join(left_labels, "l").groupBy("r").agg(F.min("label").alias("label"))
         compared = fresh.join(labels.withColumnRenamed("label", "old"), "r")
         step = tables.put(compared.select("r", "label", (F.col("label") < F.col("old")).alias("changed")))
         labels = step.select("r", "label")
         if step.where("changed").limit(1).count() == 0:
             return labels.withColumnRenamed("r", right).withColumnRenamed("label", "component")
-    raise NoConvergenceError(f"components did not converge in {max_iterations} iterations")
 
 
 def bipartite_pagerank(
@@ -114,9 +119,9 @@ def bipartite_pagerank(
         .select("l", "r", (F.col("w") / F.col("wl")).alias("from_l"), (F.col("w") / F.col("wr")).alias("from_r"))
     )
     nodes = tables.keep(
-        wl.select(F.lit("left").alias("side"), F.col("l").alias("id")).unionByName(
-            wr.select(F.lit("right").alias("side"), F.col("r").alias("id"))
-        )
+        norm.select(F.lit("left").alias("side"), F.col("l").alias("id"))
+        .unionByName(norm.select(F.lit("right").alias("side"), F.col("r").alias("id")))
+        .distinct()
     )
     n = nodes.count()
     if n == 0:

@@ -1,4 +1,4 @@
-"""Relational building blocks: filters, joins, aggregates, ordering, unions.
+"""Relational building blocks: stored intermediates, joins, orders, row numbers, unions.
 
 These are thin, declarative wrappers; Catalyst chooses the physical plan.  Two
 rules hold throughout:
@@ -13,22 +13,14 @@ rules hold throughout:
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from commitscope.functions.columns import in_half_open_range, mean_half_up, message_contains, non_empty, status_is
+from commitscope.functions.columns import status_is
 from commitscope.session import new_run_dir
 
-ColumnOrName = Column | str
-
-
-def _col(c: ColumnOrName) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def materialize(df: DataFrame, purpose: str = "materialize") -> DataFrame:
     """Compute ``df`` once into a table in the shared folder and read it from there.
 
@@ -47,39 +39,6 @@ def materialize(df: DataFrame, purpose: str = "materialize") -> DataFrame:
     return spark.read.parquet(path)
 
 
-# --- projections and filters -------------------------------------------------
-
-
-def project_columns(df: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
-    """Select columns and rename them: ``{source: target}``."""
-    return df.select(*[F.col(src).alias(dst) for src, dst in aliases.items()])
-
-
-def filter_non_empty(df: DataFrame, col: str) -> DataFrame:
-    """Rows whose ``col`` is neither NULL nor empty."""
-    return df.filter(non_empty(col))
-
-
-def filter_date_range(df: DataFrame, col: str, start: str, end: str) -> DataFrame:
-    """Rows with ``start <= col < end``; NULL dates drop out."""
-    return df.filter(in_half_open_range(col, start, end))
-
-
-def filter_message(df: DataFrame, col: str, word: str) -> DataFrame:
-    """Rows whose text contains ``word``, case folded."""
-    return df.filter(message_contains(col, word))
-
-
-def filter_status(df: DataFrame, col: str, status: str) -> DataFrame:
-    """Rows whose status equals ``status``, case folded."""
-    return df.filter(status_is(col, status))
-
-
-def filter_repository(df: DataFrame, name: str, col: str = "repo_name") -> DataFrame:
-    """Rows of one repository name, compared exactly; no row matches NULL."""
-    return df.filter(F.col(col) == F.lit(name))
-
-
 # --- joins -------------------------------------------------------------------
 
 
@@ -111,27 +70,12 @@ def flag_matching(df: DataFrame, key: str, other: DataFrame, other_key: str, fla
     return joined.withColumn(flag, F.coalesce(F.col("__hit"), F.lit(False))).drop("__key", "__hit")
 
 
-def commits_in_known_repos(commits: DataFrame, repos: DataFrame) -> DataFrame:
-    """Commits whose repository exists (the inner join of commits to repositories)."""
-    return keep_matching(commits, "repository_id", repos, "id")
-
-
-def repos_with_commits(repos: DataFrame, commit_stats: DataFrame) -> DataFrame:
-    """Every repository with its per-repository commit rows; empty ones kept once."""
-    return repos.join(commit_stats, repos["id"] == commit_stats["repository_id"], "left")
-
-
 def commits_with_authors(commit_stats: DataFrame, authors: DataFrame) -> DataFrame:
     """Attach the matched author (``matched_author_id``, ``author_name``); unknown authors kept."""
     a = authors.select(F.col("id").alias("matched_author_id"), F.col("name").alias("author_name"))
     return commit_stats.join(a, commit_stats["author_id"] == a["matched_author_id"], "left")
 
 
-def authors_with_commits(authors: DataFrame, author_stats: DataFrame) -> DataFrame:
-    """Every author with its per-author commit aggregate; idle authors kept."""
-    return authors.join(author_stats, authors["id"] == author_stats["author_id"], "left")
-
-
 def members_to_pull_requests(members: DataFrame, links: DataFrame, prs: DataFrame) -> DataFrame:
     """Per contributor id: links whose commit id equals the contributor id.
 
@@ -187,51 +131,6 @@ def with_pull_request_counts(df: DataFrame, prs: DataFrame) -> DataFrame:
 # --- aggregates --------------------------------------------------------------
 
 
-def count_rows(df: DataFrame, keys: Sequence[ColumnOrName], name: str = "count") -> DataFrame:
-    """Rows per group; a key may be an expression."""
-    return df.groupBy(*[_col(k) for k in keys]).agg(F.count(F.lit(1)).alias(name))
-
-
-def count_present(df: DataFrame, keys: Sequence[ColumnOrName], col: str, name: str) -> DataFrame:
-    """Non-NULL values of ``col`` per group."""
-    return df.groupBy(*[_col(k) for k in keys]).agg(F.count(col).alias(name))
-
-
-def count_unique(df: DataFrame, keys: Sequence[ColumnOrName], exprs: Mapping[str, ColumnOrName]) -> DataFrame:
-    """Exact distinct counts per group: ``{output: expression}``."""
-    return df.groupBy(*[_col(k) for k in keys]).agg(*[F.count_distinct(_col(e)).alias(n) for n, e in exprs.items()])
-
-
-def sum_measures(df: DataFrame, keys: Sequence[ColumnOrName], cols: Mapping[str, str]) -> DataFrame:
-    """Sums of non-NULL values per group: ``{output: column}``."""
-    return df.groupBy(*[_col(k) for k in keys]).agg(*[F.sum(c).alias(n) for n, c in cols.items()])
-
-
-def grand_totals(df: DataFrame, cols: Mapping[str, str]) -> DataFrame:
-    """One row of sums with no key; NULL sums on empty input."""
-    return df.agg(*[F.sum(c).alias(n) for n, c in cols.items()])
-
-
-def average_measures(df: DataFrame, keys: Sequence[ColumnOrName], cols: Mapping[str, str], scale: int = 4) -> DataFrame:
-    """Mean of the non-NULL values per group, rounded half up: ``{output: column}``."""
-    return df.groupBy(*[_col(k) for k in keys]).agg(*[mean_half_up(c, scale).alias(n) for n, c in cols.items()])
-
-
-def distinct_repositories(df: DataFrame, col: str = "repo_name") -> DataFrame:
-    """The distinct repository names of a result, NULL included."""
-    return df.select(col).distinct()
-
-
-def first_last_seen(df: DataFrame, keys: Sequence[ColumnOrName], col: str) -> DataFrame:
-    """Earliest and latest value of ``col`` per group."""
-    return df.groupBy(*[_col(k) for k in keys]).agg(F.min(col).alias("first_seen"), F.max(col).alias("last_seen"))
-
-
-def count_matching(df: DataFrame, keys: Sequence[ColumnOrName], predicates: Mapping[str, Column]) -> DataFrame:
-    """Conditional counts per group: ``{output: predicate}``; NULL counts as false."""
-    return df.groupBy(*[_col(k) for k in keys]).agg(*[F.count_if(p).alias(n) for n, p in predicates.items()])
-
-
 def distinct_commits(commits: DataFrame, *cols: str) -> DataFrame:
     """One row per commit id.  Repeated rows of an id are exact copies, so any copy serves."""
     use = list(dict.fromkeys(["id", *cols])) if cols else commits.columns
@@ -241,63 +140,41 @@ def distinct_commits(commits: DataFrame, *cols: str) -> DataFrame:
 # --- ordering ----------------------------------------------------------------
 
 
-def sort_by_measure(df: DataFrame, col: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Descending by ``col``, ties by ``keys`` ascending with NULLs first."""
-    return df.orderBy(F.col(col).desc_nulls_last(), *[F.col(k).asc_nulls_first() for k in keys])
-
+def by_measure(col: str, keys: Sequence[str] = ()) -> list[Column]:
+    """Largest ``col`` first and NULL last; ties by ``keys`` ascending with NULL first."""
+    return [F.col(col).desc_nulls_last(), *[F.col(k).asc_nulls_first() for k in keys]]
 
-def sort_by_time(df: DataFrame, col: str) -> DataFrame:
-    return df.orderBy(F.col(col).asc_nulls_first())
 
+def by_time(col: str) -> list[Column]:
+    """Earliest first, NULL before all."""
+    return [F.col(col).asc_nulls_first()]
 
-def sort_within_repository(df: DataFrame, repo: str, col: str, keys: Sequence[str] = ()) -> DataFrame:
-    return df.orderBy(
-        F.col(repo).asc_nulls_first(), F.col(col).desc_nulls_last(), *[F.col(k).asc_nulls_first() for k in keys]
-    )
 
-
-def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
-    """First ``k`` rows in ``order``; planned as a distributed take-ordered."""
-    return df.orderBy(*order).limit(k)
+def by_measure_within(group: str, col: str, keys: Sequence[str] = ()) -> list[Column]:
+    """Group after group in ascending order, each by :func:`by_measure`."""
+    return [F.col(group).asc_nulls_first(), *by_measure(col, keys)]
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number") -> DataFrame:
     """Number rows 1..n in ``order`` without moving them into one partition.
 
-    The rows are range partitioned and sorted, each partition numbers its
-    rows locally (the numbered rows are materialized once), and a prefix sum
-    over the per-partition counts (one row per partition, so its size is
-    bounded by the partition count) shifts the local numbers into global ones.  ``order`` must be a total order for the
-    numbering to be deterministic.
+    The rows are range partitioned and sorted, each row takes its place within its partition (the
+    placed rows are stored once), and a prefix sum over the per-partition counts (one row per
+    partition, so its size is bounded by the partition count) shifts the places into global
+    numbers.  ``order`` must be a total order for the numbering to be deterministic.
     """
-    sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    data_schema = sorted_df.schema
-    out_schema = StructType([*data_schema.fields, StructField("__pid", LongType()), StructField("__local", LongType())])
-
-    def number(batches):
-        import pandas as pd
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        seen = 0
-        for pdf in batches:
-            n = len(pdf)
-            out = pdf.copy()
-            out["__pid"] = pd.Series([pid] * n, dtype="int64")
-            out["__local"] = pd.Series(range(seen + 1, seen + n + 1), dtype="int64")
-            seen += n
-            yield out
-
-    local = materialize(sorted_df.mapInPandas(number, out_schema))
-    counts = local.groupBy("__pid").agg(F.max("__local").alias("__n"))
-    offsets = counts.select(
-        "__pid",
-        (F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1))).alias("__offset"),
-    )
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The id holds the partition above bit 33 and the row's place in it, from 0, below.
+    placed = materialize(ordered.withColumn("__place", F.monotonically_increasing_id()))
+    partition = F.shiftright("__place", 33)
+    counts = placed.groupBy(partition.alias("__partition")).agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.orderBy("__partition").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__partition", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"))
+    place = F.col("__place").bitwiseAND(F.lit((1 << 33) - 1))
     return (
-        local.join(F.broadcast(offsets), "__pid")
-        .withColumn(name, F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__local"))
-        .drop("__pid", "__local", "__offset")
+        placed.join(F.broadcast(offsets), partition == F.col("__partition"))
+        .withColumn(name, F.col("__offset") + place + 1)
+        .drop("__place", "__partition", "__offset")
     )
 
 

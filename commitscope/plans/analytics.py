@@ -131,9 +131,13 @@ def commits_per_repository(commits: DataFrame) -> DataFrame:
 
 def active_days_per_repository(log: DataFrame) -> DataFrame:
     """Per repository id of ``commit_log``: rows, distinct days with commits, distinct authors."""
-    return log.groupBy("repository_id").agg(
-        F.count(F.lit(1)).alias("commits"),
-        F.count_distinct(commit_day("date")).alias("active_days"),
+    # Several distinct counts repeat their input rows, so commits are first reduced to author days.
+    author_days = log.groupBy("repository_id", "author_id", commit_day("date").alias("day")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    return author_days.groupBy("repository_id").agg(
+        F.sum("rows").alias("commits"),
+        F.count_distinct("day").alias("active_days"),
         F.count_distinct("author_id").alias("distinct_authors"),
     )
 
@@ -196,13 +200,16 @@ def repository_health_summary(
         + F.coalesce(F.col("number_of_deleted_line"), F.lit(0))
         + F.coalesce(F.col("number_of_modified_line"), F.lit(0))
     )
-    per_repo = c.groupBy("repository_id").agg(
+    author_days = c.groupBy("repository_id", "author_id", commit_day("date").alias("day")).agg(
         F.count(F.lit(1)).alias("commits"),
-        F.count_distinct("author_id").alias("authors"),
         F.sum(size).alias("lines_changed"),
         F.sum("churn").alias("__churn"),
         F.sum("cyclomatic_complexity").alias("complexity"),
-        F.count_distinct(commit_day("date")).alias("active_days"),
+    )
+    per_repo = author_days.groupBy("repository_id").agg(
+        *[F.sum(name).alias(name) for name in ("commits", "lines_changed", "__churn", "complexity")],
+        F.count_distinct("author_id").alias("authors"),
+        F.count_distinct("day").alias("active_days"),
     )
     mem = (
         members.where(F.col("repository_id").isNotNull())

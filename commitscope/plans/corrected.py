@@ -78,10 +78,14 @@ def contributor_pull_requests_corrected(
         "id",
         "pr_known",
     )
-    reached = own.join(flagged, own["commit_id"] == flagged["log_commit_id"], "inner")
+    reached = (
+        own.join(flagged, own["commit_id"] == flagged["log_commit_id"], "inner")
+        .select("author_id", "commit_id", F.when(F.col("pr_known"), F.col("pull_request_id")).alias("known_pull_request"))
+        .distinct()
+    )
     per_author = reached.groupBy("author_id").agg(
         F.count_distinct("commit_id").alias("total_commits"),
-        F.count_distinct(F.when(F.col("pr_known"), F.col("pull_request_id"))).alias("total_pull_requests"),
+        F.count_distinct("known_pull_request").alias("total_pull_requests"),
     )
     joined = contributors.join(per_author, contributors["contributor_id"] == per_author["author_id"], "left")
     return joined.select(

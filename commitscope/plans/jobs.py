@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from commitscope.plans import charts, metrics, rollups
-from commitscope.operators.relations import materialize
+from commitscope.operators.relations import by_measure, by_measure_within, by_time, global_row_number, materialize
 from commitscope.schemas import COMMIT_LOG, GIT_COMMIT, SOURCE_TABLES, conform
 from commitscope.sources import dump
 from commitscope.sources.sinks import merge_by_key, read_current, replace_table
@@ -66,6 +66,55 @@ def dump_monthly_commit_report(spark: SparkSession, lines: DataFrame, out_root:
     return _write(spark, metrics.monthly_commits(pairs, "commit_date"), out_root, "dump_monthly_commits")
 
 
+# --- reports in reading order ------------------------------------------------------------
+
+# Each report's key columns and the order in which it is read.
+REPORT_KEYS = {
+    "contributor_scorecard": ["repo_name", "contributor_name", "contributor_id"],
+    "commits_by_author": ["author_id"],
+    "commit_type_profile": ["type"],
+    "author_line_totals": ["author_id"],
+    "contributor_pull_requests": ["contributor_id"],
+    "repository_quality": ["repository_id"],
+    "code_instability": ["repository_id"],
+    "repository_complexity": ["repository_id"],
+    "contributor_tenure": ["repo_id", "author_id"],
+    "contributor_activity": ["repository_id", "author_id"],
+    "daily_fix_feature_trend": ["commit_date"],
+}
+
+
+def reading_order(report: str) -> list[Column]:
+    """The columns that sort ``report``: the busiest first for most, by repository or by day for some."""
+    keys = REPORT_KEYS[report]
+    if report == "daily_fix_feature_trend":
+        return by_time("commit_date")
+    if report == "contributor_tenure":
+        return by_measure_within("repo_id", "total_days_spent_contributor", keys)
+    if report == "contributor_activity":
+        return by_measure_within("repository_id", "total_commits", keys)
+    measure = {"code_instability": "churn_per_commit", "repository_complexity": "complexity_of_code"}
+    return by_measure(measure.get(report, "total_commits"), keys)
+
+
+def ordered_report_export(spark: SparkSession, reports: Mapping[str, DataFrame], out_root: str) -> DataFrame:
+    """Write each report in its reading order as table ``<report>_ordered``, with the row's ``position``.
+
+    Returns ``report, position, row_key`` for all rows; ``row_key`` holds the key values as text.
+    """
+    index = None
+    for name, report in reports.items():
+        numbered = global_row_number(report, reading_order(name), "position")
+        written = _write(spark, numbered.orderBy("position"), out_root, f"{name}_ordered")
+        rows = written.select(
+            F.lit(name).alias("report"),
+            "position",
+            F.array(*[F.col(key).cast("string") for key in REPORT_KEYS[name]]).alias("row_key"),
+        )
+        index = rows if index is None else index.unionByName(rows)
+    return index
+
+
 # --- the dashboard ---------------------------------------------------------------------
 
 DASHBOARD_REPORTS = (

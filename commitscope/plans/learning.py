@@ -1,10 +1,11 @@
-"""Learned models with Spark ML: commit type from the message, and pull-request merge odds.
+"""Learned models with Spark ML: commit types, pull-request merge odds and commit forecasts.
 
-Both models follow the same protocol: rows whose id is divisible by 5 are
+The first two follow the same protocol: rows whose id is divisible by 5 are
 held out of training, the fitted pipeline is saved in a new version folder
 under ``model_dir`` (``_versions/v=000001/model`` ...), and the held-out score
 (accuracy, or ROC AUC) is written next to it as a one-row metrics table.  A
-version counts once its marker is written, after both parts.  Training and scoring are distributed Spark ML jobs;
+version counts once its marker is written, after both parts.  The forecast saves its model and errors
+the same way, and learns only from months before the first one it forecasts.  Training and scoring are distributed Spark ML jobs;
 features are built with DataFrame aggregates.
 """
 
@@ -24,10 +25,12 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitscope.functions.columns import normalised_key
+from commitscope.operators.relations import materialize
 from commitscope.sources.sinks import current_path, mark_complete, next_version_path
 
 HOLDOUT_MODULUS = 5
@@ -39,10 +42,9 @@ def is_held_out(id_col: str = "id"):
     return F.pmod(F.col(id_col), F.lit(HOLDOUT_MODULUS)) == 0
 
 
-def _write_metric(spark: SparkSession, version: str, metric: str, value: float, rows: int) -> None:
-    spark.createDataFrame([(metric, float(value), int(rows))], "metric string, value double, rows bigint").write.parquet(
-        f"{version}/metrics"
-    )
+def _write_metrics(spark: SparkSession, version: str, metrics: dict[str, float], rows: int) -> None:
+    found = [(metric, float(value), int(rows)) for metric, value in metrics.items()]
+    spark.createDataFrame(found, "metric string, value double, rows bigint").write.parquet(f"{version}/metrics")
     mark_complete(spark, version)
 
 
@@ -88,7 +90,7 @@ def score_commit_types(spark: SparkSession, model: PipelineModel, data: DataFram
     named = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=indexer.labels).transform(scored)
     held = named.where(F.col("label_text").isNotNull() & is_held_out())
     acc = held.agg(F.avg((F.col("predicted_type") == F.col("label_text")).cast("double")), F.count(F.lit(1))).first()
-    _write_metric(spark, version, "held_out_accuracy", acc[0] or 0.0, acc[1])
+    _write_metrics(spark, version, {"held_out_accuracy": acc[0] or 0.0}, acc[1])
     return named.select("id", "predicted_type")
 
 
@@ -175,7 +177,7 @@ def pull_request_merge_model(
     labels = prs.select(
         "id", F.when(status == "merged", F.lit(1.0)).when(status == "closed", F.lit(0.0)).alias("label")
     )
-    data = feats.join(labels, "id")
+    data = materialize(feats.join(labels, "id"), "merge-features")
     train = data.where(F.col("label").isNotNull() & ~is_held_out())
     model = merge_pipeline().fit(train)
     version = next_version_path(spark, model_dir)
@@ -185,10 +187,94 @@ def pull_request_merge_model(
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC")
     n_held = held.count()
     auc = evaluator.evaluate(held) if n_held else 0.0
-    _write_metric(spark, version, "held_out_roc_auc", auc, n_held)
+    _write_metrics(spark, version, {"held_out_roc_auc": auc}, n_held)
     return scored.select("id", "merge_probability")
 
 
+# --- commits of the coming months ---------------------------------------------------------------
+
+# Monthly means over so many months before a forecast.
+FORECAST_WINDOWS = (1, 3, 6, 12)
+
+
+def month_number(date: str):
+    """Months since year 0, so that neighbouring months differ by 1."""
+    return F.year(date) * 12 + F.month(date) - 1
+
+
+def recent_means(monthly: DataFrame, first: int, last: int) -> DataFrame:
+    """Mean monthly commits over each window before every month from ``first`` to ``last``.
+
+    ``monthly`` is ``(repository_id, month, commits)``.  Repositories without commits in the longest
+    window before a month have no row for it.
+    """
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(max(FORECAST_WINDOWS))))
+    seen = monthly.select("repository_id", "commits", ahead.alias("age"), (F.col("month") + F.col("age")).alias("origin"))
+    return (
+        seen.where(F.col("origin").between(first, last))
+        .groupBy("repository_id", "origin")
+        .agg(*[(F.sum(F.when(F.col("age") <= n, F.col("commits")).otherwise(0)) / n).alias(f"mean_{n}") for n in FORECAST_WINDOWS])
+    )
+
+
+def repository_commit_forecast(
+    spark: SparkSession, repos: DataFrame, log: DataFrame, model_dir: str, first_month: str, months: int = 3
+) -> DataFrame:
+    """Forecast each repository's commits for ``months`` months from ``first_month``, beside the real number.
+
+    A linear model weighs the repository's recent monthly means.  It is fitted on the year before
+    ``first_month``, each month of which is forecast from the months before it, and errors count
+    in proportion to the expected number.  The forecast is the median of a Poisson distribution with the
+    modelled mean, which keeps absolute errors small for quiet repositories.  Without earlier
+    commits every forecast is 0 and no model is saved.  The summed absolute error, and that of
+    repeating the last month, are written next to the model.
+    """
+    year, month = (int(part) for part in first_month.split("-")[:2])
+    start = year * 12 + month - 1
+    dated = log.where(F.col("date").isNotNull() & F.col("repository_id").isNotNull())
+    monthly = materialize(
+        dated.groupBy("repository_id", month_number("date").alias("month")).agg(F.count(F.lit(1)).alias("commits"))
+    )
+    history = monthly.where(F.col("month") < start)
+    means = materialize(recent_means(history, start - 12, start))
+
+    ahead = means.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
+    past = ahead.withColumn("month", F.col("origin") + F.col("step")).where(F.col("month") < start)
+    training = past.join(history, ["repository_id", "month"], "left").fillna(0, ["commits"])
+    training = training.withColumn("weight", 1 / (1 + F.col("mean_12")))
+    features = VectorAssembler(inputCols=[f"mean_{n}" for n in FORECAST_WINDOWS], outputCol="features")
+    regression = LinearRegression(labelCol="commits", weightCol="weight", fitIntercept=False, regParam=0.001)
+
+    version = next_version_path(spark, model_dir)
+    latest = means.where(F.col("origin") == start)
+    expected = latest.select("repository_id", F.lit(0.0).alias("prediction"), "mean_1")
+    if training.take(1):
+        model = Pipeline(stages=[features, regression]).fit(training)
+        model.write().save(f"{version}/model")
+        expected = model.transform(latest).select("repository_id", "prediction", "mean_1")
+
+    asked = repos.select(F.col("id").alias("repository_id"), F.explode(F.sequence(F.lit(start), F.lit(start + months - 1))).alias("month"))
+    median = F.greatest(F.floor(F.col("prediction") + 1 / 3), F.lit(0)).cast("double")
+    result = materialize(
+        asked.join(expected, "repository_id", "left")
+        .join(monthly, ["repository_id", "month"], "left")
+        .select(
+            "repository_id",
+            F.make_date(F.floor(F.col("month") / 12).cast("int"), F.col("month") % 12 + 1, F.lit(1)).alias("month"),
+            F.coalesce(median, F.lit(0.0)).alias("predicted_commits"),
+            F.coalesce("commits", F.lit(0)).alias("actual_commits"),
+            F.coalesce("mean_1", F.lit(0.0)).alias("last_month"),
+        )
+    )
+    error, repeated, rows = result.agg(
+        F.sum(F.abs(F.col("predicted_commits") - F.col("actual_commits"))),
+        F.sum(F.abs(F.col("last_month") - F.col("actual_commits"))),
+        F.count(F.lit(1)),
+    ).first()
+    _write_metrics(spark, version, {"absolute_error": error or 0.0, "absolute_error_of_last_month": repeated or 0.0}, rows)
+    return result.drop("last_month")
+
+
 def held_out_metric(spark: SparkSession, model_dir: str) -> DataFrame:
     """The metrics table of the latest complete training run under ``model_dir``."""
     return spark.read.parquet(f"{current_path(spark, model_dir)}/metrics")

@@ -452,6 +452,26 @@ def contributor_pull_request_report(spark: SparkSession, source_dir: str) -> Dat
     )
 
 
+def ordered_report_export(
+    spark: SparkSession, source_dir: str, start: str = metrics.DEFAULT_START, end: str = metrics.DEFAULT_END
+) -> DataFrame:
+    """The sorted reports, each row with its position; quality and trend cover ``start`` to ``end``."""
+    reports = {
+        "contributor_scorecard": contributor_scorecard(spark, source_dir),
+        "commits_by_author": commits_by_author(spark, source_dir),
+        "commit_type_profile": commit_type_profile(spark, source_dir),
+        "author_line_totals": author_line_totals(spark, source_dir),
+        "contributor_pull_requests": contributor_pull_requests(spark, source_dir),
+        "repository_quality": repository_quality(spark, source_dir, start, end),
+        "code_instability": code_instability(spark, source_dir),
+        "repository_complexity": repository_complexity(spark, source_dir),
+        "contributor_tenure": contributor_tenure(spark, source_dir),
+        "contributor_activity": contributor_activity(spark, source_dir),
+        "daily_fix_feature_trend": daily_fix_feature_trend(spark, source_dir, start, end),
+    }
+    return jobs.ordered_report_export(spark, reports, table_dir(spark))
+
+
 def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.dashboard_refresh(
         spark,
@@ -496,3 +516,16 @@ def pull_request_merge_model(spark: SparkSession, source_dir: str) -> DataFrame:
         _t(spark, source_dir, "commit_log"),
         f"{table_dir(spark)}/models/pull_request_merge_model",
     )
+
+
+def repository_commit_forecast(
+    spark: SparkSession, source_dir: str, first_month: str = metrics.DEFAULT_END, months: int = 3
+) -> DataFrame:
+    return learning.repository_commit_forecast(
+        spark,
+        _t(spark, source_dir, "repository"),
+        _t(spark, source_dir, "commit_log"),
+        f"{table_dir(spark)}/models/repository_commit_forecast",
+        first_month,
+        months,
+    )

@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from commitscope.operators.graph import bipartite_components
 from commitscope import runs
 from commitscope.plans import analytics, graphs
 from tests.compare import duckdb_rows
@@ -182,3 +183,10 @@ def test_coding_sessions_with_many_commits_at_one_instant(spark):
         (9, t0, dt.datetime(1970, 1, 1, 1, 59, 59), 501, 3),
         (9, dt.datetime(2023, 1, 1, 12, 0), dt.datetime(2023, 1, 1, 12, 0), 1, 1),
     ]
+
+
+def test_a_long_chain_is_one_component(spark):
+    # Made-up edges: each author links two neighbours of a chain of 200 repositories.
+    edges = spark.range(1, 200).selectExpr("explode(array(struct(id AS a, id AS r), struct(id AS a, id + 1 AS r))) AS e")
+    labels = bipartite_components(edges.select("e.*"), "a", "r").collect()
+    assert len(labels) == 200 and {row.component for row in labels} == {1}

@@ -174,3 +174,56 @@ def test_backfill_keeps_the_log_and_adds_dump_only_commits(spark, data_root, fol
             rows(history.where("source = 'dump'").select(*log.columns)), [v for k, v in last.items() if k not in known]
         )
         assert ok, why
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reports_are_written_in_reading_order(spark, data_root, scratch, folder):
+    index = runs.ordered_report_export(spark, f"{data_root}/{folder}").collect()
+    places = {}
+    for r in index:
+        places.setdefault(r.report, []).append(r.position)
+    for name in jobs.REPORT_KEYS:
+        expected = getattr(runs, name)(spark, f"{data_root}/{folder}")
+        assert sorted(places.get(name, [])) == list(range(1, expected.count() + 1)), name
+        written = spark.table(f"{name}_ordered")
+        assert written.drop("position").columns == expected.columns
+        ok, why = same_rows(rows(written.drop("position")), rows(expected))
+        assert ok, (name, why)
+
+    names = jobs.REPORT_KEYS["contributor_scorecard"]
+    scorecard = spark.table("contributor_scorecard_ordered").orderBy("position").collect()
+    order = [(-r.total_commits, *[(r[n] is not None, r[n] or 0) for n in names]) for r in scorecard]
+    assert order == sorted(order)
+    tenure = spark.table("contributor_tenure_ordered").orderBy("position").collect()
+    days = [(r.repo_id, r.total_days_spent_contributor is None, -(r.total_days_spent_contributor or 0)) for r in tenure]
+    assert days == sorted(days)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_forecast_is_no_worse_than_repeating_the_last_month(spark, data_root, scratch, folder):
+    repos, log = (runs._t(spark, f"{data_root}/{folder}", name) for name in ("repository", "commit_log"))
+    root = f"{scratch}/models/forecast-{folder}"
+    forecast = learning.repository_commit_forecast(spark, repos, log, root, "2024-06-01")
+    assert forecast.count() == 3 * repos.count()
+    assert forecast.where("predicted_commits IS NULL OR predicted_commits < 0").count() == 0
+    errors = {r.metric: r.value for r in learning.held_out_metric(spark, root).collect()}
+    assert errors["absolute_error"] <= errors["absolute_error_of_last_month"], errors
+    _, actual = duckdb_rows(
+        f"{data_root}/{folder}",
+        "SELECT r.id, m.month::DATE, COUNT(c.id) FROM repository r"
+        " CROSS JOIN (VALUES (DATE '2024-06-01'), (DATE '2024-07-01'), (DATE '2024-08-01')) m(month)"
+        " LEFT JOIN commit_log c ON c.repository_id = r.id AND date_trunc('month', c.date) = m.month GROUP BY ALL",
+    )
+    ok, why = same_rows(rows(forecast.select("repository_id", "month", "actual_commits")), actual)
+    assert ok, why
+
+
+def test_later_commits_do_not_change_a_forecast(spark, sf001, scratch):
+    repos, log = (runs._t(spark, sf001, name) for name in ("repository", "commit_log"))
+    args = (f"{scratch}/models/forecast-cut", "2023-06-01", 2)
+    whole = learning.repository_commit_forecast(spark, repos, log, *args).drop("actual_commits")
+    cut = learning.repository_commit_forecast(spark, repos, log.where("date < '2023-06-01'"), *args).drop("actual_commits")
+    ok, why = same_rows(rows(whole), rows(cut))
+    assert ok, why
+    nothing = learning.repository_commit_forecast(spark, repos, log.limit(0), *args)
+    assert nothing.agg({"predicted_commits": "sum"}).first()[0] == 0 and nothing.count() == 2 * repos.count()

@@ -66,22 +66,6 @@ def test_extract_matches(spark):
     assert df.select(extract_matches("t", r"\((\d+),", 1)).first()[0] == ["1", "2"]
 
 
-def test_aggregate_helpers(small):
-    assert sorted(map(tuple, R.count_rows(small, ["repo_name"]).collect()), key=str) == sorted(
-        [("a", 2), ("b", 1), (None, 1)], key=str
-    )
-    assert {tuple(r) for r in R.count_present(small, ["repo_name"], "x", "n").collect()} == {("a", 1), ("b", 1), (None, 1)}
-    assert {tuple(r) for r in R.average_measures(small, ["repo_name"], {"avg_y": "y"}).collect()} == {
-        ("a", 15.0),
-        ("b", None),
-        (None, 5.0),
-    }
-    assert tuple(R.grand_totals(small, {"sx": "x", "sy": "y"}).first()) == (8, 35)
-    assert {r[0] for r in R.distinct_repositories(small).collect()} == {"a", "b", None}
-    got = {tuple(r) for r in R.count_matching(small, ["repo_name"], {"big": F.col("y") > 10}).collect()}
-    assert got == {("a", 1), ("b", 0), (None, 0)}
-
-
 def test_append_total_row_gives_zero_on_empty_input(small):
     with_total = R.append_total_row(small.select("repo_name", "y"), "repo_name", "Total", "y")
     assert with_total.where("repo_name = 'Total'").first()[1] == 35
@@ -100,9 +84,10 @@ def test_joins_to_key_sets(spark):
     assert flags == {1: True, 2: False, None: False}
 
 
-def test_ordering_helpers(small):
-    assert [r.x for r in R.sort_by_measure(small, "y", ["repo_name"]).collect()] == [None, 1, 4, 3]
-    assert [tuple(r) for r in R.top_k(small, [F.col("x").desc_nulls_last()], 2).collect()] == [(None, 4, 5), ("b", 3, None)]
+def test_report_orders(small):
+    assert [r.x for r in small.orderBy(*R.by_measure("y", ["repo_name"])).collect()] == [None, 1, 4, 3]
+    assert [r.y for r in small.orderBy(*R.by_measure_within("repo_name", "x", ["y"])).collect()] == [5, 10, 20, None]
+    assert [r.y for r in small.orderBy(*R.by_time("y")).collect()] == [None, 5, 10, 20]
 
 
 @pytest.mark.parametrize("parts", [1, 7])
