@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitscope.llm.exact_dedup import duplicate_groups
-from commitscope.llm.mixing import mix_plan
+from commitscope.llm.mixing import mixed_rows
 from commitscope.llm.near_dedup import near_duplicates
 from commitscope.llm.storage import keep
 from commitscope.llm.toxicity import SeverityModel, severity_of
@@ -36,13 +36,7 @@ def mixed_documents(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source"
 ) -> DataFrame:
     """Each document as often as the mix of the sources takes it; some are left out, some come twice."""
-    plan = keep(mix_plan(documents, id_col, text_col, source_col), "mix-plan")
-    times = plan.where("repeats > 0").groupBy(F.col(id_col).alias("_id")).agg(F.max("repeats").alias("_times"))
-    return (
-        documents.join(times, F.col(id_col) == F.col("_id"))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "_times")))
-        .drop("_id", "_times", "_copy")
-    )
+    return mixed_rows(documents, id_col, text_col, source_col)
 
 
 def _without(documents: DataFrame, decisions: DataFrame, id_col: str) -> DataFrame:
