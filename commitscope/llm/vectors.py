@@ -1,8 +1,10 @@
-"""Near-duplicate embeddings by sorted passes over random projections."""
+"""Near-duplicate embeddings: every pair is compared or shown to be too far apart."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,33 +12,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitscope.llm.components import smallest_reachable
-from commitscope.llm.storage import keep
+from commitscope.llm.storage import keep, new_file_folder, open_folder
 
-PASSES = 24
-WINDOW = 64
-HASH_BITS = 63
-BLOCK_VECTORS = 1024
-_STEP = 256
+BLOCK_VECTORS = 4096
+MAX_PIVOTS = 1024
+_STEP = 512
+_SLACK = 1e-5
+
+
+class Block(NamedTuple):
+    """A file of vectors of one length; all lie within ``reach`` radians of ``centre``."""
+
+    file: str
+    length: int
+    centre: np.ndarray
+    reach: float
 
 
 def similar_vectors(
-    embeddings: DataFrame,
-    id_col: str = "vec_id",
-    vector_col: str = "embedding",
-    cosine: float = 0.95,
-    passes: int = PASSES,
-    window: int = WINDOW,
+    embeddings: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = 0.95
 ) -> DataFrame:
     """``<id>, n_links, component_id, kept`` for every row.
 
-    Vectors are linked when their cosine, in double precision, is at least ``cosine``.  In each
-    pass a vector's key is the signs of 63 random projections in a row; vectors are sorted
-    by key and compared with the next ``window``.  Links that join something new go on,
-    and components are the union over all passes.  Close vectors share long key prefixes, so even at
-    the threshold the chance that no pass brings a pair near is small, and any path of links will do.
+    Vectors are linked when their cosine, in double precision, is at least ``cosine``.  Vectors near the
+    same pivot are stored in blocks, and each block is compared with itself and with half of the others, so that
+    every pair of blocks meets once.  A vector skips a block only where the triangle inequality for angles
+    rules out a link to any vector in it, so no link is missed, however close together the vectors lie.  The work
+    grows with the square of the number of vectors that cannot be ruled out.
 
-    Links are then counted exactly within components, in pairs of blocks, so a group of any size
-    is neither cut nor held by one task.  A null, empty or zero vector, or one with null or non-finite parts,
+    A null, empty or zero vector, or one with null or non-finite parts,
     has no links and is its own component; vectors of different lengths are never linked.  Ids are
     expected to be unique and not null; a row with a null id has no links.
     """
@@ -45,31 +49,14 @@ def similar_vectors(
     good &= F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     good &= F.exists("vector", lambda x: x != 0)
     usable = rows.where("id is not null").where(F.coalesce(good, F.lit(False)))
-    keyed = usable.mapInArrow(_keys(passes), "pass bigint, key bigint, id bigint, vector array<double>")
-    edges = (
-        keyed.repartitionByRange("pass", "key", "id")
-        .sortWithinPartitions("pass", "key", "id")
-        .mapInArrow(_windows(cosine, window), "a bigint, b bigint")
-    )
-    components = keep(smallest_reachable(edges), "vector-components")
-    blocks = components.groupBy("component").agg(F.ceil(F.count("*") / F.lit(BLOCK_VECTORS)).alias("blocks"))
-    members = components.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    dealt = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))).select(
-        "node",
-        F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("task"),
-        "block",
-        (F.col("block") == F.col("other")).alias("own"),
-    )
-    counts = (
-        usable.join(dealt, usable["id"] == dealt["node"])
-        .select("task", "own", "block", "id", "vector")
-        .repartition("task")
-        .sortWithinPartitions("task", "block")
-        .mapInArrow(_counts(cosine), "id bigint, n bigint")
-        .groupBy("id")
-        .agg(F.sum("n").alias("n_links"))
-    )
-    linked = components.join(counts, components["node"] == counts["id"]).select("node", "component", "n_links")
+    folder, blocks = _write_blocks(usable, cosine)
+    spark = embeddings.sparkSession
+    tasks = spark.range(0, len(blocks), 1, max(1, len(blocks)))
+    found = tasks.mapInArrow(_compare(folder, blocks, cosine), "a bigint, b bigint, n bigint")
+    links = keep(found.groupBy("a", "b").agg(F.sum("n").alias("n")), "vector-links")
+    components = smallest_reachable(links.where("b is not null").select("a", "b"))
+    counts = links.where("b is null").select(F.col("a").alias("counted"), F.col("n").alias("n_links"))
+    linked = components.join(counts, components["node"] == counts["counted"]).select("node", "component", "n_links")
     component = F.coalesce("component", "id")
     return rows.select("id").join(linked, F.col("id") == F.col("node"), "left").select(
         F.col("id").alias(id_col),
@@ -86,96 +73,169 @@ def unit_rows(vectors: pa.Array) -> np.ndarray:
     return flat / np.sqrt((flat * flat).sum(axis=1, keepdims=True))
 
 
-def _keys(passes: int):
+def near_pairs(left: np.ndarray, right: np.ndarray, left32: np.ndarray, right32: np.ndarray, cosine: float) -> np.ndarray | None:
+    """Which unit rows of ``left`` and ``right`` have a cosine of at least ``cosine``; None where none has.
+
+    Single precision settles all but the cosines within its rounding error of the limit.
+    """
+    error = (left.shape[1] + 4) * np.finfo(np.float32).eps
+    cosines = left32 @ right32.T
+    if not cosines.size or cosines.max() < cosine - error:
+        return None
+    near = cosines >= cosine
+    unsure = (np.abs(cosines - np.float32(cosine)) <= error).any(axis=1)
+    near[unsure] = left[unsure] @ right.T >= cosine
+    return near
+
+
+def groups_within(near: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row that it reaches."""
+    first = np.full(len(near), -1)
+    for i in range(len(near)):
+        if first[i] < 0:
+            first[i], reached = i, np.array([i])
+            while len(reached):
+                reached = np.flatnonzero(near[reached].any(axis=0) & (first < 0))
+                first[reached] = i
+    return first
+
+
+def _write_blocks(usable: DataFrame, cosine: float) -> tuple[str, list[Block]]:
+    """Store the vectors by nearest pivot in files of at most ``BLOCK_VECTORS``; the folder and its blocks."""
+    wanted = min(MAX_PIVOTS, -(-usable.count() // BLOCK_VECTORS))
+    pivots: dict[int, list] = {}
+    for row in usable.orderBy(F.xxhash64("id"), "id").limit(wanted).collect():
+        pivots.setdefault(len(row["vector"]), []).append(row["vector"])
+    units = {length: unit_rows(pa.array(vectors, pa.list_(pa.float64()))) for length, vectors in pivots.items()}
+    folder = new_file_folder(usable.sparkSession, "vector-blocks")
+    written = (
+        usable.mapInArrow(_nearest(units), "length int, pivot int, id bigint, vector array<double>")
+        .repartitionByRange("length", "pivot", "id")
+        .sortWithinPartitions("length", "pivot", "id")
+        .mapInArrow(_store(folder, BLOCK_VECTORS, cosine), "file string, length int, centre array<double>, reach double")
+    )
+    blocks = [Block(r["file"], r["length"], np.array(r["centre"]), r["reach"]) for r in written.collect()]
+    return folder, sorted(blocks, key=lambda block: (block.length, block.file))
+
+
+def _nearest(pivots: dict[int, np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes: dict[int, np.ndarray] = {}
-        places = np.int64(1) << np.arange(HASH_BITS - 1, -1, -1, dtype=np.int64)
         for batch in batches:
-            lengths = np.array([len(v) for v in batch.column("vector")])
-            for length in np.unique(lengths):
-                chosen = batch.filter(pa.array(lengths == length))
-                units = unit_rows(chosen.column("vector"))
-                if length not in planes:
-                    planes[length] = np.random.default_rng(int(length)).standard_normal((passes, length, HASH_BITS))
-                scaled = pa.FixedSizeListArray.from_arrays(pa.array(units.ravel()), int(length)).cast(pa.list_(pa.float64()))
-                for k in range(passes):
-                    keys = ((units @ planes[length][k]) > 0) @ places
-                    labels = pa.array(np.full(len(units), int(length) * passes + k))
-                    yield pa.RecordBatch.from_arrays(
-                        [labels, pa.array(keys), chosen.column("id"), scaled], names=["pass", "key", "id", "vector"]
-                    )
+            lengths = np.array([len(v) for v in batch.column("vector")], np.int32)
+            nearest = np.zeros(len(lengths), np.int32)
+            for length in set(lengths.tolist()) & set(pivots):
+                mine = lengths == length
+                nearest[mine] = (unit_rows(batch.column("vector").filter(pa.array(mine))) @ pivots[length].T).argmax(axis=1)
+            columns = [pa.array(lengths), pa.array(nearest), batch.column("id"), batch.column("vector")]
+            yield pa.RecordBatch.from_arrays(columns, names=["length", "pivot", "id", "vector"])
 
     return run
 
 
-def spanning_links(units: np.ndarray, groups: np.ndarray, fresh: int, cosine: float, window: int) -> list[tuple[int, int]]:
-    """Links of at least ``cosine`` between rows at most ``window`` apart that join two ``groups``; merges them in place.
-
-    Only pairs whose later row is at or after ``fresh`` are looked at.
-    """
-    links = []
-    for start in range(max(0, fresh), len(units), _STEP):
-        end, low = min(start + _STEP, len(units)), max(0, start - window)
-        near = units[start:end] @ units[low:end].T >= cosine
-        near &= np.arange(low, end)[None, :] < np.arange(start, end)[:, None]
-        near &= np.arange(low, end)[None, :] >= np.arange(start, end)[:, None] - window
-        for i in np.flatnonzero(near.any(axis=1)):
-            found = np.flatnonzero(near[i]) + low
-            for group in np.unique(groups[found]):
-                if group != groups[start + i]:
-                    links.append((int(found[groups[found] == group][0]), int(start + i)))
-                    groups[groups == groups[start + i]] = group
-    return links
-
-
-def _windows(cosine: float, window: int):
+def _store(folder: str, block_vectors: int, cosine: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, ids, units, groups, number = None, np.empty(0, np.int64), None, np.empty(0, np.int64), 0
+        file_system, path = open_folder(folder)
+        place, held, size = None, [], 0
+
+        def stored() -> pa.RecordBatch:
+            ids, units = (np.concatenate(parts) for parts in zip(*held, strict=True))
+            units32, near = units.astype(np.float32), np.zeros((len(ids), len(ids)), bool)
+            for start in range(0, len(ids), _STEP):
+                rows = slice(start, start + _STEP)
+                links = near_pairs(units[rows], units, units32[rows], units32, cosine)
+                if links is not None:
+                    near[rows] = links
+            first = groups_within(near | near.T)
+            order = np.argsort(first, kind="stable")
+            name = uuid.uuid4().hex
+            with file_system.open_output_stream(f"{path}/{name}", compression=None) as out:
+                out.write(ids[order].tobytes() + ids[first[order]].tobytes() + units[order].tobytes())
+            mean = units.sum(axis=0)
+            centre = mean / np.linalg.norm(mean) if mean.any() else units[0]
+            reach = float(np.arccos(np.clip(units @ centre, -1, 1)).max())
+            return pa.RecordBatch.from_pylist(
+                [{"file": name, "length": units.shape[1], "centre": centre.tolist(), "reach": reach}],
+                pa.schema([("file", pa.string()), ("length", pa.int32()), ("centre", pa.list_(pa.float64())), ("reach", pa.float64())]),
+            )
+
         for batch in batches:
-            labels = batch.column("pass").to_numpy()
-            for label in np.unique(labels):
-                part = batch.filter(pa.array(labels == label))
-                new = part.column("vector").flatten().to_numpy().reshape(part.num_rows, -1)
-                if label != last:
-                    last, ids, units, groups = label, np.empty(0, np.int64), new[:0], np.empty(0, np.int64)
-                fresh = len(ids)
-                ids, units = np.r_[ids, part.column("id").to_numpy()], np.vstack([units, new])
-                groups = np.r_[groups, np.arange(number, number + len(new))]
-                number += len(new)
-                links = spanning_links(units, groups, fresh, cosine, window)
-                ends = [[ids[a] for a, _ in links], [ids[b] for _, b in links]]
-                yield pa.RecordBatch.from_arrays([pa.array(e, pa.int64()) for e in ends], names=["a", "b"])
-                ids, units, groups = ids[-window:], units[-window:], groups[-window:]
+            places = np.stack([batch.column("length").to_numpy(), batch.column("pivot").to_numpy()], axis=1)
+            start = 0
+            while start < len(places):
+                if held and (size == block_vectors or tuple(places[start]) != place):
+                    yield stored()
+                    held, size = [], 0
+                place = tuple(places[start])
+                same = (places[start : start + block_vectors - size] == place).all(axis=1)
+                count = len(same) if same.all() else int(same.argmin())
+                part = batch.slice(start, count)
+                held.append((part.column("id").to_numpy(), unit_rows(part.column("vector"))))
+                start, size = start + count, size + count
+        if held:
+            yield stored()
 
     return run
 
 
-def _counts(cosine: float):
-    """Links of each vector within a task key: inside a block where the block is its own, else across two blocks."""
+def later_half(place: int, size: int) -> list[int]:
+    """The places on a ring of ``size`` that ``place`` meets, so that every two places meet once."""
+    steps = (size - 1) // 2 + (size % 2 == 0 and place < size // 2)
+    return [(place + step) % size for step in range(1, steps + 1)]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, held = None, []
-
-        def counted() -> pa.RecordBatch:
-            if not held:
-                return pa.RecordBatch.from_arrays([pa.array([], pa.int64())] * 2, names=["id", "n"])
-            ids, blocks, own, units = (np.concatenate(parts) for parts in zip(*held, strict=True))
-            near = units @ units.T >= cosine
-            np.fill_diagonal(near, False)
-            if not own[0]:
-                near &= blocks[:, None] != blocks[None, :]
-            return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(near.sum(axis=1))], names=["id", "n"])
 
-        for batch in batches:
-            tasks = batch.column("task").to_numpy()
-            starts = np.flatnonzero(np.r_[True, tasks[1:] != tasks[:-1]]) if len(tasks) else []
-            for start, end in zip(starts, [*starts[1:], len(tasks)], strict=True):
-                if tasks[start] != task:
-                    yield counted()
-                    task, held = tasks[start], []
-                part = batch.slice(start, end - start)
-                own = part.column("own").to_numpy(zero_copy_only=False)
-                held.append((part.column("id").to_numpy(), part.column("block").to_numpy(), own, unit_rows(part.column("vector"))))
-        yield counted()
+def _compare(folder: str, blocks: list[Block], cosine: float):
+    """Links of each vector, as ``id, null, number``, and the groups that links join, as ``a, b, 0``."""
+    limit = float(np.arccos(np.clip(cosine, -1, 1)))
+
+    def read(file_system, path: str, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        with file_system.open_input_file(f"{path}/{block.file}") as source:
+            data = source.read()
+        size = len(data) // (8 * (block.length + 2))
+        ids, groups = np.frombuffer(data, np.int64, 2 * size).reshape(2, size)
+        return ids, groups, np.frombuffer(data, np.float64, offset=16 * size).reshape(size, block.length)
+
+    def counted(ids: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        some = counts > 0
+        return _links(ids[some], None, counts[some])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, path = open_folder(folder)
+        for number in (n for batch in batches for n in batch.column(0).to_pylist()):
+            block = blocks[number]
+            ids, groups, units = read(file_system, path, block)
+            units32, counts = units.astype(np.float32), np.zeros(len(ids), np.int64)
+            grouped = ids != groups
+            yield _links(ids[grouped], groups[grouped], counts[grouped])
+            ring = [other for other in blocks if other.length == block.length]
+            place = next(i for i, other in enumerate(ring) if other.file == block.file)
+            for other in [block, *(ring[i] for i in later_half(place, len(ring)))]:
+                within = np.cos(min(np.pi, other.reach + limit + _SLACK))
+                rows = np.flatnonzero(units @ other.centre >= within)
+                if not len(rows):
+                    continue
+                own = other is block
+                ids2, groups2, units2 = (ids, groups, units) if own else read(file_system, path, other)
+                other32, counts2 = units2.astype(np.float32), np.zeros(len(ids2), np.int64)
+                starts = np.flatnonzero(np.r_[True, groups2[1:] != groups2[:-1]])
+                for part in np.split(rows, range(_STEP, len(rows), _STEP)):
+                    near = near_pairs(units[part], units2, units32[part], other32, cosine)
+                    if near is None:
+                        continue
+                    if own:
+                        near[np.arange(len(part)), part] = False
+                    counts[part] += near.sum(axis=1)
+                    if not own:
+                        counts2 += near.sum(axis=0)
+                        some = near.any(axis=1)
+                        a, b = np.nonzero(np.logical_or.reduceat(near[some], starts, axis=1))
+                        joined = np.unique(np.stack([groups[part][some][a], groups2[starts][b]]), axis=1)
+                        yield _links(*joined, np.zeros(joined.shape[1], np.int64))
+                yield counted(ids2, counts2)
+            yield counted(ids, counts)
 
     return run
+
+
+def _links(a: np.ndarray, b: np.ndarray | None, n: np.ndarray) -> pa.RecordBatch:
+    ends = pa.nulls(len(a), pa.int64()) if b is None else pa.array(b)
+    return pa.RecordBatch.from_arrays([pa.array(a), ends, pa.array(n)], names=["a", "b", "n"])

@@ -175,3 +175,25 @@ def test_vectors_match_all_pairs(spark, monkeypatch):
     for i in range(len(good)):
         assert (rows[i]["n_links"], rows[i]["component_id"]) == (near[i].sum(), component[i])
     assert all((rows[1000 + i]["n_links"], rows[1000 + i]["kept"]) == (0, True) for i in range(len(bad)))
+
+
+def test_links_are_found_among_many_close_vectors(spark, monkeypatch):
+    """One topic whose vectors all lie just below the limit hides no pair above it."""
+    monkeypatch.setattr(vectors, "BLOCK_VECTORS", 1500)
+    rng = np.random.default_rng(5)
+    pairs, size, parts = 300, 8000, 128
+    topic, own, other = (rng.standard_normal(shape) / parts**0.5 for shape in (parts, (size, parts), (pairs, parts)))
+    own[-pairs:] = 0.6 * own[:pairs] + 0.8 * other
+    table = 0.9**0.5 * topic / np.linalg.norm(topic) + 0.1**0.5 * own
+    units = table / np.linalg.norm(table, axis=1, keepdims=True)
+    near = units @ units.T >= 0.95
+    np.fill_diagonal(near, False)
+    assert near[np.arange(pairs), np.arange(size - pairs, size)].sum() > 0.8 * pairs and near.sum() < size
+    rows = similar_vectors(spark.createDataFrame([*enumerate(table.tolist())], "vec_id bigint, embedding array<double>"))
+    assert {r["vec_id"]: r["n_links"] for r in rows.collect()} == dict(enumerate(near.sum(axis=1).tolist()))
+
+
+def test_every_two_blocks_meet_once():
+    for size in (1, 2, 3, 8, 9):
+        met = [frozenset((i, j)) for i in range(size) for j in vectors.later_half(i, size)]
+        assert len(met) == len(set(met)) == size * (size - 1) // 2
