@@ -265,3 +265,9 @@ def test_a_split_dump_file_keeps_its_line_numbers(spark, scratch):
     finally:
         spark.conf.set(key, before)
     assert got == {(name, i + 1): text for name, lines in texts.items() for i, text in enumerate(lines)}
+
+
+def test_pieces_of_a_dump_keep_its_line_numbers(spark):
+    names = ["a.sql", dump.piece_name("a.sql", 31), dump.piece_name("dir/b.sql", 1)]
+    lines = spark.createDataFrame([(name, 2, "x") for name in names], "dump_file string, line_no bigint, text string")
+    assert sorted(map(tuple, dump.join_pieces(lines).collect())) == [("a.sql", 2, "x"), ("a.sql", 32, "x"), ("dir/b.sql", 2, "x")]
