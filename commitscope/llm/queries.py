@@ -6,22 +6,30 @@ works on all rows and whole texts.  Tokenizer files come from the folder in ``TO
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commitscope.llm.clustering import centroid_clusters
 from commitscope.llm.exact_dedup import duplicate_groups
 from commitscope.llm.mixing import mix_plan
 from commitscope.llm.near_dedup import near_duplicates
 from commitscope.llm.packing import packed_pieces
+from commitscope.llm.periodic_runs import periodic_runs
 from commitscope.llm.sharding import balanced_shards
+from commitscope.llm.storage import keep
 from commitscope.llm.token_counts import token_counts
 from commitscope.llm.token_files import read_token_files, write_token_files
 from commitscope.llm.toxicity import fit_severity, label_grades, severity
+from commitscope.llm.url_filter import fit_url_model, judge_urls, labelled_urls
 from commitscope.llm.vectors import similar_vectors
 from commitscope.llm.warc import archive_records, read_archives, write_archives
 
+BLOCKED_URLS = ("net/", "example.com/de/")
+ALLOWED_URLS = ("example.net/en/", "org/fr/")
+
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
@@ -97,3 +105,44 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return near_duplicates(read_source(spark, source_dir, "documents"))
+
+
+def repetition_digests(documents: DataFrame) -> DataFrame:
+    """The strongest repetition of each document, and hashes of all its repetitions and of the text without them."""
+    found = periodic_runs(documents)
+    empty = "cast(null as struct<start: bigint, length: bigint, period: bigint>)"
+    # The runs are in order, so the first of equally strong ones stays.
+    strongest = F.expr(
+        f"aggregate(runs, {empty}, (best, run) -> "
+        "if(best is null or run.length * best.period > best.length * run.period, run, best))"
+    )
+    listed = F.array_join(F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run.start, run.length, run.period)), "")
+    return found.withColumn("best", strongest).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def judged_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each page's url is allowed, by a few rules and a classifier of unwanted sites."""
+    model = fit_url_model(labelled_urls(spark))
+    judged = judge_urls(read_source(spark, source_dir, "pages"), model, BLOCKED_URLS, ALLOWED_URLS)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "unwanted")
+
+
+def embedding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cluster of each embedding, and how far the embeddings of each cluster lie from its centroid."""
+    members, centroids = centroid_clusters(read_source(spark, source_dir, "embeddings"))
+    members = keep(members, "cluster-members")
+    inertia = {r["cluster"]: r["inertia"] for r in members.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids]
+    about = [(number, inertia.get(number, 0), sum(inertia.values()), digest) for number, digest in enumerate(digests)]
+    columns = "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string"
+    found = members.join(F.broadcast(spark.createDataFrame(about, columns)), "cluster")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
