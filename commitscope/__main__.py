@@ -33,14 +33,15 @@ def query_names() -> list[str]:
 
 
 def query_parameters(query: str, settings: list[str]) -> dict[str, object]:
-    """``NAME=VALUE`` texts as arguments of ``query``, in the types of its defaults."""
+    """``NAME=VALUE`` texts as arguments of ``query``, in the types of its defaults; commas separate a list."""
     known = {n: p.default for n, p in inspect.signature(getattr(runs, query)).parameters.items() if p.default is not p.empty}
     out = {}
     for setting in settings:
         name, _, value = setting.partition("=")
         if name not in known:
             raise ValueError(f"{query} has no parameter {name!r}; it takes {sorted(known) or 'none'}")
-        out[name] = type(known[name])(value)
+        kind = type(known[name])
+        out[name] = kind(value.split(",")) if kind is tuple else kind(value)
     return out
 
 

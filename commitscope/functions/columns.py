@@ -145,6 +145,14 @@ def days_between(first: ColumnOrName, last: ColumnOrName) -> Column:
     return F.datediff(F.to_date(_col(last)), F.to_date(_col(first)))
 
 
+def seconds_between(first: ColumnOrName, last: ColumnOrName) -> Column:
+    """Seconds from ``first`` to ``last``, two times without a zone, to the microsecond; negative if ``last`` is earlier."""
+    gap = _col(last) - _col(first)
+    hours = F.extract(F.lit("DAY"), gap).cast("bigint") * 24 + F.extract(F.lit("HOUR"), gap)
+    minutes = hours * 60 + F.extract(F.lit("MINUTE"), gap)
+    return (minutes * 60).cast("decimal(20,6)") + F.extract(F.lit("SECOND"), gap)
+
+
 def parse_commit_date(col: ColumnOrName) -> Column:
     """``YYYY-MM-DD`` text to a date; impossible dates (2023-02-30) give NULL."""
     return F.try_to_date(_col(col), "yyyy-MM-dd")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from commitscope.plans import charts, metrics, rollups
+from commitscope.plans import charts, history, metrics, rollups
 from commitscope.operators.relations import by_measure, by_measure_within, by_time, global_row_number, materialize
 from commitscope.schemas import COMMIT_LOG, GIT_COMMIT, SOURCE_TABLES, conform
 from commitscope.sources import dump
@@ -279,6 +279,18 @@ def commit_history_backfill(
     return _write(spark, history, out_root, f"{table}_history")
 
 
+def commit_versions(
+    spark: SparkSession, lines: DataFrame, log: DataFrame, out_root: str, table: str = "commit_log"
+) -> DataFrame:
+    """Write ``<table>_versions``: the successive values of every id in the dumps and in ``log``, and return them.
+
+    The dump's typed and quarantined tuples are written as :func:`dump_commit_log_ingest` writes them.
+    """
+    dump_commit_log_ingest(spark, lines, out_root, table)
+    loaded = read_current(spark, f"{out_root.rstrip('/')}/{table}_dump_rows")
+    return _write(spark, history.row_versions(loaded, log), out_root, f"{table}_versions")
+
+
 # --- people ---------------------------------------------------------------------------------------
 
 

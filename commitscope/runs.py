@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitscope.operators.relations import materialize
-from commitscope.plans import analytics, charts, corrected, graphs, jobs, learning, metrics, rollups
+from commitscope.plans import analytics, charts, corrected, graphs, incremental, jobs, learning, links, metrics, rollups, search
 from commitscope.session import new_run_dir, table_dir
 from commitscope.sources import dump, jdbc
 from commitscope.sources.tables import read_table, table_location
@@ -339,6 +339,29 @@ def contributor_identity_merge(spark: SparkSession, source_dir: str) -> DataFram
     )
 
 
+# --- links and stored indexes ---------------------------------------------------------------------
+
+
+def commit_log_nearest_git_commit(spark: SparkSession, source_dir: str, limit_hours: float = 24.0) -> DataFrame:
+    return links.nearest_git_commit(_t(spark, source_dir, "commit_log"), _t(spark, source_dir, "git_commit"), limit_hours)
+
+
+def authors_in_any_period(
+    spark: SparkSession, source_dir: str, start: str = metrics.DEFAULT_START, end: str = metrics.DEFAULT_END
+) -> DataFrame:
+    """Store the daily author sketches of ``git_commit`` in a new folder and answer the period from them."""
+    root = f"{new_run_dir(spark, 'author-days')}/table"
+    incremental.add_author_days(_t(spark, source_dir, "git_commit"), root)
+    return incremental.authors_in_period(spark, root, start, end)
+
+
+def message_search(spark: SparkSession, source_dir: str, words: tuple[str, ...] = ("fix", "feature")) -> DataFrame:
+    """Index the messages of ``commit_log`` in a new folder and search them."""
+    root = new_run_dir(spark, "message-index")
+    search.index_messages(_t(spark, source_dir, "commit_log"), root)
+    return search.search_messages(spark, root, words)
+
+
 # --- sketches -------------------------------------------------------------------------------------
 
 
@@ -402,6 +425,12 @@ def commit_history_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def commit_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.commit_versions(
+        spark, _dump_lines(spark, source_dir), _t(spark, source_dir, "commit_log"), table_dir(spark)
+    )
+
+
 # --- sources and written reports ------------------------------------------------------------------
 
 
