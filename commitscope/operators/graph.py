@@ -1,6 +1,6 @@
 """Graph algorithms over bipartite edge tables, as iterative DataFrame jobs.
 
-Both algorithms work on edges between two kinds of node (authors and
+The algorithms work on edges between two kinds of node (authors and
 repositories, or commit hashes and repositories) and never build the
 one-kind projection, which would emit every pair of repositories sharing a
 node.  Each iteration is a join of the edge table with the current node
@@ -15,7 +15,7 @@ the loop advances; nothing else is deleted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from commitscope.session import new_run_dir
@@ -52,10 +52,6 @@ class _RunTables:
         p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
-class NoConvergenceError(RuntimeError):
-    """An iterative algorithm did not converge in its iteration budget."""
-
-
 def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Connected components of a bipartite graph, labelled on the right-hand nodes.
 
@@ -91,7 +87,6 @@ def bipartite_pagerank(
     damping: float = 0.85,
     tolerance: float = 1e-6,
     sweeps_per_round: int = 3,
-    max_rounds: int = 500,
 ) -> DataFrame:
     """Weighted PageRank on an undirected bipartite graph.
 
@@ -105,9 +100,12 @@ def bipartite_pagerank(
     error shrinks by ``d**2`` per sweep instead of ``d``.  Each round chains
     ``sweeps_per_round`` sweeps in one plan and then writes the scores, so
     lineage stays short without a write per sweep.  Stops when the largest
-    relative change of any score over a round is below ``tolerance``.
+    relative change of any score over a round is below ``tolerance``, which
+    every ``damping`` below 1 reaches.
     Returns ``(side, id, score)`` with ``side`` ``'left'`` or ``'right'``.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1")
     spark = edges.sparkSession
     tables = _RunTables(spark, "pagerank")
     e = edges.select(F.col(left).alias("l"), F.col(right).alias("r"), F.col(weight).cast("double").alias("w"))
@@ -129,7 +127,7 @@ def bipartite_pagerank(
     base = F.lit((1.0 - damping) / n)
     d = F.lit(damping)
     ranks = nodes.select("side", "id", F.lit(1.0 / n).alias("score"))
-    for _ in range(max_rounds):
+    while True:
         rank_l = ranks.where(F.col("side") == "left").select(F.col("id").alias("l"), "score")
         for _ in range(sweeps_per_round):
             new_r = norm.join(rank_l, "l").groupBy("r").agg((base + d * F.sum(F.col("score") * F.col("from_l"))).alias("score"))
@@ -147,4 +145,41 @@ def bipartite_pagerank(
         ranks = step.select("side", "id", "score")
         if (step.agg(F.max("delta")).first()[0] or 0.0) < tolerance:
             return ranks
-    raise NoConvergenceError(f"PageRank did not converge in {max_rounds} rounds")
+
+
+def bipartite_cores(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """``side, id, links, core`` of every node of a bipartite graph.
+
+    ``core`` is the largest number c such that the node belongs to a set of nodes that each have at least c links
+    within the set.  ``edges`` has columns ``left`` and ``right`` (non-NULL) and no repeated rows.
+
+    Every node starts with its number of links and is lowered to the largest c for which c neighbours still have c or
+    more; what no step lowers any further is the core number.  Neighbours are counted by value before the shuffle, so
+    a node with very many links sends few rows, and the values of each round are a stored table.
+    """
+    tables = _RunTables(edges.sparkSession, "cores")
+    e = tables.keep(edges.select(F.col(left).alias("l"), F.col(right).alias("r")))
+    links = {side: e.groupBy(side).agg(F.count(F.lit(1)).alias("links")) for side in ("l", "r")}
+    held = tables.put(links["r"].select("r", F.col("links").alias("core")))
+    while True:
+        near = _supported(e, held, "r", "l")
+        lowered = _supported(e, near, "l", "r")
+        compared = lowered.join(held.withColumnRenamed("core", "old"), "r")
+        step = tables.put(compared.select("r", "core", (F.col("core") < F.col("old")).alias("changed")))
+        held = step.select("r", "core")
+        if step.where("changed").limit(1).count() == 0:
+            break
+    cores = {"l": _supported(e, held, "r", "l"), "r": held}
+    found = [
+        cores[side].join(links[side], side).select(F.lit(name).alias("side"), F.col(side).alias("id"), "links", "core")
+        for side, name in (("l", "left"), ("r", "right"))
+    ]
+    return found[0].unionByName(found[1])
+
+
+def _supported(edges: DataFrame, cores: DataFrame, known: str, wanted: str) -> DataFrame:
+    """For each ``wanted`` node the largest c such that c of its neighbours have a core of at least c."""
+    by_value = edges.join(cores, known).groupBy(wanted, "core").agg(F.count(F.lit(1)).alias("n"))
+    above = Window.partitionBy(wanted).orderBy(F.desc("core")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = by_value.select(wanted, F.least("core", F.sum("n").over(above)).alias("core"))
+    return reached.groupBy(wanted).agg(F.max("core").alias("core"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from commitscope.plans import charts, history, metrics, rollups
+from commitscope.plans import charts, events, history, metrics, rollups
 from commitscope.operators.relations import by_measure, by_measure_within, by_time, global_row_number, materialize
 from commitscope.schemas import COMMIT_LOG, GIT_COMMIT, SOURCE_TABLES, conform
 from commitscope.sources import dump
@@ -60,6 +60,12 @@ def contributor_pull_request_report(
     return report
 
 
+def pull_request_lead_time_report(spark: SparkSession, prs: DataFrame, log: DataFrame, out_root: str) -> DataFrame:
+    """Write ``pull_request_times``, one row per pull request, and ``pull_request_lead_time``, its monthly report."""
+    times = _write(spark, events.pull_request_times(prs, log), out_root, "pull_request_times")
+    return _write(spark, events.lead_time_by_month(times), out_root, "pull_request_lead_time")
+
+
 def dump_monthly_commit_report(spark: SparkSession, lines: DataFrame, out_root: str, table: str = "commit_log") -> DataFrame:
     """Commit ids with date-only dates from dump text, counted per month; written as ``dump_monthly_commits``."""
     pairs = dump.scan_dump_commit_dates(lines, table)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitscope.operators.relations import materialize
-from commitscope.plans import analytics, charts, corrected, graphs, incremental, jobs, learning, links, metrics, rollups, search
+from commitscope.plans import analytics, charts, corrected, events, graphs, incremental, jobs, learning, links, metrics, rollups, search, trends
 from commitscope.session import new_run_dir, table_dir
 from commitscope.sources import dump, jdbc
 from commitscope.sources.tables import read_table, table_location
@@ -392,6 +392,27 @@ def author_repository_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     return graphs.author_repository_rank(_t(spark, source_dir, "git_commit"))
 
 
+def core_contributors(spark: SparkSession, source_dir: str) -> DataFrame:
+    return graphs.core_contributors(_t(spark, source_dir, "git_commit"))
+
+
+# --- trends ----------------------------------------------------------------------------------------
+
+
+def contributor_survival(
+    spark: SparkSession, source_dir: str, as_of: str = metrics.DEFAULT_END, idle_days: int = 90
+) -> DataFrame:
+    return trends.contributor_survival(_t(spark, source_dir, "git_commit"), as_of, idle_days)
+
+
+def activity_change_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.activity_change_points(_t(spark, source_dir, "git_commit"))
+
+
+def membership_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return events.membership_cohorts(_t(spark, source_dir, "membership_event"), _t(spark, source_dir, "git_commit"))
+
+
 # --- SQL dump text -------------------------------------------------------------------------------
 
 
@@ -481,6 +502,12 @@ def contributor_pull_request_report(spark: SparkSession, source_dir: str) -> Dat
     )
 
 
+def pull_request_lead_time_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.pull_request_lead_time_report(
+        spark, _t(spark, source_dir, "pull_request"), _t(spark, source_dir, "pull_request_event"), table_dir(spark)
+    )
+
+
 def ordered_report_export(
     spark: SparkSession, source_dir: str, start: str = metrics.DEFAULT_START, end: str = metrics.DEFAULT_END
 ) -> DataFrame:

@@ -70,6 +70,22 @@ DUMP_LINE = _schema(
     ("text", StringType()),
 )
 
+PULL_REQUEST_EVENT = _schema(
+    ("id", LongType()),
+    ("pull_request_id", LongType()),
+    ("kind", StringType()),
+    ("actor_id", LongType()),
+    ("date", TimestampNTZType()),
+)
+
+MEMBERSHIP_EVENT = _schema(
+    ("id", LongType()),
+    ("repository_id", LongType()),
+    ("contributor_id", LongType()),
+    ("kind", StringType()),
+    ("date", TimestampNTZType()),
+)
+
 # The seven tables of the source database, in load order.
 SOURCE_TABLES: dict[str, StructType] = {
     "repository": REPOSITORY,
@@ -81,7 +97,12 @@ SOURCE_TABLES: dict[str, StructType] = {
     "repository_contributor": REPOSITORY_CONTRIBUTOR,
 }
 
-ALL_TABLES: dict[str, StructType] = {**SOURCE_TABLES, "dump_line": DUMP_LINE}
+ALL_TABLES: dict[str, StructType] = {
+    **SOURCE_TABLES,
+    "dump_line": DUMP_LINE,
+    "pull_request_event": PULL_REQUEST_EVENT,
+    "membership_event": MEMBERSHIP_EVENT,
+}
 
 # Columns of commit_log in the order a SQL dump declares them.
 DUMP_COLUMN_ORDER = (

@@ -17,6 +17,8 @@ SOURCE_TABLES = (
     "pull_commit",
     "repository_contributor",
     "dump_line",
+    "pull_request_event",
+    "membership_event",
 )
 
 

@@ -190,3 +190,36 @@ def test_a_long_chain_is_one_component(spark):
     edges = spark.range(1, 200).selectExpr("explode(array(struct(id AS a, id AS r), struct(id AS a, id + 1 AS r))) AS e")
     labels = bipartite_components(edges.select("e.*"), "a", "r").collect()
     assert len(labels) == 200 and {row.component for row in labels} == {1}
+
+
+def _plain_cores(pairs):
+    """Core numbers by removing the node with the fewest links again and again."""
+    links = defaultdict(set)
+    for author, repository in pairs:
+        links["author", author].add(("repository", repository))
+        links["repository", repository].add(("author", author))
+    counts, cores, reached = {node: len(near) for node, near in links.items()}, {}, 0
+    while counts:
+        node = min(counts, key=counts.get)
+        reached = max(reached, counts.pop(node))
+        cores[node] = reached
+        for other in links[node]:
+            if other in counts:
+                counts[other] -= 1
+    return {node: (len(links[node]), core) for node, core in cores.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cores_equal_a_plain_peeling(spark, data_root, folder):
+    source = f"{data_root}/{folder}"
+    _, pairs = duckdb_rows(
+        source,
+        "SELECT DISTINCT author_id, repository_id FROM git_commit WHERE author_id IS NOT NULL AND repository_id IS NOT NULL",
+    )
+    got = {(r.kind, r.node_id): (r.links, r.core) for r in runs.core_contributors(spark, source).collect()}
+    assert got == _plain_cores(pairs)
+
+
+def test_pagerank_needs_damping_below_one(spark, sf001):
+    with pytest.raises(ValueError, match="below 1"):
+        graphs.author_repository_rank(runs._t(spark, sf001, "git_commit"), damping=1.0)

@@ -10,13 +10,13 @@ from __future__ import annotations
 import pytest
 
 from commitscope import runs
-from commitscope.plans import analytics, charts, corrected, links, metrics, rollups, search
+from commitscope.plans import analytics, charts, corrected, events, links, metrics, rollups, search, trends
 from tests.compare import duckdb_rows, same_rows
 
 
 def _statements() -> list[tuple[str, str]]:
     out = []
-    for module in (metrics, corrected, analytics, charts, rollups, links, search):
+    for module in (metrics, corrected, analytics, charts, rollups, events, links, search, trends):
         for attr in dir(module):
             if attr.endswith("_SQL") and isinstance(getattr(module, attr), str):
                 out.append((attr[: -len("_SQL")].lower(), getattr(module, attr)))
