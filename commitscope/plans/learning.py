@@ -42,7 +42,7 @@ def is_held_out(id_col: str = "id"):
     return F.pmod(F.col(id_col), F.lit(HOLDOUT_MODULUS)) == 0
 
 
-def _write_metrics(spark: SparkSession, version: str, metrics: dict[str, float], rows: int) -> None:
+def write_metrics(spark: SparkSession, version: str, metrics: dict[str, float], rows: int) -> None:
     found = [(metric, float(value), int(rows)) for metric, value in metrics.items()]
     spark.createDataFrame(found, "metric string, value double, rows bigint").write.parquet(f"{version}/metrics")
     mark_complete(spark, version)
@@ -90,7 +90,7 @@ def score_commit_types(spark: SparkSession, model: PipelineModel, data: DataFram
     named = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=indexer.labels).transform(scored)
     held = named.where(F.col("label_text").isNotNull() & is_held_out())
     acc = held.agg(F.avg((F.col("predicted_type") == F.col("label_text")).cast("double")), F.count(F.lit(1))).first()
-    _write_metrics(spark, version, {"held_out_accuracy": acc[0] or 0.0}, acc[1])
+    write_metrics(spark, version, {"held_out_accuracy": acc[0] or 0.0}, acc[1])
     return named.select("id", "predicted_type")
 
 
@@ -187,7 +187,7 @@ def pull_request_merge_model(
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC")
     n_held = held.count()
     auc = evaluator.evaluate(held) if n_held else 0.0
-    _write_metrics(spark, version, {"held_out_roc_auc": auc}, n_held)
+    write_metrics(spark, version, {"held_out_roc_auc": auc}, n_held)
     return scored.select("id", "merge_probability")
 
 
@@ -271,7 +271,7 @@ def repository_commit_forecast(
         F.sum(F.abs(F.col("last_month") - F.col("actual_commits"))),
         F.count(F.lit(1)),
     ).first()
-    _write_metrics(spark, version, {"absolute_error": error or 0.0, "absolute_error_of_last_month": repeated or 0.0}, rows)
+    write_metrics(spark, version, {"absolute_error": error or 0.0, "absolute_error_of_last_month": repeated or 0.0}, rows)
     return result.drop("last_month")
 
 

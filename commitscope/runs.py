@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitscope.operators.relations import materialize
-from commitscope.plans import analytics, charts, corrected, events, graphs, incremental, jobs, learning, links, metrics, rollups, search, trends
+from commitscope.plans import analytics, charts, corrected, events, graphs, incremental, jobs, learning, links, metrics, rollups, search, suggestions, trends
 from commitscope.session import new_run_dir, table_dir
 from commitscope.sources import dump, jdbc
 from commitscope.sources.tables import read_table, table_location
@@ -585,3 +585,11 @@ def repository_commit_forecast(
         first_month,
         months,
     )
+
+
+def repository_suggestions(
+    spark: SparkSession, source_dir: str, start: str = metrics.DEFAULT_END, k: int = 10
+) -> DataFrame:
+    return suggestions.repository_suggestions(
+        spark, _t(spark, source_dir, "membership_event"), f"{table_dir(spark)}/models/repository_suggestions", start, k
+    )
