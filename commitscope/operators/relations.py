@@ -64,10 +64,15 @@ def drop_matching(df: DataFrame, key: str, other: DataFrame, other_key: str) ->
 
 
 def flag_matching(df: DataFrame, key: str, other: DataFrame, other_key: str, flag: str) -> DataFrame:
-    """Add boolean ``flag``: does ``key`` equal some ``other_key``?"""
+    """Add boolean ``flag``: does ``key`` equal some ``other_key``?
+
+    Rows with a NULL key pass around the join, which would send them all to one task.
+    """
     keys = known_keys(other, other_key, "__key").withColumn("__hit", F.lit(True))
-    joined = df.join(keys, df[key] == keys["__key"], "left")
-    return joined.withColumn(flag, F.coalesce(F.col("__hit"), F.lit(False))).drop("__key", "__hit")
+    keyed = df.where(F.col(key).isNotNull())
+    joined = keyed.join(keys, keyed[key] == keys["__key"], "left")
+    flagged = joined.withColumn(flag, F.coalesce(F.col("__hit"), F.lit(False))).drop("__key", "__hit")
+    return flagged.unionByName(df.where(F.col(key).isNull()).withColumn(flag, F.lit(False)))
 
 
 def commits_with_authors(commit_stats: DataFrame, authors: DataFrame) -> DataFrame:

@@ -67,11 +67,6 @@ def repository_series_rank(scorecard: DataFrame, palette: int = PALETTE_SIZE) ->
     )
 
 
-def rank_repository_series(scorecard: DataFrame, palette: int = PALETTE_SIZE) -> DataFrame:
-    """Series index and palette slot per repository name of a scorecard (see :func:`repository_series_rank`)."""
-    return repository_series_rank(scorecard, palette)
-
-
 def distinct_repository_names(repos: DataFrame) -> DataFrame:
     """Distinct repository names (compared exactly; NULL is one) and how many ids carry each."""
     return repos.groupBy(F.col("name").alias("repo_name")).agg(F.count(F.lit(1)).alias("repository_ids"))

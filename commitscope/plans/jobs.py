@@ -10,6 +10,7 @@ written rows read back, so callers see exactly what was stored.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,14 @@ from commitscope.sources.sinks import merge_by_key, read_current, replace_table
 
 def _write(spark: SparkSession, df: DataFrame, out_root: str, name: str) -> DataFrame:
     path = replace_table(df, f"{out_root.rstrip('/')}/{name}")
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _write_all(spark: SparkSession, tables: Mapping[str, DataFrame], out_root: str) -> dict[str, DataFrame]:
+    """Write tables that do not need each other at the same time, so that small ones share the cluster."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        written = pool.map(lambda name: _write(spark, tables[name], out_root, name), tables)
+        return dict(zip(tables, written, strict=True))
 
 
 # --- single reports ------------------------------------------------------------------
@@ -154,23 +162,24 @@ def dashboard_refresh(
     authors_s = materialize(authors, "dashboard-git-author")
     prs_s = materialize(prs.select("id", "repository_id", "status"), "dashboard-pull-request")
 
-    written: dict[str, DataFrame] = {}
-
-    def put(name: str, df: DataFrame) -> DataFrame:
-        written[name] = _write(spark, df, out_root, name)
-        return written[name]
-
-    scorecard = put("contributor_scorecard", metrics.scorecard_from_stats(repos_s, stats, authors_s))
-    tenure = put("contributor_tenure", metrics.tenure_from_stats(repos_s, stats, authors_s))
-    total = put("total_tenure_days", metrics.total_tenure_days(tenure))
-    activity = put("contributor_activity", metrics.activity_from_stats(repos_s, stats, authors_s, prs_s))
-    instability = put("code_instability", metrics.instability_from_stats(stats, repos_s))
-    complexity = put("repository_complexity", metrics.complexity_from_stats(stats, repos_s))
-    put("commit_series", charts.commit_series_from_table(scorecard))
-    put("tenure_series", charts.tenure_series(tenure, total))
-    put("activity_series", charts.activity_series(activity))
-    put("instability_series", charts.instability_series(instability))
-    put("complexity_series", charts.complexity_series(complexity))
+    reports = {
+        "contributor_scorecard": metrics.scorecard_from_stats(repos_s, stats, authors_s),
+        "contributor_tenure": metrics.tenure_from_stats(repos_s, stats, authors_s),
+        "contributor_activity": metrics.activity_from_stats(repos_s, stats, authors_s, prs_s),
+        "code_instability": metrics.instability_from_stats(stats, repos_s),
+        "repository_complexity": metrics.complexity_from_stats(stats, repos_s),
+    }
+    written = _write_all(spark, reports, out_root)
+    tenure = written["contributor_tenure"]
+    series = {
+        "total_tenure_days": metrics.total_tenure_days(tenure),
+        "commit_series": charts.commit_series_from_table(written["contributor_scorecard"]),
+        "tenure_series": charts.tenure_series(tenure, metrics.total_tenure_days(tenure)),
+        "activity_series": charts.activity_series(written["contributor_activity"]),
+        "instability_series": charts.instability_series(written["code_instability"]),
+        "complexity_series": charts.complexity_series(written["repository_complexity"]),
+    }
+    written |= _write_all(spark, series, out_root)
 
     manifest = None
     for name in DASHBOARD_REPORTS:

@@ -116,7 +116,7 @@ def pull_request_features(prs: DataFrame, links: DataFrame, log: DataFrame) -> D
 
     Nothing is derived from any status.  Counts and sizes are log-scaled.
     """
-    linked = links.join(
+    keyed = links.where("log_commit_id IS NOT NULL").join(
         log.select(
             F.col("id").alias("log_commit_id"),
             "number_of_inserted_line",
@@ -128,6 +128,8 @@ def pull_request_features(prs: DataFrame, links: DataFrame, log: DataFrame) -> D
         "log_commit_id",
         "left",
     )
+    # Links without a commit pass around the join, which would send them all to one task.
+    linked = keyed.unionByName(links.where("log_commit_id IS NULL"), allowMissingColumns=True)
     per_pr = linked.groupBy("pull_request_id").agg(
         F.count(F.lit(1)).alias("links"),
         F.count_distinct("log_commit_id").alias("linked_commits"),

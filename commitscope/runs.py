@@ -511,18 +511,25 @@ def pull_request_lead_time_report(spark: SparkSession, source_dir: str) -> DataF
 def ordered_report_export(
     spark: SparkSession, source_dir: str, start: str = metrics.DEFAULT_START, end: str = metrics.DEFAULT_END
 ) -> DataFrame:
-    """The sorted reports, each row with its position; quality and trend cover ``start`` to ``end``."""
+    """The sorted reports, each row with its position; quality and trend cover ``start`` to ``end``.
+
+    Five reports share one stored aggregate of ``git_commit``.
+    """
+    commits, repos, authors, prs = (
+        _t(spark, source_dir, name) for name in ("git_commit", "repository", "git_author", "pull_request")
+    )
+    stats = materialize(metrics.repo_author_stats(commits), "report-commit-stats")
     reports = {
-        "contributor_scorecard": contributor_scorecard(spark, source_dir),
+        "contributor_scorecard": metrics.scorecard_from_stats(repos, stats, authors),
         "commits_by_author": commits_by_author(spark, source_dir),
         "commit_type_profile": commit_type_profile(spark, source_dir),
         "author_line_totals": author_line_totals(spark, source_dir),
         "contributor_pull_requests": contributor_pull_requests(spark, source_dir),
         "repository_quality": repository_quality(spark, source_dir, start, end),
-        "code_instability": code_instability(spark, source_dir),
-        "repository_complexity": repository_complexity(spark, source_dir),
-        "contributor_tenure": contributor_tenure(spark, source_dir),
-        "contributor_activity": contributor_activity(spark, source_dir),
+        "code_instability": metrics.instability_from_stats(stats, repos),
+        "repository_complexity": metrics.complexity_from_stats(stats, repos),
+        "contributor_tenure": metrics.tenure_from_stats(repos, stats, authors),
+        "contributor_activity": metrics.activity_from_stats(repos, stats, authors, prs),
         "daily_fix_feature_trend": daily_fix_feature_trend(spark, source_dir, start, end),
     }
     return jobs.ordered_report_export(spark, reports, table_dir(spark))

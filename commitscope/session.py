@@ -32,16 +32,6 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` write under the shared folder and return it."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    root = f"{shared_dir(spark)}/commitscope-checkpoints"
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir() or root
-
-
 def table_dir(spark: SparkSession) -> str:
     """Root folder of the tables that jobs write, one sub-folder per table."""
     value = spark.conf.get(TABLE_DIR_CONF, None)

@@ -45,10 +45,14 @@ def read_jdbc_table(
     """Read ``table`` over JDBC in ``num_partitions`` id ranges and cast it to ``schema``.
 
     Timestamps are read without a zone (``preferTimestampNTZ``), so values
-    come back exactly as stored.
+    come back exactly as stored.  Several ranges need both bounds; a missing one is an error, since
+    the table would otherwise come through a single connection.
     """
+    missing = [name for name, bound in (("lower", lower), ("upper", upper)) if bound is None]
+    if num_partitions > 1 and missing:
+        raise ValueError(f"reading {table} in {num_partitions} ranges needs {' and '.join(missing)}")
     props = {"preferTimestampNTZ": "true", **(properties or {})}
-    if num_partitions > 1 and lower is not None and upper is not None:
+    if num_partitions > 1:
         df = spark.read.jdbc(
             url, table, column=column, lowerBound=lower, upperBound=upper, numPartitions=num_partitions, properties=props
         )

@@ -125,11 +125,11 @@ def publish_version(spark: SparkSession, df: DataFrame, root: str) -> str:
     """Write ``df`` as the next version of the table at ``root`` and return its path."""
     path = next_version_path(spark, root)
     df.write.mode("errorifexists").parquet(path)
-    name_current(spark, root, path)
+    name_current(spark, root, path, df.schema)
     return path
 
 
-def name_current(spark: SparkSession, root: str, path: str) -> None:
+def name_current(spark: SparkSession, root: str, path: str, schema: StructType) -> None:
     """Let the catalog's table named like ``root`` show the version at ``path``.
 
     A table or view of that name that does not show a version of ``root`` is left as it is.
@@ -143,12 +143,12 @@ def name_current(spark: SparkSession, root: str, path: str) -> None:
         about = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
         if f"{root.rstrip('/').split(':', 1)[-1].lstrip('/')}/{VERSION_FOLDER}/" not in (about.get("Location") or ""):
             return
-        if spark.table(name).schema == spark.read.parquet(path).schema:
+        if spark.table(name).schema.simpleString() == schema.simpleString():
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
             spark.catalog.refreshTable(name)
             return
         spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
+    spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
 
 
 def merge_by_key(
@@ -180,10 +180,13 @@ def merge_by_key(
 def append_changes(batch: DataFrame, batch_id: int, root: str) -> None:
     """Add the changed rows of one micro-batch to the change table at ``root``.
 
-    Only changed keys are written.  A batch that is replayed after a stop adds the same rows
-    again, which :func:`read_changes` reads as one.
+    Only changed keys are written, into a folder of the batch.  A batch that is replayed after its folder was
+    completed is not written again.
     """
-    batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(root)
+    folder = f"{root.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
+    fs, done = _fs(batch.sparkSession, f"{folder}/_SUCCESS")
+    if not fs.exists(done):
+        batch.write.mode("append").parquet(folder)
 
 
 def read_changes(spark: SparkSession, root: str, keys: Sequence[str], schema: StructType) -> DataFrame:

@@ -22,7 +22,3 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
         raise KeyError(f"unknown table {name!r}")
     df = spark.read.parquet(table_location(source_dir, name))
     return conform(df, ALL_TABLES[name], name)
-
-
-def read_tables(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, source_dir, n) for n in names]

@@ -48,6 +48,12 @@ def test_git_commit_merge_keeps_one_row_per_id(spark, sf001, scratch):
     assert ok, why
 
 
+def test_partitioned_jdbc_reads_need_both_bounds(spark):
+    for bounds, missing in (({}, "lower and upper"), ({"lower": 1}, "upper"), ({"upper": 9}, "lower")):
+        with pytest.raises(ValueError, match=f"needs {missing}$"):
+            jdbc.read_jdbc_table(spark, "jdbc:none", "git_commit", GIT_COMMIT, num_partitions=4, **bounds)
+
+
 def test_snapshot_load_counts(spark, sf001, scratch):
     names = ["repository", "git_author", "git_commit", "commit_log", "pull_request", "pull_commit", "repository_contributor"]
     raw = {n: spark.read.parquet(table_location(sf001, n)) for n in names}
@@ -190,13 +196,32 @@ def test_reports_are_written_in_reading_order(spark, data_root, scratch, folder)
         ok, why = same_rows(rows(written.drop("position")), rows(expected))
         assert ok, (name, why)
 
-    names = jobs.REPORT_KEYS["contributor_scorecard"]
-    scorecard = spark.table("contributor_scorecard_ordered").orderBy("position").collect()
-    order = [(-r.total_commits, *[(r[n] is not None, r[n] or 0) for n in names]) for r in scorecard]
-    assert order == sorted(order)
-    tenure = spark.table("contributor_tenure_ordered").orderBy("position").collect()
-    days = [(r.repo_id, r.total_days_spent_contributor is None, -(r.total_days_spent_contributor or 0)) for r in tenure]
-    assert days == sorted(days)
+        ordered = written.orderBy("position").collect()
+        order = [_reading_place(name, r) for r in ordered]
+        assert order == sorted(order), name
+        keys = {r.position: r.row_key for r in index if r.report == name}
+        for r in ordered:
+            values = [r[key] for key in jobs.REPORT_KEYS[name]]
+            assert keys[r.position] == [None if v is None else str(v) for v in values], name
+
+
+# The measure that each report is sorted by, and the column that groups its rows, if any.
+SORTED_BY = {
+    "contributor_tenure": ("total_days_spent_contributor", "repo_id"),
+    "contributor_activity": ("total_commits", "repository_id"),
+    "code_instability": ("churn_per_commit", None),
+    "repository_complexity": ("complexity_of_code", None),
+}
+
+
+def _reading_place(report, row):
+    """Where ``row`` belongs: by day, or group by group with the largest first and missing measures last."""
+    if report == "daily_fix_feature_trend":
+        return (row.commit_date is not None, row.commit_date)
+    measure, group = SORTED_BY.get(report, ("total_commits", None))
+    keys = [(row[key] is not None, row[key] or 0) for key in jobs.REPORT_KEYS[report]]
+    first = [(row[group] is not None, row[group] or 0)] if group else []
+    return (*first, row[measure] is None, -(row[measure] or 0), *keys)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])

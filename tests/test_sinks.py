@@ -16,6 +16,7 @@ def test_replayed_batches_change_nothing(spark, scratch):
     expected = {(1, None), (None, 20), (2, 5)}
     assert {tuple(r) for r in read_changes(spark, root, ["k"], schema).collect()} == expected
     append_changes(second, 1, root)
+    assert spark.read.parquet(root).count() == 4
     assert sorted(map(str, read_changes(spark, root, ["k"], schema).collect())) == sorted(
         str(r) for r in spark.createDataFrame(list(expected), schema).collect()
     )
