@@ -3,19 +3,27 @@
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Iterator, Sequence
+import struct
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
-from tokenizers import Tokenizer, pre_tokenizers
+import pyarrow as pa
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from commitscope.llm.worker_cache import held
 
-# White space as Unicode defines it: Python's \s also has four separators, \x1c to \x1f.
-_WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-_GROUP_CHARACTERS = 1_000_000
+_GROUP_CHARACTERS = 8_000_000
 _LONGEST_CACHED = 64
 _SHORT_WORD = 8
+# Letters below this one are letters in every version of Unicode that a library may follow.
+_NEWER_LETTERS = "\u0250"
+
+
+def byte_letters() -> dict[int, int]:
+    """The character that stands for each byte in a byte-level vocabulary: visible ones for themselves, then from 256 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = (byte for byte in range(256) if byte not in visible)
+    return {byte: 256 + place for place, byte in enumerate(hidden)}
 
 
 def worker_encoder(path: str) -> Encoder:
@@ -27,8 +35,8 @@ class Encoder:
     """Gives ids as little-endian unsigned 32-bit integers, without added special tokens.
 
     A byte-level tokenizer never joins a character to white space after it, so a text's
-    ids are those of its words, each with the white space before it; words repeat, and
-    the library sees each once.  Any other tokenizer gets whole texts.  At ``limit``
+    ids are those of its words, each with the white space before it.  Words repeat: Arrow numbers those of
+    many texts, and the library sees each different one once.  Any other tokenizer gets whole texts.  At ``limit``
     words the cache keeps the short ones, which are the most frequent, unless they fill half of it.
     """
 
@@ -46,10 +54,25 @@ class Encoder:
             and before.use_regex
             and not before.add_prefix_space
         )
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.model = self.tokenizer.model
+        self.merges_words = self.by_word and isinstance(self.model, models.BPE) and not any(map(_only_letters, added))
+        self.byte_letters = byte_letters()
+        self.space = chr(self.byte_letters[ord(" ")])
 
     def _ids(self, texts: Sequence[str]) -> Iterator[bytes]:
         for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array(found.ids, "<u4").tobytes()
+            yield struct.pack(f"<{len(ids := found.ids)}I", *ids)
+
+    def _letter_ids(self, words: Iterable[str]) -> Iterator[bytes]:
+        """As :meth:`_ids` for words of letters, which the tokenizer's model merges as they are."""
+        for word in words:
+            if word.isascii():
+                written = self.space + word[1:] if word[0] == " " else word
+            else:
+                written = word.encode().decode("latin-1").translate(self.byte_letters)
+            found = self.model.tokenize(written)
+            yield struct.pack(f"<{len(found)}I", *[token.id for token in found])
 
     def encode(self, texts: Sequence[str]) -> Iterator[bytes]:
         """The ids of each text, in order."""
@@ -67,18 +90,63 @@ class Encoder:
         yield from self._group(group)
 
     def _group(self, texts: list[str]) -> Iterator[bytes]:
-        words = [_WORD.findall(text) for text in texts]
+        parts = [text.encode() for text in texts]
+        data = b"".join(parts)
+        texts_at = np.cumsum([0, *map(len, parts)])
+        words_at = _word_starts(np.frombuffer(data, np.uint8), texts_at)
+        offsets = np.append(words_at, len(data)).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(words_at), pa.py_buffer(offsets), pa.py_buffer(data)).dictionary_encode()
+        ids = pa.array(self._word_ids(words.dictionary.to_pylist()), pa.binary()).take(words.indices)
+        _, ends, body = ids.buffers()
+        body = body.to_pybytes() if body else b""
+        places = np.frombuffer(ends, np.int32)[np.searchsorted(words_at, texts_at)].tolist() if len(ids) else [0] * len(texts_at)
+        for start, end in zip(places, places[1:]):
+            yield body[start:end]
+
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each of some different words."""
         if len(self.known) > self.limit:
             short = {word: ids for word, ids in self.known.items() if len(word) <= _SHORT_WORD}
             self.known = short if 2 * len(short) < self.limit else {}
-        new = set().union(*words).difference(self.known)
+        found = list(map(self.known.get, words))
+        if None not in found:
+            return found
+        new = [word for word, ids in zip(words, found) if ids is None]
         # A letter and the comma or full stop after it are always separate.
-        ended = {word for word in new if word[-1] in ",." and word[-2:-1].isalpha()}
-        plain = list((new - ended) | {word[:-1] for word in ended}.difference(self.known) | {",", "."})
-        self.known.update(zip(plain, self._ids(plain), strict=True))
+        ended = [word for word in new if word[-1] in ",." and word[-2:-1].isalpha()]
+        plain = list({*new, *(word[:-1] for word in ended), ",", "."}.difference(ended, self.known))
+        letters = [word for word in plain if self.merges_words and _only_letters(word)]
+        others = list(set(plain).difference(letters))
+        self.known.update(zip(letters, self._letter_ids(letters), strict=True))
+        self.known.update(zip(others, self._ids(others), strict=True))
         for word in ended:
             self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
-        yield from [b"".join(map(self.known.__getitem__, each)) for each in words]
+        found = list(map(self.known.__getitem__, words))
         for word in new:
             if len(word) > _LONGEST_CACHED:
                 del self.known[word]
+        return found
+
+
+def _only_letters(word: str) -> bool:
+    """Whether a word is letters only, perhaps after one space, and so never split before merging."""
+    return word[word[:1] == " " :].isalpha() and (word.isascii() or max(word) < _NEWER_LETTERS)
+
+
+def _word_starts(data: np.ndarray, texts_at: np.ndarray) -> np.ndarray:
+    """Where words begin in the UTF-8 of several texts: at each text, and where white space follows another character.
+
+    Only ASCII white space counts.  None begins right after what may be white space of another script, so
+    a run of white space always stays together.
+    """
+    blank = (data == 32) | ((data >= 9) & (data <= 13))
+    starts = np.flatnonzero(blank[1:] & ~blank[:-1]) + 1
+    last, before = data[starts - 1], data[np.maximum(starts - 2, 0)]
+    # The last two bytes of U+0085, U+00A0, U+1680, U+2000 to U+200A, U+2028, U+2029, U+202F, U+205F and U+3000.
+    wide = ((before == 0xC2) & ((last == 0x85) | (last == 0xA0))) | ((before == 0x9A) & (last == 0x80))
+    wide |= (before == 0x80) & (((last >= 0x80) & (last <= 0x8A)) | (last == 0xA8) | (last == 0xA9) | (last == 0xAF))
+    wide |= (before == 0x81) & (last == 0x9F)
+    begins = np.zeros(len(data), bool)
+    begins[starts[~wide]] = True
+    begins[texts_at[:-1][np.diff(texts_at) > 0]] = True
+    return np.flatnonzero(begins)
