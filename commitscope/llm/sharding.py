@@ -15,6 +15,7 @@ from commitscope.llm.storage import keep
 SHARDS = 16
 UNITS_PER_CELL = 50_000
 PARTS_PER_SHARD = 50
+PARTS_PER_LIMIT = 8
 # Bytes must come out near equal; tokens and rows follow as far as that allows.
 WEIGHTS = (1.0, 0.05, 0.05)
 
@@ -25,11 +26,12 @@ def balanced_shards(
     """``<id>, size, text_crc32, law, shard, slot, grown_shard`` for every row.
 
     The law is ``bytes``: shards have near-equal sums of ``size``, the UTF-8 bytes of a text
-    (null: none) plus 1.  Equal texts form a group and stay together, unless the group is larger than
-    a fiftieth of a shard; then it is cut into parts.  Groups and parts are dealt to cells by
-    hash.  A cell is packed by one task, largest first: each goes where the dot product of its
-    bytes, tokens and rows with the shard's residual capacity is highest.  Each cell turns its
-    shards by its own number, so small differences do not add up.
+    (null: none) plus 1.  Equal texts form a group and stay together, unless no shard has room left for all
+    of them.  Each group goes where the dot product of its bytes, tokens and rows with the shard's residual
+    capacity is highest, largest first.  Groups above a fiftieth of a shard, of which there are few, are
+    placed before all others; one that fits nowhere is cut into parts of an eighth of that size.  The other groups
+    are dealt to cells by hash, and a cell is packed by one task into its share of the room left.  Each cell turns
+    its shards by its own number, so small differences do not add up.
 
     ``slot`` numbers a shard's rows from 0 by id.  ``grown_shard`` is null, as this law moves rows
     when the number of shards changes.
@@ -45,32 +47,39 @@ def balanced_shards(
         ),
         "shard-rows",
     )
-    total = rows.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    limit = max(1, total // (shards * PARTS_PER_SHARD))
-    parts = rows.groupBy("group", "text_crc32").agg(F.ceil(F.sum("size") / F.lit(limit)).alias("parts"))
-    cut = keep(
-        rows.join(parts, ["group", "text_crc32"]).withColumn("part", F.pmod(F.xxhash64("id"), "parts")).drop("parts"),
-        "shard-parts",
+    measures = ["size", "tokens", "rows"]
+    group = ["group", "text_crc32"]
+    groups = keep(
+        rows.groupBy(*group).agg(F.sum("size").alias("size"), F.sum("tokens").alias("tokens"), F.count("*").alias("rows")),
+        "shard-groups",
     )
-    unit = ["group", "text_crc32", "part"]
+    totals = [total or 0 for total in groups.agg(*(F.sum(c) for c in measures)).first()]
+    limit = max(1, totals[0] // (shards * PARTS_PER_SHARD))
+    # At most shards * PARTS_PER_SHARD groups can be larger than the limit.
+    large = groups.where(F.col("size") > limit).orderBy(F.desc("size"), *group).collect()
+    whole, room = _place_large([[g[c] for c in measures] for g in large], totals, shards)
+    known = [(g["group"], g["text_crc32"], at, PARTS_PER_LIMIT * -(-g["size"] // limit)) for g, at in zip(large, whole, strict=True)]
+    chosen = F.broadcast(rows.sparkSession.createDataFrame(known, "group bigint, text_crc32 bigint, shard int, parts bigint"))
+    marked = rows.join(chosen, group, "left")
+    parted = marked.where("shard IS NULL").withColumn("part", F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1)))).drop("shard")
+    unit = [*group, "part"]
     units = keep(
-        cut.groupBy(*unit).agg(F.sum("size").alias("size"), F.sum("tokens").alias("tokens"), F.count("*").alias("rows")),
+        parted.groupBy(*unit).agg(F.sum("size").alias("size"), F.sum("tokens").alias("tokens"), F.count("*").alias("rows")),
         "shard-units",
     )
     cells = max(1, -(-units.count() // UNITS_PER_CELL))
     dealt = units.withColumn("cell", F.pmod(F.xxhash64(*unit, F.lit(1)), F.lit(cells)).cast("int"))
-    loads = {
-        row["cell"]: (row["size"], row["tokens"], row["rows"])
-        for row in dealt.groupBy("cell").agg(*(F.sum(c).alias(c) for c in ("size", "tokens", "rows"))).collect()
-    }
+    loads = {row["cell"]: tuple(row[c] for c in measures) for row in dealt.groupBy("cell").agg(*(F.sum(c).alias(c) for c in measures)).collect()}
     schema = "group bigint, text_crc32 bigint, part bigint, shard int"
     placed = (
         dealt.repartition(cells, "cell")
         .sortWithinPartitions("cell", F.desc("size"), *unit)
-        .mapInArrow(_pack(loads, shards), schema)
+        .mapInArrow(_pack(loads, room), schema)
     )
+    found = ["id", "size", "text_crc32", "shard", F.lit(1).alias("one")]
+    located = marked.where("shard IS NOT NULL").select(*found).unionByName(parted.join(placed, unit).select(*found))
     numbered = with_total_before(
-        cut.join(placed, unit).select("id", "size", "text_crc32", "shard", F.lit(1).alias("one")),
+        located,
         "shard", [F.col("id"), F.col("text_crc32")], "one", "shard-slots",
     )
     return numbered.select(
@@ -96,17 +105,34 @@ def place(vectors: np.ndarray, residual: np.ndarray) -> np.ndarray:
     return bins
 
 
-def _pack(loads: dict[int, tuple[int, int, int]], shards: int):
+def _place_large(groups: list[list[int]], totals: list[int], shards: int) -> tuple[list[int | None], np.ndarray]:
+    """A shard for each group, or None where no shard has the bytes left, and each shard's weighted share of the room that remains."""
+    scale = np.maximum(np.array(totals, float), 1)
+    residual = np.full((shards, 3), 1 / shards)
+    found: list[int | None] = []
+    for group in groups:
+        vector = np.array(group) / scale
+        fits = residual[:, 0] >= vector[0]
+        best = int(np.where(fits, residual @ (vector * WEIGHTS), -np.inf).argmax())
+        found.append(best if fits.any() else None)
+        if fits.any():
+            residual[best] -= vector
+    # Tokens and rows fill a shard as its bytes do, and weigh less the fewer bytes are left to even out.
+    left = residual[:, 0].sum()
+    return found, residual[:, :1] / max(left, 1e-12) * np.sqrt([WEIGHTS[0], *(left * w for w in WEIGHTS[1:])])
+
+
+def _pack(loads: dict[int, tuple[int, int, int]], room: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         residual: dict[int, np.ndarray] = {}
-        weights = np.sqrt(np.array(WEIGHTS))
+        weights, shards = room.sum(axis=0), len(room)
         for batch in batches:
             cells = batch.column("cell").to_numpy()
             sizes = np.column_stack([batch.column(c).to_numpy() for c in ("size", "tokens", "rows")])
             found = np.empty(len(cells), np.int32)
             for cell in np.unique(cells):
                 if cell not in residual:
-                    residual = {cell: np.full((shards, 3), 1 / shards) * weights}
+                    residual = {cell: np.roll(room, -int(cell), axis=0)}
                 mine = cells == cell
                 vectors = sizes[mine] / np.array(loads[int(cell)], float) * weights
                 found[mine] = (place(vectors, residual[cell]) + cell) % shards

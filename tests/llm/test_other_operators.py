@@ -110,6 +110,19 @@ def test_shards_are_even_and_numbered(make_documents, odd_texts):
     assert balanced_shards(make_documents(["a"]).where("false")).count() == 0
 
 
+def test_equal_texts_share_a_shard_while_there_is_room(make_documents):
+    rng = random.Random(5)
+    # Made-up sizes: forty copies that fill a ninth of a shard, a group of nine tenths of one, and one of three shards.
+    texts = ["c" * 108] * 40 + ["d" * 99] * 350 + ["e" * 49] * 2400 + ["y" * rng.randrange(700) for _ in range(1400)]
+    rows = balanced_shards(make_documents(texts)).collect()
+    shards, sizes = defaultdict(set), defaultdict(int)
+    for row in rows:
+        shards[texts[row["doc_id"]]].add(row["shard"])
+        sizes[row["shard"]] += row["size"]
+    assert len(shards["c" * 108]) == len(shards["d" * 99]) == 1 < len(shards["e" * 49])
+    assert max(sizes.values()) < 1.02 * min(sizes.values()) and len(rows) == len(texts)
+
+
 def _labelled(n, seed):
     """Made-up sentences in which two invented words, 'grobnar' and 'vexilk...', stand for insults."""
     rng = random.Random(seed)
