@@ -1,8 +1,7 @@
-"""Near-duplicate embeddings: every pair is compared or shown to be too far apart."""
+"""Near-duplicate embeddings by sorted passes over random hashes."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -12,53 +11,76 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitscope.llm.components import smallest_reachable
-from commitscope.llm.storage import keep, new_file_folder, open_folder
+from commitscope.llm.hot_keys import look_up
+from commitscope.llm.storage import keep
 
+PASSES = 12
+WINDOW = 2048
+SAMPLE = 4000
+HASH_BITS = 63
 BLOCK_VECTORS = 4096
-MAX_PIVOTS = 1024
-_STEP = 512
-_SLACK = 1e-5
+_STEP = 256
 
 
-class Block(NamedTuple):
-    """A file of vectors of one length; all lie within ``reach`` radians of ``centre``."""
+class Sample(NamedTuple):
+    """Sampled vectors of one length: ids, unit rows, and the first sampled id that each is linked with."""
 
-    file: str
-    length: int
-    centre: np.ndarray
-    reach: float
+    ids: np.ndarray
+    units: np.ndarray
+    first: np.ndarray
 
 
 def similar_vectors(
-    embeddings: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = 0.95
+    embeddings: DataFrame,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+    cosine: float = 0.95,
+    passes: int = PASSES,
+    window: int = WINDOW,
+    recall: float = 0.995,
 ) -> DataFrame:
     """``<id>, n_links, component_id, kept`` for every row.
 
-    Vectors are linked when their cosine, in double precision, is at least ``cosine``.  Vectors near the
-    same pivot are stored in blocks, and each block is compared with itself and with half of the others, so that
-    every pair of blocks meets once.  A vector skips a block only where the triangle inequality for angles
-    rules out a link to any vector in it, so no link is missed, however close together the vectors lie.  The work
-    grows with the square of the number of vectors that cannot be ruled out.
+    Vectors are linked when their cosine, in double precision, is at least ``cosine``.  Equal vectors are
+    combined first.  In each pass the others are sorted by 63 random hashes in a row and compared with the
+    ``window`` before them; components are the union over all passes.  A hash tells on which side of a random plane
+    through a sampled vector a vector lies, so that a topic with many vectors is divided further than a small one.
 
-    A null, empty or zero vector, or one with null or non-finite parts,
-    has no links and is its own component; vectors of different lengths are never linked.  Ids are
-    expected to be unique and not null; a row with a null id has no links.
+    After every ``passes`` passes the links of ``SAMPLE`` vectors, found by comparing these with all others, are
+    looked up in the components.  More passes follow until at least the share ``recall`` of the sampled groups is
+    complete, so denser and larger tables get more passes.  Links are then counted exactly within components, in
+    pairs of blocks: that work grows with the square of a component's different vectors.
+
+    A null, empty or zero vector, or one with null or non-finite parts, has no links and is its own component;
+    vectors of different lengths are never linked.  A row with a null id has no links.  Rows that repeat an
+    id get one result: the most links and the smallest component among them.  An empty table gives an empty result.
     """
-    rows = embeddings.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    kind = embeddings.select(vector_col).schema[0].dataType.simpleString()
+    exact = kind if kind == "array<float>" else "array<double>"
+    rows = embeddings.select(F.col(id_col).alias("id"), F.col(vector_col).cast(exact).alias("vector"))
     good = F.size("vector") > 0
     good &= F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     good &= F.exists("vector", lambda x: x != 0)
     usable = rows.where("id is not null").where(F.coalesce(good, F.lit(False)))
-    folder, blocks = _write_blocks(usable, cosine)
-    spark = embeddings.sparkSession
-    tasks = spark.range(0, len(blocks), 1, max(1, len(blocks)))
-    found = tasks.mapInArrow(_compare(folder, blocks, cosine), "a bigint, b bigint, n bigint")
-    links = keep(found.groupBy("a", "b").agg(F.sum("n").alias("n")), "vector-links")
-    components = smallest_reachable(links.where("b is not null").select("a", "b"))
-    counts = links.where("b is null").select(F.col("a").alias("counted"), F.col("n").alias("n_links"))
-    linked = components.join(counts, components["node"] == counts["counted"]).select("node", "component", "n_links")
+    vectors = keep(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
+    components = _components(vectors, exact, cosine, passes, window, recall)
+    counts = _link_counts(vectors, components, cosine)
+    found = (
+        vectors.join(components.join(counts, "node"), F.col("id") == F.col("node"), "left")
+        .where("copies > 1 or node is not null")
+        .select(
+            "vector",
+            "copies",
+            (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+            F.coalesce("component", "id").alias("component"),
+        )
+    )
+    results = look_up(usable, keep(found, "vector-groups"), "vector", "copies", usable.count())
+    results = results.groupBy(F.col("id").alias("found")).agg(
+        F.max("n_links").alias("n_links"), F.min("component").alias("component")
+    )
     component = F.coalesce("component", "id")
-    return rows.select("id").join(linked, F.col("id") == F.col("node"), "left").select(
+    return rows.select("id").join(results, F.col("id") == F.col("found"), "left").select(
         F.col("id").alias(id_col),
         F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
         component.alias("component_id"),
@@ -68,174 +90,224 @@ def similar_vectors(
 
 def unit_rows(vectors: pa.Array) -> np.ndarray:
     """Rows of one length, scaled to unit length in double precision."""
-    flat = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+    flat = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
     flat = flat / np.abs(flat).max(axis=1, keepdims=True)
     return flat / np.sqrt((flat * flat).sum(axis=1, keepdims=True))
 
 
-def near_pairs(left: np.ndarray, right: np.ndarray, left32: np.ndarray, right32: np.ndarray, cosine: float) -> np.ndarray | None:
-    """Which unit rows of ``left`` and ``right`` have a cosine of at least ``cosine``; None where none has.
+def near_pairs(left: np.ndarray, right: np.ndarray, left32: np.ndarray, right32: np.ndarray, cosine: float) -> np.ndarray:
+    """Which unit rows of ``left`` and ``right`` have a cosine of at least ``cosine``.
 
     Single precision settles all but the cosines within its rounding error of the limit.
     """
     error = (left.shape[1] + 4) * np.finfo(np.float32).eps
     cosines = left32 @ right32.T
-    if not cosines.size or cosines.max() < cosine - error:
-        return None
-    near = cosines >= cosine
-    unsure = (np.abs(cosines - np.float32(cosine)) <= error).any(axis=1)
+    near = cosines >= np.float32(cosine - error)
+    maybe = np.flatnonzero(near.any(axis=1))
+    unsure = maybe[(near[maybe] & (cosines[maybe] <= np.float32(cosine + error))).any(axis=1)]
     near[unsure] = left[unsure] @ right.T >= cosine
     return near
 
 
-def groups_within(near: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric matrix of links, the first row that it reaches."""
-    first = np.full(len(near), -1)
-    for i in range(len(near)):
-        if first[i] < 0:
-            first[i], reached = i, np.array([i])
-            while len(reached):
-                reached = np.flatnonzero(near[reached].any(axis=0) & (first < 0))
-                first[reached] = i
-    return first
-
-
-def _write_blocks(usable: DataFrame, cosine: float) -> tuple[str, list[Block]]:
-    """Store the vectors by nearest pivot in files of at most ``BLOCK_VECTORS``; the folder and its blocks."""
-    wanted = min(MAX_PIVOTS, -(-usable.count() // BLOCK_VECTORS))
-    pivots: dict[int, list] = {}
-    for row in usable.orderBy(F.xxhash64("id"), "id").limit(wanted).collect():
-        pivots.setdefault(len(row["vector"]), []).append(row["vector"])
-    units = {length: unit_rows(pa.array(vectors, pa.list_(pa.float64()))) for length, vectors in pivots.items()}
-    folder = new_file_folder(usable.sparkSession, "vector-blocks")
-    written = (
-        usable.mapInArrow(_nearest(units), "length int, pivot int, id bigint, vector array<double>")
-        .repartitionByRange("length", "pivot", "id")
-        .sortWithinPartitions("length", "pivot", "id")
-        .mapInArrow(_store(folder, BLOCK_VECTORS, cosine), "file string, length int, centre array<double>, reach double")
-    )
-    blocks = [Block(r["file"], r["length"], np.array(r["centre"]), r["reach"]) for r in written.collect()]
-    return folder, sorted(blocks, key=lambda block: (block.length, block.file))
-
+def _components(vectors: DataFrame, kind: str, cosine: float, passes: int, window: int, recall: float) -> DataFrame:
+    """``node, component`` of all linked vectors, after as many passes as the sampled links need."""
+    sample = _draw(vectors, cosine)
+    ids = [(int(i),) for part in sample.values() for i in part.ids]
+    sampled = F.broadcast(vectors.sparkSession.createDataFrame(ids, "a bigint"))
+    wanted = keep(vectors.select("id", "vector").mapInArrow(_sampled_links(sample, cosine), "a bigint, b bigint"), "sampled-links")
+    components, done = None, 0
+    while True:
+        links = (
+            vectors.select("id", "vector")
+            .mapInArrow(_keys(sample, range(done, done + passes)), f"pass bigint, key bigint, id bigint, vector {kind}")
+            .repartitionByRange("pass", "key", "id")
+            .sortWithinPartitions("pass", "key", "id")
+            .mapInArrow(_windows(cosine, window), "a bigint, b bigint")
+        )
+        if components is not None:
+            links = links.union(components.select("node", "component"))
+        components, done = keep(smallest_reachable(links), "vector-components"), done + passes
+        of_sample = sampled.join(components, F.col("a") == F.col("node")).select("a", F.col("component").alias("group"))
+        reached = F.coalesce(F.col("group") == F.col("component"), F.lit(False))
+        share = (
+            wanted.join(components, F.col("b") == F.col("node"), "left")
+            .join(F.broadcast(of_sample), "a", "left")
+            .groupBy("a")
+            .agg(F.min(reached.cast("int")).alias("complete"))
+            .agg(F.avg("complete"))
+            .first()[0]
+        )
+        if share is None or share >= recall:
+            return components
+
+
+def _draw(vectors: DataFrame, cosine: float) -> dict[int, Sample]:
+    """At most ``SAMPLE`` vectors by a hash of their ids, by length."""
+    drawn: dict[int, list] = {}
+    for row in vectors.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).collect():
+        drawn.setdefault(len(row["vector"]), []).append(row)
+    sample = {}
+    for length, rows in drawn.items():
+        ids = np.array([row["id"] for row in rows])
+        units = unit_rows(pa.array([row["vector"] for row in rows], pa.list_(pa.float64())))
+        groups = np.arange(len(ids))
+        spanning_links(units, groups, 0, cosine, len(ids))
+        first = np.unique(groups, return_index=True, return_inverse=True)
+        sample[length] = Sample(ids, units, ids[first[1][first[2]]])
+    return sample
+
+
+def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    lengths = np.array([len(v) for v in batch.column("vector")])
+    for length in np.unique(lengths).tolist():
+        yield length, batch.filter(pa.array(lengths == length))
+
+
+def _sampled_links(sample: dict[int, Sample], cosine: float):
+    """Each vector that is linked with sampled ones, once for every group of these."""
 
-def _nearest(pivots: dict[int, np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = np.array([len(v) for v in batch.column("vector")], np.int32)
-            nearest = np.zeros(len(lengths), np.int32)
-            for length in set(lengths.tolist()) & set(pivots):
-                mine = lengths == length
-                nearest[mine] = (unit_rows(batch.column("vector").filter(pa.array(mine))) @ pivots[length].T).argmax(axis=1)
-            columns = [pa.array(lengths), pa.array(nearest), batch.column("id"), batch.column("vector")]
-            yield pa.RecordBatch.from_arrays(columns, names=["length", "pivot", "id", "vector"])
+        singles = {length: part.units.astype(np.float32) for length, part in sample.items()}
+        for length, part in (found for batch in batches for found in _by_length(batch)):
+            if length not in sample:
+                continue
+            ids, units = part.column("id").to_numpy(), unit_rows(part.column("vector"))
+            for start in range(0, len(ids), _STEP):
+                rows = slice(start, start + _STEP)
+                near = near_pairs(units[rows], sample[length].units, units[rows].astype(np.float32), singles[length], cosine)
+                i, j = np.nonzero(near)
+                pairs = np.unique(np.stack([sample[length].first[j], ids[rows][i]]), axis=1)
+                yield _links(*pairs[:, pairs[0] != pairs[1]])
 
     return run
 
 
-def _store(folder: str, block_vectors: int, cosine: float):
+def _keys(sample: dict[int, Sample], numbers: range):
+    """Every vector once for each pass, with its hashes in that pass as one number."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = open_folder(folder)
-        place, held, size = None, [], 0
+        planes: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
+        places = np.int64(1) << np.arange(HASH_BITS - 1, -1, -1, dtype=np.int64)
+        for length, part in (found for batch in batches for found in _by_length(batch)):
+            units = unit_rows(part.column("vector"))
+            for number in numbers:
+                if (length, number) not in planes:
+                    rng = np.random.default_rng([length, number])
+                    directions = rng.standard_normal((length, HASH_BITS))
+                    through = np.zeros((HASH_BITS, length))
+                    if length in sample:
+                        through = sample[length].units[rng.integers(0, len(sample[length].ids), HASH_BITS)]
+                    planes[length, number] = directions, (through * directions.T).sum(axis=1)
+                directions, offsets = planes[length, number]
+                keys = (units @ directions > offsets) @ places
+                label = pa.array(np.full(len(units), (number << 32) + length))
+                yield pa.RecordBatch.from_arrays(
+                    [label, pa.array(keys), part.column("id"), part.column("vector")], names=["pass", "key", "id", "vector"]
+                )
 
-        def stored() -> pa.RecordBatch:
-            ids, units = (np.concatenate(parts) for parts in zip(*held, strict=True))
-            units32, near = units.astype(np.float32), np.zeros((len(ids), len(ids)), bool)
-            for start in range(0, len(ids), _STEP):
-                rows = slice(start, start + _STEP)
-                links = near_pairs(units[rows], units, units32[rows], units32, cosine)
-                if links is not None:
-                    near[rows] = links
-            first = groups_within(near | near.T)
-            order = np.argsort(first, kind="stable")
-            name = uuid.uuid4().hex
-            with file_system.open_output_stream(f"{path}/{name}", compression=None) as out:
-                out.write(ids[order].tobytes() + ids[first[order]].tobytes() + units[order].tobytes())
-            mean = units.sum(axis=0)
-            centre = mean / np.linalg.norm(mean) if mean.any() else units[0]
-            reach = float(np.arccos(np.clip(units @ centre, -1, 1)).max())
-            return pa.RecordBatch.from_pylist(
-                [{"file": name, "length": units.shape[1], "centre": centre.tolist(), "reach": reach}],
-                pa.schema([("file", pa.string()), ("length", pa.int32()), ("centre", pa.list_(pa.float64())), ("reach", pa.float64())]),
-            )
+    return run
 
+
+def spanning_links(units: np.ndarray, groups: np.ndarray, fresh: int, cosine: float, window: int) -> list[tuple[int, int]]:
+    """Links of at least ``cosine`` between rows at most ``window`` apart that join two ``groups``; merges them in place.
+
+    Only pairs whose later row is at or after ``fresh`` are looked at.
+    """
+    links, units32 = [], units.astype(np.float32)
+    for start in range(fresh, len(units), _STEP):
+        end, low = min(start + _STEP, len(units)), max(0, start - window)
+        near = near_pairs(units[start:end], units[low:end], units32[start:end], units32[low:end], cosine)
+        near[np.arange(end - start), np.arange(start, end) - low] = False
+        for i in np.flatnonzero(near.any(axis=1)):
+            found = np.flatnonzero(near[i]) + low
+            others, places = np.unique(groups[found], return_index=True)
+            for group, place in zip(others, found[places], strict=True):
+                if group != groups[start + i]:
+                    links.append((int(place), int(start + i)))
+                    groups[groups == groups[start + i]] = group
+    return links
+
+
+def _windows(cosine: float, window: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, ids, units, groups, number = None, np.empty(0, np.int64), None, np.empty(0, np.int64), 0
         for batch in batches:
-            places = np.stack([batch.column("length").to_numpy(), batch.column("pivot").to_numpy()], axis=1)
-            start = 0
-            while start < len(places):
-                if held and (size == block_vectors or tuple(places[start]) != place):
-                    yield stored()
-                    held, size = [], 0
-                place = tuple(places[start])
-                same = (places[start : start + block_vectors - size] == place).all(axis=1)
-                count = len(same) if same.all() else int(same.argmin())
-                part = batch.slice(start, count)
-                held.append((part.column("id").to_numpy(), unit_rows(part.column("vector"))))
-                start, size = start + count, size + count
-        if held:
-            yield stored()
+            labels = batch.column("pass").to_numpy()
+            for label in np.unique(labels):
+                part = batch.filter(pa.array(labels == label))
+                new = unit_rows(part.column("vector"))
+                if label != last:
+                    last, ids, units, groups = label, ids[:0], new[:0], groups[:0]
+                fresh = len(ids)
+                ids, units = np.r_[ids, part.column("id").to_numpy()], np.vstack([units, new])
+                groups = np.r_[groups, np.arange(number, number + len(new))]
+                number += len(new)
+                links = np.array(spanning_links(units, groups, fresh, cosine, window), np.int64).reshape(-1, 2)
+                yield _links(ids[links[:, 0]], ids[links[:, 1]])
+                ids, units, groups = ids[-window:], units[-window:], groups[-window:]
 
     return run
 
 
-def later_half(place: int, size: int) -> list[int]:
-    """The places on a ring of ``size`` that ``place`` meets, so that every two places meet once."""
-    steps = (size - 1) // 2 + (size % 2 == 0 and place < size // 2)
-    return [(place + step) % size for step in range(1, steps + 1)]
-
+def _link_counts(vectors: DataFrame, components: DataFrame, cosine: float) -> DataFrame:
+    """``node, others``: how many rows with another vector each vector of a component is linked with.
 
-def _compare(folder: str, blocks: list[Block], cosine: float):
-    """Links of each vector, as ``id, null, number``, and the groups that links join, as ``a, b, 0``."""
-    limit = float(np.arccos(np.clip(cosine, -1, 1)))
+    A component is dealt into blocks, and every two blocks meet in a task of their own.
+    """
+    sizes = keep(components.groupBy("component").agg(F.count("*").alias("size")), "component-sizes")
+    dealt = (
+        look_up(components, sizes, "component", "size", components.count())
+        .withColumn("blocks", F.ceil(F.col("size") / F.lit(BLOCK_VECTORS)))
+        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+        .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+        .select("node", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block")
+    )
+    task = ["component", "low", "high"]
+    return (
+        vectors.join(dealt, F.col("id") == F.col("node"))
+        .select(*task, "block", "id", "copies", "vector")
+        .repartition(*task)
+        .sortWithinPartitions(*task)
+        .mapInArrow(_counts(cosine), "node bigint, n bigint")
+        .groupBy("node")
+        .agg(F.sum("n").alias("others"))
+    )
 
-    def read(file_system, path: str, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        with file_system.open_input_file(f"{path}/{block.file}") as source:
-            data = source.read()
-        size = len(data) // (8 * (block.length + 2))
-        ids, groups = np.frombuffer(data, np.int64, 2 * size).reshape(2, size)
-        return ids, groups, np.frombuffer(data, np.float64, offset=16 * size).reshape(size, block.length)
 
-    def counted(ids: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        some = counts > 0
-        return _links(ids[some], None, counts[some])
+def _counts(cosine: float):
+    def counted(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        """Links inside a block where a task has one block, else across its two blocks."""
+        table = pa.Table.from_batches(parts).combine_chunks()
+        ids, copies, blocks = (table.column(name).to_numpy() for name in ("id", "copies", "block"))
+        units = unit_rows(table.column("vector").combine_chunks())
+        units32, counts = units.astype(np.float32), np.zeros(len(ids), np.int64)
+        own = table.column("low")[0] == table.column("high")[0]
+        for start in range(0, len(ids), _STEP):
+            rows = slice(start, start + _STEP)
+            near = near_pairs(units[rows], units, units32[rows], units32, cosine)
+            if own:
+                near[np.arange(len(near)), np.arange(start, start + len(near))] = False
+            else:
+                near &= blocks[rows, None] != blocks[None, :]
+            counts[rows] = near @ copies
+        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts)], names=["node", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = open_folder(folder)
-        for number in (n for batch in batches for n in batch.column(0).to_pylist()):
-            block = blocks[number]
-            ids, groups, units = read(file_system, path, block)
-            units32, counts = units.astype(np.float32), np.zeros(len(ids), np.int64)
-            grouped = ids != groups
-            yield _links(ids[grouped], groups[grouped], counts[grouped])
-            ring = [other for other in blocks if other.length == block.length]
-            place = next(i for i, other in enumerate(ring) if other.file == block.file)
-            for other in [block, *(ring[i] for i in later_half(place, len(ring)))]:
-                within = np.cos(min(np.pi, other.reach + limit + _SLACK))
-                rows = np.flatnonzero(units @ other.centre >= within)
-                if not len(rows):
-                    continue
-                own = other is block
-                ids2, groups2, units2 = (ids, groups, units) if own else read(file_system, path, other)
-                other32, counts2 = units2.astype(np.float32), np.zeros(len(ids2), np.int64)
-                starts = np.flatnonzero(np.r_[True, groups2[1:] != groups2[:-1]])
-                for part in np.split(rows, range(_STEP, len(rows), _STEP)):
-                    near = near_pairs(units[part], units2, units32[part], other32, cosine)
-                    if near is None:
-                        continue
-                    if own:
-                        near[np.arange(len(part)), part] = False
-                    counts[part] += near.sum(axis=1)
-                    if not own:
-                        counts2 += near.sum(axis=0)
-                        some = near.any(axis=1)
-                        a, b = np.nonzero(np.logical_or.reduceat(near[some], starts, axis=1))
-                        joined = np.unique(np.stack([groups[part][some][a], groups2[starts][b]]), axis=1)
-                        yield _links(*joined, np.zeros(joined.shape[1], np.int64))
-                yield counted(ids2, counts2)
-            yield counted(ids, counts)
+        task, held = None, []
+        for batch in batches:
+            tasks = np.stack([batch.column(name).to_numpy() for name in ("component", "low", "high")], axis=1)
+            starts = np.flatnonzero(np.r_[True, (tasks[1:] != tasks[:-1]).any(axis=1)]) if len(tasks) else []
+            for start, end in zip(starts, [*starts[1:], len(tasks)], strict=True):
+                if held and tuple(tasks[start]) != task:
+                    yield counted(held)
+                    held = []
+                task = tuple(tasks[start])
+                held.append(batch.slice(start, end - start))
+        if held:
+            yield counted(held)
 
     return run
 
 
-def _links(a: np.ndarray, b: np.ndarray | None, n: np.ndarray) -> pa.RecordBatch:
-    ends = pa.nulls(len(a), pa.int64()) if b is None else pa.array(b)
-    return pa.RecordBatch.from_arrays([pa.array(a), ends, pa.array(n)], names=["a", "b", "n"])
+def _links(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])

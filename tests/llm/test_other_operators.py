@@ -11,8 +11,10 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from pyarrow import fs
+from pyspark.sql import functions as F
 
 from commitscope.llm import vectors, warc
+from commitscope.llm.hot_keys import look_up
 from commitscope.llm.mixing import mix_plan
 from commitscope.llm.selection import clean_documents, mixed_documents
 from commitscope.llm.sharding import balanced_shards
@@ -206,7 +208,18 @@ def test_links_are_found_among_many_close_vectors(spark, monkeypatch):
     assert {r["vec_id"]: r["n_links"] for r in rows.collect()} == dict(enumerate(near.sum(axis=1).tolist()))
 
 
-def test_every_two_blocks_meet_once():
-    for size in (1, 2, 3, 8, 9):
-        met = [frozenset((i, j)) for i in range(size) for j in vectors.later_half(i, size)]
-        assert len(met) == len(set(met)) == size * (size - 1) // 2
+def test_vectors_of_empty_tables_and_repeated_ids(spark):
+    columns = "vec_id bigint, embedding array<float>, id int, component string"
+    assert similar_vectors(spark.createDataFrame([], columns)).collect() == []
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (2, [0.0, 1.0]), (2, [2.0, 0.0]), (None, [1.0, 0.0]), (4, [0.0, 1.0])]
+    found = similar_vectors(spark.createDataFrame([(*row, 0, "x") for row in rows], columns)).collect()
+    assert len(found) == len(rows)
+    assert len({tuple(row) for row in found if row["vec_id"] == 2}) == 1
+    assert {row["vec_id"]: row["component_id"] for row in found} == {None: None, 1: 1, 2: 1, 4: 1}
+
+
+def test_frequent_keys_keep_all_their_rows(spark):
+    rows = spark.createDataFrame([(i, None if i % 50 == 0 else 0 if i % 3 == 0 else i) for i in range(3000)], "id bigint, key bigint")
+    groups = rows.dropna().groupBy("key").agg(F.count("*").alias("n"))
+    found = {row["id"]: row["n"] for row in look_up(rows, groups, "key", "n", 3000).collect()}
+    assert found == {i: 980 if i % 3 == 0 else 1 for i in range(3000) if i % 50}
