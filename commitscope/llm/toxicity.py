@@ -27,7 +27,7 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 
 def word_features(word: str) -> list[str]:
     """The whole word, and its beginnings of a few lengths, which inflected forms share."""
-    return [f"={word[:40]}", *[word[:n] for n in PREFIXES if len(word) > n]]
+    return [f"={word}", *[word[:n] for n in PREFIXES if len(word) > n]]
 
 
 @dataclass
@@ -53,12 +53,13 @@ def fit_severity(
     text_col: str = "text",
     grade_col: str = "grade",
     sample_per_grade: int = SAMPLE_PER_GRADE,
+    most_features: int | None = MOST_FEATURES,
 ) -> SeverityModel:
     """Fit on at most ``sample_per_grade`` labelled documents of each grade, picked by a hash of their ids.
 
     ``grades`` holds grades 0, 1, 2, ... by id; rows with a null id or grade are ignored.  Spark
-    draws the sample, extracts its features and keeps the ``MOST_FEATURES`` most
-    telling ones, so the rows that reach the fit are bounded whatever the size of the tables.
+    draws the sample, extracts its features and keeps the ``most_features`` most telling ones, or all telling
+    ones where it is None.  The rows that reach the fit are bounded by the sample whatever the size of the tables.
     Sampled grades are weighted back to their frequency.  With fewer than two grades the expected
     severity is that grade, or 0 without labels.
     """
@@ -80,7 +81,7 @@ def fit_severity(
     sizes = {row["grade"]: row["count"] for row in sample.groupBy("grade").count().collect()}
     if len(sizes) < 2:
         return SeverityModel({}, [500.0] * max(sizes, default=0))
-    telling = _telling(sample.select("grade", F.explode(F.array_distinct("features")).alias("feature")), sizes)
+    telling = _telling(sample.select("grade", F.explode(F.array_distinct("features")).alias("feature")), sizes, most_features)
     names = sorted(row["feature"] for row in telling.collect())
     rows, columns, values, sampled = [], [], [], []
     for i, row in enumerate(sample.mapInArrow(_index(names), "grade int, columns array<int>, n array<int>").collect()):
@@ -111,23 +112,23 @@ def _index(names: list[str]):
     return run
 
 
-def _telling(found: DataFrame, sizes: dict[int, int]) -> DataFrame:
+def _telling(found: DataFrame, sizes: dict[int, int], most: int | None) -> DataFrame:
     """Features whose share of documents differs most between grade 0 and the grades above, in standard errors."""
     clean = max(1, sizes.get(0, 0))
     graded = max(1, sum(n for grade, n in sizes.items() if grade > 0))
     pooled = F.col("documents") / (clean + graded)
     difference = F.col("above") / graded - (F.col("documents") - F.col("above")) / clean
     deviations = F.abs(difference) / F.sqrt(F.greatest(pooled * (1 - pooled), F.lit(1e-9)) * (1 / clean + 1 / graded))
-    return (
+    telling = (
         found.groupBy("feature")
         .agg(F.count("*").alias("documents"), F.count_if(F.col("grade") > 0).alias("above"))
         .where(F.col("documents") >= LEAST_DOCUMENTS)
         .withColumn("deviations", deviations)
         .where(F.col("deviations") >= LEAST_DEVIATIONS)
-        .orderBy(F.desc("deviations"), "feature")
-        .limit(MOST_FEATURES)
-        .select("feature")
     )
+    if most is not None:
+        telling = telling.orderBy(F.desc("deviations"), "feature").limit(most)
+    return telling.select("feature")
 
 
 def fit_ordinal(

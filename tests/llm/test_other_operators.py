@@ -161,6 +161,17 @@ def test_severity_without_two_grades(spark, make_documents):
         assert [r["severity"] for r in severity(documents, model).collect()] == pytest.approx([expected] * 2)
 
 
+def test_severity_tells_long_words_apart_and_limits_features_on_request(spark, make_documents):
+    """Made-up words that differ only in their last letter decide the grade."""
+    stem = "q" * 60
+    documents = make_documents([f"plain text {stem}{'x' if i % 2 else 'y'}" for i in range(200)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id bigint, grade int")
+    model = fit_severity(documents, labels, most_features=None)
+    assert set(model.weights) == {f"={stem}x", f"={stem}y"}
+    assert all(r["toxic"] == (r["doc_id"] % 2 == 1) for r in severity(documents, model).collect())
+    assert len(fit_severity(documents, labels, most_features=1).weights) == 1
+
+
 def test_ordinal_fit_recovers_weights_and_cuts():
     rng = np.random.default_rng(3)
     x = rng.integers(0, 2, (20_000, 2)).astype(float)
