@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitscope.llm.components import smallest_reachable
+from commitscope.llm.hot_keys import look_up
 from commitscope.llm.setsketch import may_reach, multipliers, sketch
 from commitscope.llm.storage import keep
 from commitscope.llm.words import WordHashes, folded_words, shingle_hashes
@@ -65,15 +66,18 @@ def near_duplicates(
     classes = keep(
         sketches.where("n_shingles > 0 and id is not null")
         .groupBy("digest", "n_shingles", "registers")
-        .agg(F.min("id").alias("rep")),
+        .agg(F.min("id").alias("rep"), F.count("*").alias("copies")),
         "shingle-classes",
     )
     links = _verified_links(rows, classes, percent / 100, shingle_words, band_rows, bands)
     reached = smallest_reachable(links)
-    labels = classes.join(reached, classes["rep"] == reached["node"], "left").select(
-        "digest", F.coalesce("component", "rep").alias("component_id")
+    labels = keep(
+        classes.join(reached, classes["rep"] == reached["node"], "left").select(
+            "digest", "copies", F.coalesce("component", "rep").alias("component_id")
+        ),
+        "shingle-components",
     )
-    found = sketches.where("n_shingles > 0 and id is not null").join(labels, "digest")
+    found = look_up(sketches.where("n_shingles > 0 and id is not null"), labels, "digest", "copies", sketches.count())
     alone = sketches.where("n_shingles = 0 or id is null").withColumn("component_id", F.col("id"))
     columns = ["id", "n_shingles", "component_id"]
     return (
@@ -98,18 +102,20 @@ def _verified_links(
     banded = classes.select("rep", F.explode(bands_of).alias("band"))
     hosts = banded.groupBy("band").agg(F.min("rep").alias("host"), F.max("rep").alias("last")).where("host < last")
     visits = keep(banded.join(hosts.select("band", "host"), "band").select("host", "rep").distinct(), "near-visits")
-    drawn = visits.join(classes.select("rep", "n_shingles", "registers"), "rep")
-    load = (
+    load = keep(
         visits.join(classes.select("rep", "n_shingles"), "rep")
         .groupBy("host")
         .agg(
+            F.count("*").alias("visitors"),
             F.ceil(
                 F.greatest(F.count("*") / F.lit(BLOCK_DOCUMENTS), F.sum("n_shingles") / F.lit(BLOCK_SHINGLES))
-            ).alias("blocks")
-        )
+            ).alias("blocks"),
+        ),
+        "near-hosts",
     )
     dealt = (
-        drawn.join(load, "host")
+        look_up(visits, load, "host", "visitors", visits.count())
+        .join(classes.select("rep", "n_shingles", "registers"), "rep")
         .withColumn("block", F.pmod(F.xxhash64("rep", "host"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
         .where("other != block or blocks = 1")
