@@ -4,7 +4,9 @@ The algorithms work on edges between two kinds of node (authors and
 repositories, or commit hashes and repositories) and never build the
 one-kind projection, which would emit every pair of repositories sharing a
 node.  Each iteration is a join of the edge table with the current node
-values followed by an aggregate.  The node values are written to a run
+values followed by an aggregate.  The edges are stored twice, bucketed by
+either end, so the join leaves them where they are and only what a node tells
+its neighbours is shuffled.  The node values are written to a run
 folder under the shared folder every iteration and read back: that cuts the
 lineage, lets a lost executor be recovered from the last iteration rather
 than from scratch, and resets the optimizer's size estimate to the real file
@@ -15,6 +17,10 @@ the loop advances; nothing else is deleted.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +45,25 @@ class _RunTables:
             self._remove(self.written.pop(0))
         return self.spark.read.parquet(path)
 
+    @contextmanager
+    def edges(self, df: DataFrame) -> Iterator[dict[str, DataFrame]]:
+        """The edges ``df`` with ends ``l`` and ``r``, stored bucketed by each of them.
+
+        Buckets need a name in the catalog, which is dropped at the end; the files stay in the run folder.
+        """
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        names, stored = {end: f"edges_by_{end}_{uuid.uuid4().hex}" for end in ("l", "r")}, {}
+        try:
+            for end, name in names.items():
+                placed = stored.get("l", df).repartition(buckets, end)
+                writer = placed.write.format("parquet").bucketBy(buckets, end).option("path", f"{self.root}/{name}")
+                writer.saveAsTable(name)
+                stored[end] = self.spark.table(name)
+            yield stored
+        finally:
+            for name in names.values():
+                self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
     def keep(self, df: DataFrame) -> DataFrame:
         """Write a table that stays for the whole run (edge lists)."""
         self.count += 1
@@ -63,20 +88,20 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     Labels only ever decrease, so the loop ends; it stops when an iteration changes none.
     """
     tables = _RunTables(edges.sparkSession, "components")
-    e = tables.keep(edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct())
-    labels = tables.put(e.select("r").distinct().select("r", F.col("r").alias("label")))
-    while True:
-        above = labels.where("label < r").select(F.col("r").alias("via"), F.col("label").alias("above"))
-        nearer = labels.join(above, F.col("label") == F.col("via"), "left").select(
-            "r", F.coalesce("above", "label").alias("label")
-        )
-        left_labels = e.join(nearer, "r").groupBy("l").agg(F.min("label").alias("label"))
-        fresh = e.join(left_labels, "l").groupBy("r").agg(F.min("label").alias("label"))
-        compared = fresh.join(labels.withColumnRenamed("label", "old"), "r")
-        step = tables.put(compared.select("r", "label", (F.col("label") < F.col("old")).alias("changed")))
-        labels = step.select("r", "label")
-        if step.where("changed").limit(1).count() == 0:
-            return labels.withColumnRenamed("r", right).withColumnRenamed("label", "component")
+    with tables.edges(edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct()) as by:
+        labels = tables.put(by["r"].select("r").distinct().select("r", F.col("r").alias("label")))
+        while True:
+            above = labels.where("label < r").select(F.col("r").alias("via"), F.col("label").alias("above"))
+            nearer = labels.join(above, F.col("label") == F.col("via"), "left").select(
+                "r", F.coalesce("above", "label").alias("label")
+            )
+            left_labels = by["r"].join(nearer, "r").groupBy("l").agg(F.min("label").alias("label"))
+            fresh = by["l"].join(left_labels, "l").groupBy("r").agg(F.min("label").alias("label"))
+            compared = fresh.join(labels.withColumnRenamed("label", "old"), "r")
+            step = tables.put(compared.select("r", "label", (F.col("label") < F.col("old")).alias("changed")))
+            labels = step.select("r", "label")
+            if step.where("changed").limit(1).count() == 0:
+                return labels.withColumnRenamed("r", right).withColumnRenamed("label", "component")
 
 
 def bipartite_pagerank(
@@ -86,7 +111,6 @@ def bipartite_pagerank(
     weight: str,
     damping: float = 0.85,
     tolerance: float = 1e-6,
-    sweeps_per_round: int = 3,
 ) -> DataFrame:
     """Weighted PageRank on an undirected bipartite graph.
 
@@ -96,11 +120,11 @@ def bipartite_pagerank(
 
     Updates alternate between the two kinds (right-hand nodes from the
     current left-hand scores, then left-hand nodes from the new right-hand
-    ones).  The fixed point is the same as for simultaneous updates, but the
-    error shrinks by ``d**2`` per sweep instead of ``d``.  Each round chains
-    ``sweeps_per_round`` sweeps in one plan and then writes the scores, so
-    lineage stays short without a write per sweep.  Stops when the largest
-    relative change of any score over a round is below ``tolerance``, which
+    ones), and each goes somewhat further than the equation says (Chebyshev
+    acceleration, see :func:`_step_sizes`).  The fixed point is the same as for
+    plain updates, but at the usual damping the error shrinks to a third
+    per sweep instead of three quarters, so the edges are read far fewer times.  Stops when
+    a sweep changes no score by more than ``tolerance`` of itself, which
     every ``damping`` below 1 reaches.
     Returns ``(side, id, score)`` with ``side`` ``'left'`` or ``'right'``.
     """
@@ -109,42 +133,34 @@ def bipartite_pagerank(
     spark = edges.sparkSession
     tables = _RunTables(spark, "pagerank")
     e = edges.select(F.col(left).alias("l"), F.col(right).alias("r"), F.col(weight).cast("double").alias("w"))
-    wl = e.groupBy("l").agg(F.sum("w").alias("wl"))
-    wr = e.groupBy("r").agg(F.sum("w").alias("wr"))
-    norm = tables.keep(
-        e.join(wl, "l")
-        .join(wr, "r")
-        .select("l", "r", (F.col("w") / F.col("wl")).alias("from_l"), (F.col("w") / F.col("wr")).alias("from_r"))
-    )
-    nodes = tables.keep(
-        norm.select(F.lit("left").alias("side"), F.col("l").alias("id"))
-        .unionByName(norm.select(F.lit("right").alias("side"), F.col("r").alias("id")))
-        .distinct()
-    )
-    n = nodes.count()
-    if n == 0:
-        return spark.createDataFrame([], "side string, id bigint, score double")
-    base = F.lit((1.0 - damping) / n)
-    d = F.lit(damping)
-    ranks = nodes.select("side", "id", F.lit(1.0 / n).alias("score"))
+    with tables.edges(e) as by:
+        ranks = {end: tables.put(by[end].groupBy(end).agg(F.sum("w").alias("total"))) for end in ("r", "l")}
+        n = sum(nodes.count() for nodes in ranks.values())
+        if n == 0:
+            return spark.createDataFrame([], "side string, id bigint, score double")
+        ranks = {end: nodes.withColumn("score", F.lit(1.0 / n)) for end, nodes in ranks.items()}
+        sizes = _step_sizes(damping)
+        moving = True
+        while moving:
+            for known, wanted in (("l", "r"), ("r", "l")):
+                given = F.sum(F.col("w") * F.col("score") / F.col("total"))
+                due = by[known].join(ranks[known], known).groupBy(wanted).agg((given * damping + (1.0 - damping) / n).alias("due"))
+                change = (F.col("due") - F.col("score")) * next(sizes)
+                moved = due.join(ranks[wanted], wanted).select(wanted, "total", (F.col("score") + change).alias("score"), change.alias("change"))
+                ranks[wanted] = tables.put(moved)
+            moving = any(nodes.where(F.abs("change") > F.abs("score") * tolerance).limit(1).count() for nodes in ranks.values())
+            ranks = {end: nodes.drop("change") for end, nodes in ranks.items()}
+    found = [ranks[end].select(F.lit(side).alias("side"), F.col(end).alias("id"), "score") for end, side in (("l", "left"), ("r", "right"))]
+    return found[0].unionByName(found[1])
+
+
+def _step_sizes(damping: float) -> Iterator[float]:
+    """How far each update goes towards its new value: 1, then the factors of the Chebyshev recurrence."""
+    yield 1.0
+    size = 2.0
     while True:
-        rank_l = ranks.where(F.col("side") == "left").select(F.col("id").alias("l"), "score")
-        for _ in range(sweeps_per_round):
-            new_r = norm.join(rank_l, "l").groupBy("r").agg((base + d * F.sum(F.col("score") * F.col("from_l"))).alias("score"))
-            rank_l = (
-                norm.join(new_r, "r").groupBy("l").agg((base + d * F.sum(F.col("score") * F.col("from_r"))).alias("score"))
-            )
-        fresh = rank_l.select(F.lit("left").alias("side"), F.col("l").alias("id"), "score").unionByName(
-            new_r.select(F.lit("right").alias("side"), F.col("r").alias("id"), "score")
-        )
-        step = tables.put(
-            fresh.join(ranks.withColumnRenamed("score", "old"), ["side", "id"]).select(
-                "side", "id", "score", (F.abs(F.col("score") - F.col("old")) / F.col("score")).alias("delta")
-            )
-        )
-        ranks = step.select("side", "id", "score")
-        if (step.agg(F.max("delta")).first()[0] or 0.0) < tolerance:
-            return ranks
+        size = 1.0 / (1.0 - damping**2 * size / 4.0)
+        yield size
 
 
 def bipartite_cores(edges: DataFrame, left: str, right: str) -> DataFrame:

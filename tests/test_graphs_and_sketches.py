@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from commitscope.operators import graph
 from commitscope.operators.graph import bipartite_components
 from commitscope import runs
 from commitscope.plans import analytics, graphs
@@ -223,3 +224,29 @@ def test_cores_equal_a_plain_peeling(spark, data_root, folder):
 def test_pagerank_needs_damping_below_one(spark, sf001):
     with pytest.raises(ValueError, match="below 1"):
         graphs.author_repository_rank(runs._t(spark, sf001, "git_commit"), damping=1.0)
+
+
+@pytest.fixture
+def moves_per_table(spark, monkeypatch):
+    """Runs a graph job on made-up edges without broadcasts; the most shuffles that any of its stored tables takes."""
+    put, shuffles = graph._RunTables.put, []
+
+    def counted(tables, df, *args):
+        shuffles.append(df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning"))
+        return put(tables, df, *args)
+
+    def most(job, *columns):
+        edges = spark.range(60).selectExpr("id % 12 AS a", "id % 7 AS r", "id % 3 + 1 AS w").dropDuplicates(["a", "r"])
+        job(edges.select(*columns), *columns).collect()
+        return max(shuffles)
+
+    monkeypatch.setattr(graph._RunTables, "put", counted)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield most
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_pagerank_and_components_leave_the_edges_in_place(moves_per_table):
+    assert moves_per_table(graph.bipartite_pagerank, "a", "r", "w") <= 3
+    assert moves_per_table(graph.bipartite_components, "a", "r") <= 6
