@@ -64,13 +64,6 @@ class _RunTables:
             for name in names.values():
                 self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
-    def keep(self, df: DataFrame) -> DataFrame:
-        """Write a table that stays for the whole run (edge lists)."""
-        self.count += 1
-        path = f"{self.root}/t{self.count:05d}"
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
-
     def _remove(self, path: str) -> None:
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
@@ -174,23 +167,23 @@ def bipartite_cores(edges: DataFrame, left: str, right: str) -> DataFrame:
     a node with very many links sends few rows, and the values of each round are a stored table.
     """
     tables = _RunTables(edges.sparkSession, "cores")
-    e = tables.keep(edges.select(F.col(left).alias("l"), F.col(right).alias("r")))
-    links = {side: e.groupBy(side).agg(F.count(F.lit(1)).alias("links")) for side in ("l", "r")}
-    held = tables.put(links["r"].select("r", F.col("links").alias("core")))
-    while True:
-        near = _supported(e, held, "r", "l")
-        lowered = _supported(e, near, "l", "r")
-        compared = lowered.join(held.withColumnRenamed("core", "old"), "r")
-        step = tables.put(compared.select("r", "core", (F.col("core") < F.col("old")).alias("changed")))
-        held = step.select("r", "core")
-        if step.where("changed").limit(1).count() == 0:
-            break
-    cores = {"l": _supported(e, held, "r", "l"), "r": held}
-    found = [
-        cores[side].join(links[side], side).select(F.lit(name).alias("side"), F.col(side).alias("id"), "links", "core")
-        for side, name in (("l", "left"), ("r", "right"))
-    ]
-    return found[0].unionByName(found[1])
+    with tables.edges(edges.select(F.col(left).alias("l"), F.col(right).alias("r"))) as by:
+        links = {end: by[end].groupBy(end).agg(F.count(F.lit(1)).alias("links")) for end in ("l", "r")}
+        held = tables.put(links["r"].select("r", F.col("links").alias("core")))
+        while True:
+            near = _supported(by["r"], held, "r", "l")
+            lowered = _supported(by["l"], near, "l", "r")
+            compared = lowered.join(held.withColumnRenamed("core", "old"), "r")
+            step = tables.put(compared.select("r", "core", (F.col("core") < F.col("old")).alias("changed")))
+            held = step.select("r", "core")
+            if step.where("changed").limit(1).count() == 0:
+                break
+        cores = {"l": _supported(by["r"], held, "r", "l"), "r": held}
+        found = [
+            cores[end].join(links[end], end).select(F.lit(side).alias("side"), F.col(end).alias("id"), "links", "core")
+            for end, side in (("l", "left"), ("r", "right"))
+        ]
+        return tables.put(found[0].unionByName(found[1]))
 
 
 def _supported(edges: DataFrame, cores: DataFrame, known: str, wanted: str) -> DataFrame:

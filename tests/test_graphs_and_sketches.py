@@ -250,3 +250,7 @@ def moves_per_table(spark, monkeypatch):
 def test_pagerank_and_components_leave_the_edges_in_place(moves_per_table):
     assert moves_per_table(graph.bipartite_pagerank, "a", "r", "w") <= 3
     assert moves_per_table(graph.bipartite_components, "a", "r") <= 6
+
+
+def test_cores_leave_the_edges_in_place(moves_per_table):
+    assert moves_per_table(graph.bipartite_cores, "a", "r") <= 6
