@@ -1,9 +1,10 @@
 """Search in commit messages through a stored index of their character triples.
 
-The index at ``root`` has two tables.  ``triples`` holds, for every message, the distinct runs of three characters of
-its lower-cased text, and ``messages`` the message itself, under a slot drawn from its id.  Both are sorted, so
-a search reads only the parts of the files with the triples it asks for and the slots they lead to.  Messages end
-with two marks, so even their last character begins a triple.
+The index at ``root`` has two tables.  ``messages`` holds the messages in small groups, named by a slot and a group
+number drawn from the id, and ``triples`` the distinct runs of three characters of each group's lower-cased texts.
+Both are sorted, so a search reads only the parts of the files with the triples it asks for and the slots they lead to.
+A triple that many messages of a group share is stored once.  Messages end with two marks, so even their last character
+begins a triple.
 """
 
 from __future__ import annotations
@@ -18,15 +19,13 @@ from commitscope.functions.columns import message_contains
 from commitscope.operators.relations import materialize
 
 SLOTS = 1024
+GROUP_SIZE = 64
 END = "\x00"
 
 
 def character_triples(text: Column) -> Column:
-    """The distinct runs of three characters of ``text``, as an array."""
-    letters = F.split(text, "")
-    pairs = F.zip_with(letters, F.slice(letters, 2, F.size(letters)), lambda a, b: F.concat(a, b))
-    triples = F.zip_with(pairs, F.slice(letters, 3, F.size(letters)), lambda a, b: F.concat(a, b))
-    return F.array_distinct(F.array_compact(triples))
+    """The runs of three characters of ``text``, as an array."""
+    return F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1)
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:
@@ -46,46 +45,52 @@ def index_messages(messages: DataFrame, root: str) -> None:
     """
     spark = messages.sparkSession
     new = messages.where("msg IS NOT NULL").select("id", "msg").dropDuplicates(["id"])
-    held = _stored(spark, f"{root}/messages")
+    held, count = _stored(spark, f"{root}/messages"), 0
     if held is not None:
-        new = new.join(held.select("id"), "id", "left_anti")
-    new = materialize(new.withColumn("slot", F.pmod(F.hash("id"), F.lit(SLOTS))), "new-messages")
+        new, count = new.join(held.select("id"), "id", "left_anti"), held.count()
+    new = materialize(new, "new-messages")
+    groups = 1 + (count + new.count()) // (SLOTS * GROUP_SIZE)
+    slot, group = F.pmod(F.hash("id"), F.lit(SLOTS)), F.pmod(F.xxhash64("id"), F.lit(groups))
+    place = ["slot", "group", "id"]
+    new = new.select(slot.alias("slot"), group.alias("group"), "id", "msg").repartitionByRange(*place).sortWithinPartitions(*place)
+    new = materialize(new, "grouped-messages")
     triples = character_triples(F.concat(F.lower("msg"), F.lit(END * 2)))
-    rows = new.select(F.explode(triples).alias("triple"), "slot", "id")
-    rows.repartitionByRange("triple", "id").sortWithinPartitions("triple", "id").write.mode("append").parquet(f"{root}/triples")
-    new.repartitionByRange("slot", "id").sortWithinPartitions("slot", "id").write.mode("append").parquet(f"{root}/messages")
+    rows = new.select(F.explode(triples).alias("triple"), "slot", "group").distinct()
+    order = ["triple", "slot", "group"]
+    rows.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("append").parquet(f"{root}/triples")
+    new.write.mode("append").parquet(f"{root}/messages")
 
 
 def search_messages(spark: SparkSession, root: str, words: Sequence[str] = ("fix", "feature")) -> DataFrame:
     """``word, id, msg`` for each distinct word and each message that contains it, case folded.
 
-    A message is a candidate when it has all triples of the word, or one that begins with a word of
-    fewer characters; candidates are then compared in full.  Only the slots that hold any are read.
+    A group of messages is a candidate when it has all triples of the word, or one that begins with a word of
+    fewer characters; its messages are then compared in full.  Only the slots that hold any are read.
     """
     asked = spark.createDataFrame([(word,) for word in dict.fromkeys(words)], "word string")
     folded = asked.select("word", F.lower("word").alias("folded"))
     triples, all_messages = spark.read.parquet(f"{root}/triples"), spark.read.parquet(f"{root}/messages")
-    needed = folded.where(F.char_length("folded") >= 3).withColumn("needed", character_triples(F.col("folded")))
+    needed = folded.where(F.char_length("folded") >= 3).withColumn("needed", F.array_distinct(character_triples(F.col("folded"))))
     wanted = needed.select("word", F.size("needed").alias("count"), F.explode("needed").alias("triple"))
     exact = [row["triple"] for row in wanted.select("triple").distinct().collect()]
     found = (
         triples.where(F.col("triple").isin(exact))
         .join(F.broadcast(wanted), "triple")
-        .groupBy("word", "count", "slot", "id")
+        .groupBy("word", "count", "slot", "group")
         .agg(F.count_distinct("triple").alias("has"))
         .where("has = count")
-        .select("word", "slot", "id")
+        .select("word", "slot", "group")
     )
     for row in folded.where("char_length(folded) BETWEEN 1 AND 2").collect():
-        begun = triples.where(F.col("triple").startswith(row["folded"])).select("slot", "id").distinct()
-        found = found.unionByName(begun.select(F.lit(row["word"]).alias("word"), "slot", "id"))
+        begun = triples.where(F.col("triple").startswith(row["folded"])).select("slot", "group").distinct()
+        found = found.unionByName(begun.select(F.lit(row["word"]).alias("word"), "slot", "group"))
     if "" in words:
-        found = found.unionByName(all_messages.select(F.lit("").alias("word"), "slot", "id"))
+        found = found.unionByName(all_messages.select(F.lit("").alias("word"), "slot", "group").distinct())
     found = materialize(found, "search-candidates")
     # At most SLOTS numbers.
     slots = [row["slot"] for row in found.select("slot").distinct().collect()]
-    texts = all_messages.where(F.col("slot").isin(slots)).select("slot", "id", "msg")
-    matches = found.join(texts, ["slot", "id"]).where(message_contains("msg", F.col("word")))
+    texts = all_messages.where(F.col("slot").isin(slots)).select("slot", "group", "id", "msg")
+    matches = found.join(texts, ["slot", "group"]).where(message_contains("msg", F.col("word")))
     return matches.select("word", "id", "msg")
 
 

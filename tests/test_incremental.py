@@ -127,6 +127,14 @@ def test_index_search_equals_a_scan(spark, scratch, messages):
     assert search.search_messages(spark, root, ["no such words"]).count() == 0
 
 
+def test_index_stores_a_triple_once_for_a_group_of_messages(spark, scratch):
+    root = f"{scratch}/grouped-index"
+    search.index_messages(spark.range(20_000).selectExpr("id", "'abcdef' AS msg"), root)
+    groups = spark.read.parquet(f"{root}/messages").select("slot", "group").distinct().count()
+    assert groups < 2_000
+    assert spark.read.parquet(f"{root}/triples").count() == 6 * groups
+
+
 def test_versions_follow_each_id_through_the_sources(spark, scratch):
     day = dt.datetime(2023, 5, 1)
 
