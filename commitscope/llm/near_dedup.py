@@ -14,8 +14,8 @@ from commitscope.llm.components import smallest_reachable
 from commitscope.llm.hot_keys import look_up
 from commitscope.llm.setsketch import may_reach, multipliers, sketch
 from commitscope.llm.storage import keep
-from commitscope.llm.words import WordHashes, folded_words, shingle_hashes
-from commitscope.llm.worker_cache import held
+from commitscope.llm.words import folded_words, shingle_hashes
+from commitscope.llm.worker_cache import let_go
 
 SHINGLE_WORDS = 5
 BAND_ROWS = 6
@@ -143,12 +143,12 @@ def _verified_links(
 
 def _sketches(shingle_words: int, registers: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         odd, add = multipliers(registers)
-        hashes = held(("words",), WordHashes)
         for batch in batches:
             sizes, digests, sketched = [], [], []
             for text in batch.column("text"):
-                found = shingle_hashes(folded_words(text.as_py()), shingle_words, hashes)
+                found = shingle_hashes(folded_words(text.as_py()), shingle_words)
                 sizes.append(len(found))
                 digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
                 sketched.append(sketch(found, odd, add).tobytes() if len(found) else None)
@@ -211,10 +211,10 @@ def with_partner(sizes: np.ndarray, sketches: np.ndarray, similarity: float) ->
 
 def _links(shingle_words: int, similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = held(("words",), WordHashes)
+        let_go()
         for rows in _by_task(batches):
             ids = [id_ for _, id_, _ in rows]
-            sets = [shingle_hashes(folded_words(text), shingle_words, hashes) for *_, text in rows]
+            sets = [shingle_hashes(folded_words(text), shingle_words) for *_, text in rows]
             pairs = link_sets(sets, similarity)
             yield _long_batch([[ids[i] for i, _ in pairs], [ids[j] for _, j in pairs]], ["a", "b"])
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commitscope.llm.storage import keep
+from commitscope.llm.worker_cache import let_go
 
 SAMPLE_PER_GRADE = 4000
 LEAST_DOCUMENTS = 5
@@ -208,6 +209,7 @@ def severity_of(model: SeverityModel, text_col: str = "text") -> Column:
 
     @F.pandas_udf("double")
     def expected(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        let_go()
         hits = _Hits(model.weights)
         for texts in batches:
             margins = []

@@ -14,32 +14,19 @@ _FINISH = np.uint64(0xD6E8FEB86659FD93)
 _SHIFT = np.uint64(32)
 
 
-class WordHashes(dict):
-    """Maps words to 64-bit hashes; forgets all of them beyond ``limit`` entries."""
-
-    def __init__(self, limit: int = 500_000):
-        super().__init__()
-        self.limit = limit
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
 def folded_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
-def shingle_hashes(words: list[bytes], size: int, hashes: WordHashes) -> np.ndarray:
+def shingle_hashes(words: list[bytes], size: int) -> np.ndarray:
     """Sorted distinct 64-bit hashes of every run of ``size`` words.
 
-    A shorter text gives one hash of the whole sequence, an empty one gives none.
+    A shorter text gives one hash of the whole sequence, an empty one gives none.  Each word is hashed anew, which
+    takes no longer than a look-up in a large table of words and no memory.
     """
     if not words:
         return np.empty(0, np.uint64)
-    values = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    values = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     runs = max(1, len(values) - size + 1)
     rolled = np.full(runs, min(len(values), size), np.uint64)
     for i in range(min(size, len(values))):

@@ -19,3 +19,8 @@ def held(key: tuple, make: Callable[[], T]) -> T:
         _held.clear()
         _held[key] = make()
     return _held[key]
+
+
+def let_go() -> None:
+    """Free what an earlier task of this worker left, before work that needs the memory itself."""
+    _held.clear()

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from commitscope.llm import near_dedup
 from commitscope.llm.components import smallest_reachable
@@ -95,6 +97,17 @@ def test_near_duplicates_match_all_pairs(make_documents, odd_texts, monkeypatch)
     assert {r["doc_id"] for r in dissimilar_documents(make_documents(texts)).collect()} == set(expected.values())
 
 
+def test_sketching_leaves_no_words_in_memory():
+    # Made-up words, all different.
+    texts = [" ".join(f"w{i}" for i in range(start, start + 1000)) for start in range(0, 50_000, 1000)]
+    batch = pa.RecordBatch.from_pydict({"id": list(range(len(texts))), "text": texts})
+    tracemalloc.start()
+    sizes = [n for found in near_dedup._sketches(5, 8)(iter([batch])) for n in found.column("n_shingles").to_pylist()]
+    left, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sizes == [996] * 50 and left < 1_000_000
+
+
 def test_links_span_the_same_groups_as_all_pairs():
     rng = np.random.default_rng(5)
     sets = [np.unique(rng.integers(0, 60, rng.integers(0, 50)).astype(np.uint64)) for _ in range(80)]
