@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from commitscope.llm.worker_cache import held
@@ -17,6 +19,8 @@ _LONGEST_CACHED = 64
 _SHORT_WORD = 8
 # Letters below this one are letters in every version of Unicode that a library may follow.
 _NEWER_LETTERS = "\u0250"
+# Where a text may be cut into words; an added token must not hold such a place.
+_CUT_INSIDE = re.compile(r"\s|[A-Za-z][,.]")
 
 
 def byte_letters() -> dict[int, int]:
@@ -36,8 +40,9 @@ class Encoder:
 
     A byte-level tokenizer never joins a character to white space after it, so a text's
     ids are those of its words, each with the white space before it.  Words repeat: Arrow numbers those of
-    many texts, and the library sees each different one once.  Any other tokenizer gets whole texts.  At ``limit``
-    words the cache keeps the short ones, which are the most frequent, unless they fill half of it.
+    many texts and finds the known ones in the cache, two Arrow arrays, so the library sees only new ones.  Any other
+    tokenizer gets whole texts.  At ``limit`` words the cache keeps the short ones, which are the most frequent,
+    unless they fill half of it.
     """
 
     def __init__(self, path: str, limit: int = 900_000):
@@ -46,15 +51,17 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.limit = limit
-        self.known: dict[str, bytes] = {}
+        self.words = pa.array([], pa.string())
+        self.word_ids = pa.array([], pa.binary())
         before = self.tokenizer.pre_tokenizer
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.by_word = (
             self.tokenizer.normalizer is None
             and isinstance(before, pre_tokenizers.ByteLevel)
             and before.use_regex
             and not before.add_prefix_space
+            and not any(map(_CUT_INSIDE.search, added))
         )
-        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.merges_words = self.by_word and isinstance(self.model, models.BPE) and not any(map(_only_letters, added))
         self.byte_letters = byte_letters()
@@ -96,37 +103,39 @@ class Encoder:
         words_at = _word_starts(np.frombuffer(data, np.uint8), texts_at)
         offsets = np.append(words_at, len(data)).astype(np.int32)
         words = pa.StringArray.from_buffers(len(words_at), pa.py_buffer(offsets), pa.py_buffer(data)).dictionary_encode()
-        ids = pa.array(self._word_ids(words.dictionary.to_pylist()), pa.binary()).take(words.indices)
+        ids = self._ids_of(words.dictionary).take(words.indices)
         _, ends, body = ids.buffers()
         body = body.to_pybytes() if body else b""
         places = np.frombuffer(ends, np.int32)[np.searchsorted(words_at, texts_at)].tolist() if len(ids) else [0] * len(texts_at)
         for start, end in zip(places, places[1:]):
             yield body[start:end]
 
-    def _word_ids(self, words: list[str]) -> list[bytes]:
+    def _ids_of(self, words: pa.StringArray) -> pa.BinaryArray:
         """The ids of each of some different words."""
-        if len(self.known) > self.limit:
-            short = {word: ids for word, ids in self.known.items() if len(word) <= _SHORT_WORD}
-            self.known = short if 2 * len(short) < self.limit else {}
-        found = list(map(self.known.get, words))
-        if None not in found:
-            return found
-        new = [word for word, ids in zip(words, found) if ids is None]
-        # A letter and the comma or full stop after it are always separate.
-        ended = [word for word in new if word[-1] in ",." and word[-2:-1].isalpha()]
-        plain = list({*new, *(word[:-1] for word in ended), ",", "."}.difference(ended, self.known))
-        letters = [word for word in plain if self.merges_words and _only_letters(word)]
-        others = list(set(plain).difference(letters))
-        self.known.update(zip(letters, self._letter_ids(letters), strict=True))
-        self.known.update(zip(others, self._ids(others), strict=True))
-        for word in ended:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
-        found = list(map(self.known.__getitem__, words))
-        for word in new:
-            if len(word) > _LONGEST_CACHED:
-                del self.known[word]
+        if len(self.words) > self.limit:
+            short = pc.less_equal(pc.binary_length(self.words), _SHORT_WORD)
+            if 2 * pc.sum(short).as_py() >= self.limit:
+                short = pa.array(np.zeros(len(short), bool))
+            self.words, self.word_ids = self.words.filter(short), self.word_ids.filter(short)
+        places = pc.index_in(words, value_set=self.words)
+        new = words.filter(places.is_null())
+        if not len(new):
+            return self.word_ids.take(places)
+        new_ids = self._new_ids(new.to_pylist())
+        at = places.fill_null(-1).to_numpy(zero_copy_only=False).copy()
+        at[at < 0] = np.arange(len(self.words), len(self.words) + len(new))
+        found = pa.concat_arrays([self.word_ids, new_ids]).take(pa.array(at))
+        cached = pc.less_equal(pc.binary_length(new), _LONGEST_CACHED)
+        self.words = pa.concat_arrays([self.words, new.filter(cached)])
+        self.word_ids = pa.concat_arrays([self.word_ids, new_ids.filter(cached)])
         return found
 
+    def _new_ids(self, words: list[str]) -> pa.BinaryArray:
+        letters = [self.merges_words and _only_letters(word) for word in words]
+        merged = self._letter_ids(word for word, plain in zip(words, letters) if plain)
+        others = self._ids([word for word, plain in zip(words, letters) if not plain])
+        return pa.array([next(merged if plain else others) for plain in letters], pa.binary())
+
 
 def _only_letters(word: str) -> bool:
     """Whether a word is letters only, perhaps after one space, and so never split before merging."""
@@ -134,8 +143,10 @@ def _only_letters(word: str) -> bool:
 
 
 def _word_starts(data: np.ndarray, texts_at: np.ndarray) -> np.ndarray:
-    """Where words begin in the UTF-8 of several texts: at each text, and where white space follows another character.
+    """Where words begin in the UTF-8 of several texts.
 
+    One begins at each text, where white space follows another character, and at a comma or full stop after a
+    letter, which are always separate.
     Only ASCII white space counts.  None begins right after what may be white space of another script, so
     a run of white space always stays together.
     """
@@ -148,5 +159,7 @@ def _word_starts(data: np.ndarray, texts_at: np.ndarray) -> np.ndarray:
     wide |= (before == 0x81) & (last == 0x9F)
     begins = np.zeros(len(data), bool)
     begins[starts[~wide]] = True
+    letter = ((data[:-1] | 32) - np.uint8(97)) < 26
+    begins[1:] |= letter & ((data[1:] == 44) | (data[1:] == 46))
     begins[texts_at[:-1][np.diff(texts_at) > 0]] = True
     return np.flatnonzero(begins)

@@ -41,6 +41,14 @@ def test_cached_words_give_the_ids_of_whole_texts(odd_texts, tokenizer_dir, name
             assert np.frombuffer(ids, "<u4").tolist() == _ids(path, text)
 
 
+def test_punctuation_after_a_word_makes_no_new_word(tokenizer_dir):
+    path = f"{tokenizer_dir}/byte_bpe_50k.json"
+    encoder = Encoder(path)
+    text = "tree tree, tree. tree.tree,, tree"
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode([text])] == [_ids(path, text)]
+    assert sorted(encoder.words.to_pylist()) == [" tree", ",", ",,", ".", ".tree", "tree"]
+
+
 def test_token_files_return_every_document_in_order(make_documents, odd_texts, tokenizer_dir):
     path = f"{tokenizer_dir}/byte_bpe_50k.json"
     ids = [3 * i - 9 for i in range(len(odd_texts))]
