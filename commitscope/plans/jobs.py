@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from commitscope.plans import charts, events, history, metrics, rollups
-from commitscope.operators.relations import by_measure, by_measure_within, by_time, global_row_number, materialize
+from commitscope.operators.relations import by_measure, by_measure_within, by_time, global_row_number, keep_sorted, materialize
 from commitscope.schemas import COMMIT_LOG, GIT_COMMIT, SOURCE_TABLES, conform
 from commitscope.sources import dump
 from commitscope.sources.sinks import merge_by_key, read_current, replace_table
@@ -115,11 +115,15 @@ def ordered_report_export(spark: SparkSession, reports: Mapping[str, DataFrame],
     """Write each report in its reading order as table ``<report>_ordered``, with the row's ``position``.
 
     Returns ``report, position, row_key`` for all rows; ``row_key`` holds the key values as text.
+    Each report is computed and sorted once, then numbered and written from its sorted rows.
     """
     index = None
     for name, report in reports.items():
-        numbered = global_row_number(report, reading_order(name), "position")
-        written = _write(spark, numbered.orderBy("position"), out_root, f"{name}_ordered")
+        in_order = keep_sorted(report, reading_order(name))
+        try:
+            written = _write(spark, global_row_number(in_order, (), "position"), out_root, f"{name}_ordered")
+        finally:
+            in_order.unpersist()
         rows = written.select(
             F.lit(name).alias("report"),
             "position",

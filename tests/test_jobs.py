@@ -205,6 +205,22 @@ def test_reports_are_written_in_reading_order(spark, data_root, scratch, folder)
             assert keys[r.position] == [None if v is None else str(v) for v in values], name
 
 
+def test_an_ordered_report_is_sorted_once(spark, scratch, monkeypatch):
+    plans = []
+    write = jobs._write
+
+    def noted(spark, df, *place):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(spark, df, *place)
+
+    monkeypatch.setattr(jobs, "_write", noted)
+    # Made-up counts with a tie and a NULL author.
+    report = spark.createDataFrame([(2, 5), (None, 5), (1, 7)], "author_id bigint, total_commits bigint")
+    index = jobs.ordered_report_export(spark, {"commits_by_author": report}, f"{scratch}/sorted-once")
+    assert sorted(rows(index)) == [("commits_by_author", 1, ["1"]), ("commits_by_author", 2, [None]), ("commits_by_author", 3, ["2"])]
+    assert len(plans) == 1 and "Sort [position" not in plans[0]
+
+
 # The measure that each report is sorted by, and the column that groups its rows, if any.
 SORTED_BY = {
     "contributor_tenure": ("total_days_spent_contributor", "repo_id"),

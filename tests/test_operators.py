@@ -98,6 +98,22 @@ def test_global_row_number_is_dense_and_ordered(spark, parts):
     assert all(r.n == 1000 - r.v for r in numbered)
 
 
+@pytest.mark.parametrize("joined", ["true", "false"])
+def test_kept_rows_are_numbered_as_they_lie(spark, joined):
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, joined)
+    df = spark.range(0, 1000).select(F.when(F.col("id") > 0, F.col("id") * 7919 % 1000).alias("v")).repartition(7)
+    kept = R.keep_sorted(df, R.by_measure("v"))
+    try:
+        numbered = R.global_row_number(kept, (), "n").collect()
+        assert kept.rdd.getNumPartitions() == 1 if joined == "true" else kept.rdd.getNumPartitions() > 1
+    finally:
+        kept.unpersist()
+        spark.conf.set(key, before)
+    assert [(r.n, r.v) for r in numbered] == [*((i, 1000 - i) for i in range(1, 1000)), (1000, None)]
+
+
 def test_read_dump_files_numbers_lines(spark, scratch):
     folder = f"{scratch}/dumpfiles"
     os.makedirs(folder, exist_ok=True)
