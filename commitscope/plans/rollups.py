commit_activity_cube: build each level from the next finer one

Symptom: each of the eight levels counted its distinct repositories, authors and days from the daily rows, so every row was repeated and shuffled once for each counted column.
Evidence: over 0.07 GB of tables the query wrote 583 MB of shuffle data and took 570 CPU seconds a GB, with 0.50 GB of disk besides its output.
Fix: commits are totalled per repository, author and month, and the other levels add up finer levels, where each row is one distinct value; the active days of a month are merged as bits.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1293 -> 727 s, shuffle 6.28 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.88 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 940 -> 470 MB; at 6 GB of input CPU 8431 -> 3179 s, shuffle 36.77 -> 13.99 GB, spill 21.84 -> 4.13 GB, read 13.31 -> 12.54 GB, longest task 80 -> 39 s, peak JVM execution memory of a task 1913 -> 885 MB; with hot keys, at 1 GB of input CPU 1248 -> 712 s, shuffle 5.53 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.65 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 839 -> 470 MB.

@@ -8,11 +8,12 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitscope.functions.columns import commit_day, commit_month, lines_changed
+from commitscope.functions.columns import commit_month, lines_changed
 from commitscope.operators.relations import distinct_commits, materialize
 
 LINE_COLUMNS = ("number_of_inserted_line", "number_of_deleted_line", "number_of_modified_line")
 CUBE_DIMENSIONS = ("repository_id", "author_id", "month")
+DISTINCT_COUNTS = {"repository_id": "repositories", "author_id": "authors"}
 
 
 def author_persons(authors: DataFrame) -> DataFrame:
@@ -77,35 +78,57 @@ def contributor_identity_merge(persons: DataFrame, commits: DataFrame) -> DataFr
 def commit_activity_cube(commits: DataFrame) -> DataFrame:
     """Commit measures at each of the eight levels of repository, author and month.
 
-    All levels derive from one stored table with a row per repository, author and day.  A level
-    counts distinct values only of the dimensions it lacks: one it has is a single value.
+    Commits are totalled once, per repository, author and month.  Every other level adds up stored levels with one
+    dimension more.  There each row stands for another value of that dimension, so counting rows counts distinct
+    values.  ``days`` has a bit for each active day of a month: bits of the same month merge, months add up.
     """
-    base = materialize(
+    finest = (
         distinct_commits(commits, "repository_id", "author_id", "date", "churn", *LINE_COLUMNS)
-        .groupBy("repository_id", "author_id", commit_day("date").alias("day"))
-        .agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in ("churn", *LINE_COLUMNS)])
-    ).withColumn("month", commit_month("day"))
-
-    def level(kept: tuple[str, ...]) -> DataFrame:
-        def distinct(column: str):
-            return F.max(F.col(column).isNotNull().cast("bigint")) if column in kept else F.count_distinct(column)
-
-        one_row_a_day = {"repository_id", "author_id"} <= set(kept)
-        totals = base.groupBy(*kept).agg(
-            F.coalesce(F.sum("n"), F.lit(0)).alias("commits"),
-            F.coalesce(distinct("repository_id"), F.lit(0)).alias("repositories"),
-            F.coalesce(distinct("author_id"), F.lit(0)).alias("authors"),
-            (F.count("day") if one_row_a_day else F.count_distinct("day")).alias("active_days"),
-            lines_changed(*[F.sum(c) for c in LINE_COLUMNS]).alias("code_lines_changed"),
-            F.sum("churn").alias("total_churn"),
+        .groupBy("repository_id", "author_id", commit_month("date").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("commits"),
+            F.bit_or(F.expr("shiftleft(1, day(date) - 1)")).alias("days"),
+            *[F.sum(c).alias(c) for c in ("churn", *LINE_COLUMNS)],
+        )
+        .withColumn("active_days", F.coalesce(F.bit_count("days"), F.lit(0)).cast("bigint"))
+    )
+    levels = {CUBE_DIMENSIONS: materialize(finest, "cube-level")}
+
+    def finer(kept: tuple[str, ...], added: str) -> DataFrame:
+        return levels[tuple(c for c in CUBE_DIMENSIONS if c in kept or c == added)]
+
+    def add_up(kept: tuple[str, ...]) -> DataFrame:
+        # One finer level gives the measures, with the months if they fall away; the others only give values to count.
+        *others, last = [c for c in CUBE_DIMENSIONS if c not in kept]
+        rows = finer(kept, last)
+        for column in others:
+            rows = rows.unionByName(finer(kept, column).select(*kept, column), allowMissingColumns=True)
+        days = F.bit_count(F.bit_or("days")).cast("bigint") if "month" in kept else F.sum("active_days")
+        return rows.groupBy(*kept).agg(
+            F.coalesce(F.sum("commits"), F.lit(0)).alias("commits"),
+            *[F.count(c).alias(DISTINCT_COUNTS[c]) for c in (*others, last) if c in DISTINCT_COUNTS],
+            *([F.bit_or("days").alias("days")] if "month" in kept else []),
+            F.coalesce(days, F.lit(0)).alias("active_days"),
+            *[F.sum(c).alias(c) for c in ("churn", *LINE_COLUMNS)],
+        )
+
+    for size in (2, 1, 0):
+        for kept in combinations(CUBE_DIMENSIONS, size):
+            levels[kept] = materialize(add_up(kept), "cube-level") if kept else add_up(kept)
+
+    def shown(kept: tuple[str, ...]) -> DataFrame:
+        types = dict(finest.dtypes)
+        return levels[kept].select(
+            F.lit("+".join(c.removesuffix("_id") for c in kept) or "all").alias("level"),
+            *[F.col(c) if c in kept else F.lit(None).cast(types[c]).alias(c) for c in CUBE_DIMENSIONS],
+            "commits",
+            *[F.col(c).isNotNull().cast("bigint").alias(n) if c in kept else F.col(n) for c, n in DISTINCT_COUNTS.items()],
+            "active_days",
+            lines_changed(*LINE_COLUMNS).alias("code_lines_changed"),
+            F.col("churn").alias("total_churn"),
         )
-        name = "+".join(c.removesuffix("_id") for c in kept) or "all"
-        types = dict(base.dtypes)
-        dimensions = [F.col(c) if c in kept else F.lit(None).cast(types[c]).alias(c) for c in CUBE_DIMENSIONS]
-        return totals.select(F.lit(name).alias("level"), *dimensions, *totals.columns[len(kept) :])
 
-    subsets = [kept for size in range(4) for kept in combinations(CUBE_DIMENSIONS, size)]
-    return reduce(DataFrame.unionByName, map(level, subsets))
+    return reduce(DataFrame.unionByName, map(shown, levels))
 
 
 CONTRIBUTOR_IDENTITY_MERGE_SQL = r"""
