activity_change_points: split repositories without pandas frames

Symptom: splitting the daily series took nearly all the time of the query, most of it spent on pandas frames for thousands of small repositories.
Evidence: over 0.07 GB of tables the query took 763 CPU seconds a GB, with Python at 688; of 35 seconds for 17,646 repositories, the search for changes itself took under 4.
Fix: each repository comes as an Arrow table and is split with NumPy; squares are summed as 64-bit integers unless they could overflow, when they are summed exactly as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1072 -> 458 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 87 -> 20 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4437 -> 1455 s, shuffle 3.22 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 317 -> 65 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 881 -> 415 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 74 -> 19 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,6 +61,8 @@ FROM counted t
 # A cumulative sum strays this far, in standard deviations times the root of the days, in one of twenty steady series.
 STRAY = 136
 
+STRETCH = pa.schema({"repository_id": pa.int64(), "start": pa.int32(), "end": pa.int32(), "commits": pa.int64()})
+
 
 def steady_stretches(values: np.ndarray) -> Iterator[tuple[int, int]]:
     """``start, end`` of the stretches of ``values`` that remain when no change of level is left to cut at.
@@ -69,7 +71,9 @@ def steady_stretches(values: np.ndarray) -> Iterator[tuple[int, int]]:
     explains.  Sums are whole numbers of any size, so ties and limits are exact.
     """
     total = np.concatenate([[0], np.cumsum(values.astype(np.int64))])
-    square = [0, *np.cumsum(values.astype(object) ** 2).tolist()]
+    # Python's own whole numbers, which are slow, only where 64 bits may not hold the squares.
+    fits = len(values) * int(np.abs(values).max()) ** 2 < 2**63
+    square = np.concatenate([[0], np.cumsum(values.astype(np.int64 if fits else object) ** 2)])
     waiting = [(0, len(values))]
     while waiting:
         start, end = waiting.pop()
@@ -78,7 +82,7 @@ def steady_stretches(values: np.ndarray) -> Iterator[tuple[int, int]]:
         astray = np.abs(days * (total[start + 1 : end] - total[start]) - np.arange(1, days) * whole)
         if days > 1:
             cut = int(astray.argmax())
-            spread = days * (square[end] - square[start]) - whole**2
+            spread = days * int(square[end] - square[start]) - whole**2
             if 10_000 * int(astray[cut]) ** 2 > STRAY**2 * days * spread:
                 waiting += [(start + cut + 1, end), (start, start + cut + 1)]
                 continue
@@ -100,16 +104,17 @@ def activity_change_points(commits: DataFrame) -> DataFrame:
         .withColumn("day", F.unix_date("day"))
     )
 
-    def split(series: pd.DataFrame) -> pd.DataFrame:
-        first = int(series["day"].min())
-        values = np.zeros(int(series["day"].max()) - first + 1, np.int64)
-        values[series["day"] - first] = series["commits"]
-        found = [(first + a, first + b - 1, int(values[a:b].sum())) for a, b in steady_stretches(values)]
-        stretches = pd.DataFrame(found, columns=["start", "end", "commits"])
-        stretches.insert(0, "repository_id", series["repository_id"].iloc[0])
-        return stretches
-
-    stretches = daily.groupBy("repository_id").applyInPandas(split, "repository_id bigint, start int, end int, commits bigint")
+    # Arrow tables, since most repositories are small and a pandas frame for each costs more than its split.
+    def split(series: pa.Table) -> pa.Table:
+        day = series["day"].to_numpy()
+        first = int(day.min())
+        values = np.zeros(int(day.max()) - first + 1, np.int64)
+        values[day - first] = series["commits"].to_numpy()
+        repository = series["repository_id"][0].as_py()
+        found = [(repository, first + a, first + b - 1, int(values[a:b].sum())) for a, b in steady_stretches(values)]
+        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), STRETCH.types)], schema=STRETCH)
+
+    stretches = daily.groupBy("repository_id").applyInArrow(split, "repository_id bigint, start int, end int, commits bigint")
     days = F.col("end") - F.col("start") + 1
     return stretches.select(
         "repository_id",

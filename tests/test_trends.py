@@ -32,6 +32,20 @@ def test_stretches_equal_a_plain_split():
         assert [start for start, _ in found] == [0, *[end for _, end in found[:-1]]]
 
 
+def test_counts_of_any_size_are_split_exactly():
+    for level in (1, 2**20, 2**31, 2**36):
+        values = [level] * 30 + [level * 3] * 30 + [level * 2]
+        assert [end - start for start, end in trends.steady_stretches(np.array(values))] == _plain_stretches(values)
+
+
+def test_repositories_are_split_without_pandas_frames(spark):
+    commits = spark.createDataFrame([], "id bigint, repository_id bigint, date timestamp_ntz")
+    stretches = trends.activity_change_points(commits)
+    assert stretches.collect() == []
+    plan = stretches._jdf.queryExecution().executedPlan().toString()
+    assert "InPandas" not in plan
+
+
 def test_a_planted_change_is_found(spark):
     first = dt.datetime(2024, 1, 1, 12)
     # One commit a day for fifty days, then five a day; every commit comes twice, and some rows lack a date or repository.
